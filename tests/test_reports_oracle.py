@@ -1,0 +1,69 @@
+"""Reports and integrity checks agree with DuckDB statements of the same results."""
+
+import os
+
+import pytest
+
+from tests.oracle import assert_same_rows
+from turnstile.operators import classes, equipment, members, payments, quality
+from turnstile.plans import catalog
+
+CASES = {
+    "member_directory": members.MEMBER_DIRECTORY_SQL,
+    "membership_status": members.MEMBERSHIP_STATUS_SQL,
+    "latest_memberships": members.LATEST_MEMBERSHIPS_SQL,
+    "members_with_status": members.MEMBERS_WITH_STATUS_SQL,
+    "members_by_status": members.MEMBERS_BY_STATUS_SQL,
+    "members_by_branch": members.MEMBERS_BY_BRANCH_SQL,
+    "newest_members": members.NEWEST_MEMBERS_SQL,
+    "member_status_report": members.MEMBER_STATUS_REPORT_SQL,
+    "report_by_label": members.REPORT_BY_LABEL_SQL,
+    "report_by_plan": members.REPORT_BY_PLAN_SQL,
+    "status_summary": members.STATUS_SUMMARY_SQL,
+    "renewal_outreach_list": members.RENEWAL_OUTREACH_LIST_SQL,
+    "idle_active_members": members.IDLE_ACTIVE_MEMBERS_SQL,
+    "member_activity_summary": members.MEMBER_ACTIVITY_SUMMARY_SQL,
+    "member_payment_total": payments.MEMBER_PAYMENT_TOTAL_SQL,
+    "member_total_with_name": payments.MEMBER_TOTAL_WITH_NAME_SQL,
+    "branch_revenue_by_month": payments.BRANCH_REVENUE_BY_MONTH_SQL,
+    "payment_method_mix": payments.PAYMENT_METHOD_MIX_SQL,
+    "member_booked_classes": classes.MEMBER_BOOKED_CLASSES_SQL,
+    "booked_classes_on_date": classes.BOOKED_CLASSES_ON_DATE_SQL,
+    "booked_classes_count": classes.BOOKED_CLASSES_COUNT_SQL,
+    "class_popularity": classes.CLASS_POPULARITY_SQL,
+    "top_classes": classes.TOP_CLASSES_SQL,
+    "classes_over_threshold": classes.CLASSES_OVER_THRESHOLD_SQL,
+    "class_popularity_by_branch": classes.CLASS_POPULARITY_BY_BRANCH_SQL,
+    "top_classes_per_branch": classes.TOP_CLASSES_PER_BRANCH_SQL,
+    "class_history": classes.CLASS_HISTORY_SQL,
+    "history_by_member": classes.HISTORY_BY_MEMBER_SQL,
+    "history_by_class": classes.HISTORY_BY_CLASS_SQL,
+    "history_by_branch": classes.HISTORY_BY_BRANCH_SQL,
+    "history_by_date": classes.HISTORY_BY_DATE_SQL,
+    "slot_occupancy": classes.SLOT_OCCUPANCY_SQL,
+    "overbooked_slots": classes.OVERBOOKED_SLOTS_SQL,
+    "open_seats": classes.OPEN_SEATS_SQL,
+    "daily_bookings_by_branch": classes.DAILY_BOOKINGS_BY_BRANCH_SQL,
+    "instructor_load": classes.INSTRUCTOR_LOAD_SQL,
+    "distinct_bookers_by_branch": classes.DISTINCT_BOOKERS_BY_BRANCH_SQL,
+    "machines_by_state": equipment.MACHINES_BY_STATE_SQL,
+    "machines_state_by_branch": equipment.MACHINES_STATE_BY_BRANCH_SQL,
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "check_primary_key": quality.CHECK_PRIMARY_KEY_SQL,
+    "check_unique_email": quality.CHECK_UNIQUE_EMAIL_SQL,
+    "check_unique_booking": quality.CHECK_UNIQUE_BOOKING_SQL,
+    "check_foreign_keys": quality.CHECK_FOREIGN_KEYS_SQL,
+    "check_positive": quality.CHECK_POSITIVE_SQL,
+    "check_period_order": quality.CHECK_PERIOD_ORDER_SQL,
+    "check_max_length": quality.CHECK_MAX_LENGTH_SQL,
+    "check_decimal_range": quality.CHECK_DECIMAL_RANGE_SQL,
+}
+ORDERED = {"class_popularity", "top_classes", "classes_over_threshold", "newest_members", "overbooked_slots"}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_duckdb(spark, data_root, dataset, name):
+    folder = os.path.join(data_root, dataset)
+    df = getattr(catalog, name)(spark, folder)
+    assert_same_rows(df, folder, CASES[name], ordered=name in ORDERED)
