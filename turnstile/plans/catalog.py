@@ -3,15 +3,30 @@
 ``folder`` holds the tables as ``<table>.parquet``. Reports use the standard
 reporting clock and parameters below; call the operators directly for other
 values. Jobs that write tables put their output under a fresh run folder
-inside the session's checkpoint directory (see ``turnstile.plans.workspace``).
+inside the session's checkpoint directory (see ``turnstile.sources.workspace``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from turnstile.operators import classes, equipment, members, payments, quality
-from turnstile.sources.tables import Tables
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from turnstile.operators import (
+    admission,
+    cancellation,
+    classes,
+    equipment,
+    maintenance,
+    members,
+    payments,
+    quality,
+    registration,
+)
+from turnstile.plans import jobs
+from turnstile.sources.tables import Tables, read_table
+from turnstile.sources.workspace import run_folder
 
 # Standard parameters of the packaged reports.
 AS_OF = "2026-03-01 09:00:00"
@@ -279,3 +294,113 @@ def check_max_length(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_decimal_range(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_decimal_range(_source(spark, folder))
+
+
+# ---------------------------------------------------------------- workflows and jobs
+
+def _run(spark: SparkSession, name: str) -> str:
+    return run_folder(spark, name)
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The bookings table as stored, with its declared schema."""
+    return read_table(spark, folder, "bookings")
+
+
+def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """New member ids for the sign-up requests, in request order."""
+    t = _t(spark, folder)
+    requests = registration.signup_requests(t.desk_requests).select("request_id")
+    return registration.assign_ids(requests, t.members, ["request_id"]).select("request_id", "new_id")
+
+
+def resolve_payment_methods(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    requests = registration.signup_requests(t.desk_requests)
+    return registration.resolve_payment_methods(requests, t.payment_methods).select(
+        "request_id", "method_name", "method_id", "matched"
+    )
+
+
+def admit_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.admit_bookings(spark, folder, _run(spark, "admit_bookings"), REQUEST_CUTOFF)
+
+
+def refusals_by_slot(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    _, decided = admission.admit_bookings(t.bookings, t.slots, t.members, REQUEST_CUTOFF)
+    return admission.refusals_by_slot(decided)
+
+
+def schedule_maintenance(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.schedule_maintenance(
+        spark, folder, _run(spark, "schedule_maintenance"), REQUEST_CUTOFF, MAINTENANCE_THRESHOLD
+    )
+
+
+def maintenance_events_by_branch(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, REQUEST_CUTOFF)
+    admitted = decided.where(F.col("outcome") == admission.ADMITTED)
+    events = maintenance.schedule_maintenance(
+        stored, admitted, t.slots, t.classes, t.machines, MAINTENANCE_THRESHOLD
+    )
+    return maintenance.maintenance_events_by_branch(events)
+
+
+def process_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.process_bookings(
+        spark, folder, _run(spark, "process_bookings"), REQUEST_CUTOFF, MAINTENANCE_THRESHOLD
+    )
+
+
+def cancel_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.cancel_bookings(spark, folder, _run(spark, "cancel_bookings"), AS_OF)
+
+
+def booking_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.booking_by_id(spark, folder, _run(spark, "booking_by_id"), AS_OF)
+
+
+def cancel_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    requests = cancellation.cancel_requests(t.desk_requests)
+    outcomes = cancellation.decide_cancellations(requests, t.bookings, t.slots, t.memberships, AS_OF)
+    return cancellation.outcome_summary(outcomes)
+
+
+def register_members(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.register_members(spark, folder, _run(spark, "register_members"), AS_OF)
+
+
+def signup_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    decided = registration.decide_signups(
+        registration.signup_requests(t.desk_requests), t.members, t.branches, t.plans
+    )
+    return cancellation.outcome_summary(decided)
+
+
+def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.integrity_report(spark, folder, _run(spark, "integrity_report"))
+
+
+def load_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.load_tables(spark, folder, _run(spark, "load_tables"))
+
+
+def strict_load_tables(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, "strict_load_tables")
+    return jobs.strict_load_tables(spark, folder, os.path.join(run, "tables"), os.path.join(run, "report"))
+
+
+def purge_orphan_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.purge_orphan_bookings(spark, folder, _run(spark, "purge_orphan_bookings"))
+
+
+def dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.dedupe_payments(spark, folder, _run(spark, "dedupe_payments"))
+
+
+def status_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.status_changes(spark, folder, _run(spark, "status_changes"), STATUS_SINCE, AS_OF)
