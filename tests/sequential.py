@@ -74,3 +74,74 @@ def maintenance(stored, admitted, slots, classes, machines, threshold=10):
             machine = free[b].pop(0) if b is not None and free[b] else None
             events[r["id"]] = (c, count[c], b, machine)
     return events
+
+
+def _status_end(memberships, member):
+    ends = [m["end_date"] for m in memberships if m["member_id"] == member]
+    return max(ends) if ends else None
+
+
+def cancellations(desk_requests, bookings, slots, memberships, as_of):
+    import datetime as dt
+
+    requests = sorted(once([r for r in desk_requests if r["kind"] == "cancel"], "request_id"),
+                      key=lambda r: r["request_id"])
+    booked = {b["id"]: b for b in once(bookings)}
+    slot_of = {s["id"]: s for s in slots}
+    latest = {}
+    for m in memberships:
+        if m["member_id"] is not None:
+            latest[m["member_id"]] = max(latest.get(m["member_id"], m["end_date"]), m["end_date"])
+    gone, out = set(), {}
+    for r in requests:
+        b = booked.get(r["booking_id"]) if r["booking_id"] is not None else None
+        slot = slot_of.get(b["slot_id"]) if b is not None and b["slot_id"] is not None else None
+        requester = r["member_id"]
+        if b is None or r["booking_id"] in gone or b["member_id"] is None or slot is None:
+            res = "NOT_FOUND"
+        else:
+            start = dt.datetime.combine(slot["class_date"], dt.time()) + dt.timedelta(seconds=int(slot["start_time"]))
+            end = latest.get(requester) if requester is not None else None
+            if requester is not None and requester != b["member_id"]:
+                res = "NOT_OWNER"
+            elif start <= as_of:
+                res = "ALREADY_STARTED"
+            elif start - as_of < dt.timedelta(hours=24):
+                res = "TOO_LATE"
+            elif requester is None or end is None or end < as_of.date():
+                res = "MEMBERSHIP_INACTIVE"
+            else:
+                res = "CANCELLED"
+                gone.add(r["booking_id"])
+        out[r["request_id"]] = res
+    return out
+
+
+def registrations(desk_requests, members, branches, plans):
+    def too_long(v, n):
+        return v is not None and len(v.rstrip(" ")) > n
+
+    requests = sorted(once([r for r in desk_requests if r["kind"] == "signup"], "request_id"),
+                      key=lambda r: r["request_id"])
+    emails = {m["email"] for m in members if m["email"] is not None}
+    branch_ids = {b["id"] for b in branches}
+    plan_ids = {p["id"] for p in plans}
+    next_id = max(m["id"] for m in members)
+    out = {}
+    for r in requests:
+        if too_long(r["name"], 100) or too_long(r["email"], 100) or too_long(r["phone"], 15):
+            res = "TOO_LONG"
+        elif r["name"] is None or r["email"] is None or r["birth_date"] is None:
+            res = "MISSING_FIELD"
+        elif r["email"] in emails:
+            res = "DUPLICATE_EMAIL"
+        elif r["branch_id"] is not None and r["branch_id"] not in branch_ids:
+            res = "UNKNOWN_BRANCH"
+        elif r["plan_id"] is None or r["plan_id"] not in plan_ids:
+            res = "UNKNOWN_PLAN"
+        else:
+            res = "REGISTERED"
+            emails.add(r["email"])
+            next_id += 1
+        out[r["request_id"]] = (res, next_id if res == "REGISTERED" else None)
+    return out

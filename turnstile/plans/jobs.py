@@ -22,6 +22,7 @@ from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import ALL_TABLES, SCHEMAS, STATE_MAINTENANCE, STORED_TABLES
 from turnstile.sources.tables import Tables, once_per_key, read_table, table_path, write_table
+from turnstile.sources.workspace import list_names, path_exists
 
 OUTCOMES = "outcomes"
 
@@ -250,15 +251,10 @@ def status_changes(
 
 
 def _snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
+    """Committed snapshot versions (those with a success marker), oldest first."""
     found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+    for name in list_names(spark, folder):
+        if name.startswith("version=") and path_exists(spark, os.path.join(folder, name, "_SUCCESS")):
             found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 

@@ -36,7 +36,7 @@ from turnstile.functions.columns import ts_lit
 from turnstile.operators import admission, maintenance
 from turnstile.sources.schema import SCHEMAS, STATE_MAINTENANCE
 from turnstile.sources.tables import Tables
-from turnstile.sources.workspace import run_folder
+from turnstile.sources.workspace import path_exists, run_folder
 
 BOOKING_FILES = "bookings*.parquet"
 BATCH = "batch_id"
@@ -103,7 +103,7 @@ def class_popularity_stream(
 
 def latest_counts(spark: SparkSession, counts_folder: str) -> DataFrame:
     """The newest published count of every class name."""
-    published = spark.read.parquet(counts_folder)
+    published = spark.read.schema("class_name string, bookings long, batch_id long").parquet(counts_folder)
     return published.groupBy("class_name").agg(
         F.max_by("bookings", BATCH).cast("long").alias("bookings")
     )
@@ -113,12 +113,9 @@ def latest_counts(spark: SparkSession, counts_folder: str) -> DataFrame:
 
 def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
     """Sink rows of batches before ``batch_id`` (empty before the first one)."""
-    try:
-        return spark.read.parquet(folder).where(F.col(BATCH) < batch_id)
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).where(F.col(BATCH) < batch_id)
 
 
 _LOG_SCHEMA = (
@@ -171,21 +168,22 @@ def admission_stream(
         requests = arrived.where(F.col("booked_at") >= ts_lit(cutoff))
         held = earlier.where(F.col("outcome").isNull() | (F.col("outcome") == admission.ADMITTED))
         stored = held.select(*columns).unionByName(new_stored)
-        decided = admission.admit(stored, requests, tables.slots, tables.members)
+        decided = admission.admit(stored, requests, tables.slots, tables.members).checkpoint()
         _write_batch(
             new_stored.withColumn("outcome", F.lit(None).cast("string")).unionByName(decided),
             log_folder, batch_id,
         )
-        log = session.read.parquet(log_folder).where(F.col(BATCH) == batch_id)
-        admitted = log.where(F.col("outcome") == admission.ADMITTED).select(*columns)
+        admitted = decided.where(F.col("outcome") == admission.ADMITTED).select(*columns)
         taken = _earlier(session, events_folder, batch_id, _EVENT_SCHEMA).where(F.col("machine_id").isNotNull())
         free = tables.machines.join(taken.select(F.col("machine_id").alias("id")), "id", "left_anti")
-        events = maintenance.schedule_maintenance(stored, admitted, tables.slots, tables.classes, free, threshold)
+        events = maintenance.schedule_maintenance(
+            stored, admitted, tables.slots, tables.classes, free, threshold
+        ).checkpoint()
         _write_batch(events, events_folder, batch_id)
         _write_batch(
-            session.read.parquet(events_folder).where(
-                (F.col(BATCH) == batch_id) & F.col("machine_id").isNotNull()
-            ).select(F.col("machine_id").alias("id"), F.lit(STATE_MAINTENANCE).cast("long").alias("state_id")),
+            events.where(F.col("machine_id").isNotNull()).select(
+                F.col("machine_id").alias("id"), F.lit(STATE_MAINTENANCE).cast("long").alias("state_id")
+            ),
             states_folder, batch_id,
         )
 
@@ -195,23 +193,23 @@ def admission_stream(
 
 def admission_outcomes(spark: SparkSession, output_folder: str) -> DataFrame:
     """``booking_id, outcome`` for every request the stream has handled."""
-    log = spark.read.parquet(os.path.join(output_folder, "log"))
+    log = spark.read.schema(_LOG_SCHEMA).parquet(os.path.join(output_folder, "log"))
     return log.where(F.col("outcome").isNotNull()).select(F.col("id").alias("booking_id"), "outcome")
 
 
 def maintenance_events(spark: SparkSession, output_folder: str) -> DataFrame:
     """One row per firing the stream has handled."""
-    return spark.read.parquet(os.path.join(output_folder, "events")).select(
+    return spark.read.schema(_EVENT_SCHEMA).parquet(os.path.join(output_folder, "events")).select(
         "booking_id", "class_id", "class_bookings", "branch_id", "machine_id"
     )
 
 
 def current_machines(spark: SparkSession, machines: DataFrame, output_folder: str) -> DataFrame:
     """The machines table with the stream's state changes applied by id."""
-    try:
-        changed = spark.read.parquet(os.path.join(output_folder, "machine_states")).select("id", "state_id")
-    except Exception:
+    folder = os.path.join(output_folder, "machine_states")
+    if not path_exists(spark, folder):
         return machines
+    changed = spark.read.schema("id long, state_id long, batch_id long").parquet(folder)
     updates = changed.groupBy("id").agg(F.max("state_id").alias("_state"))
     return (
         machines.join(updates, "id", "left")
@@ -222,14 +220,14 @@ def current_machines(spark: SparkSession, machines: DataFrame, output_folder: st
 
 # ---------------------------------------------------------------- packaged runs over a table folder
 
-def _single_file(folder: str) -> str:
-    return "bookings.parquet"
+# A table folder holds the whole booking log as one file.
+TABLE_FILE = "bookings.parquet"
 
 
 def stream_ingest_bookings_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_ingest_bookings")
     return ingest_bookings(
-        spark, folder, os.path.join(run, "bookings"), os.path.join(run, "checkpoint"), _single_file(folder)
+        spark, folder, os.path.join(run, "bookings"), os.path.join(run, "checkpoint"), TABLE_FILE
     )
 
 
@@ -237,7 +235,7 @@ def stream_class_popularity_of_folder(spark: SparkSession, folder: str) -> DataF
     run = run_folder(spark, "stream_class_popularity")
     return class_popularity_stream(
         spark, folder, Tables(spark, folder), os.path.join(run, "counts"), os.path.join(run, "checkpoint"),
-        _single_file(folder),
+        TABLE_FILE,
     )
 
 
@@ -247,7 +245,7 @@ def _admission_run(spark: SparkSession, folder: str, name: str) -> str:
     run = run_folder(spark, name)
     admission_stream(
         spark, folder, Tables(spark, folder), os.path.join(run, "out"), os.path.join(run, "checkpoint"),
-        REQUEST_CUTOFF, MAINTENANCE_THRESHOLD, _single_file(folder),
+        REQUEST_CUTOFF, MAINTENANCE_THRESHOLD, TABLE_FILE,
     )
     return os.path.join(run, "out")
 
