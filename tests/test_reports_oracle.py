@@ -6,7 +6,8 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from turnstile.operators import classes, equipment, members, payments, quality
-from turnstile.plans import catalog
+from turnstile.operators import changes, registration
+from turnstile.plans import catalog, jobs
 
 CASES = {
     "member_directory": members.MEMBER_DIRECTORY_SQL,
@@ -57,6 +58,12 @@ CASES = {
     "check_period_order": quality.CHECK_PERIOD_ORDER_SQL,
     "check_max_length": quality.CHECK_MAX_LENGTH_SQL,
     "check_decimal_range": quality.CHECK_DECIMAL_RANGE_SQL,
+    "integrity_report": quality.INTEGRITY_REPORT_SQL,
+    "purge_orphan_bookings": changes.PURGE_ORPHAN_BOOKINGS_SQL,
+    "assign_ids": registration.ASSIGN_IDS_SQL,
+    "resolve_payment_methods": registration.RESOLVE_PAYMENT_METHODS_SQL,
+    "dedupe_payments": jobs.DEDUPE_PAYMENTS_SQL,
+    "table_scan": jobs.TABLE_SCAN_SQL,
 }
 ORDERED = {"class_popularity", "top_classes", "classes_over_threshold", "newest_members", "overbooked_slots"}
 

@@ -102,3 +102,15 @@ def typed_from_text(text_rows: DataFrame, table: str) -> DataFrame:
             value = F.trim(text).try_cast(field.dataType)
         columns.append(value.alias(field.name))
     return text_rows.select(*columns)
+
+
+PURGE_ORPHAN_BOOKINGS_SQL = """
+SELECT b.id AS booking_id,
+  CASE WHEN b.slot_id IS NULL THEN 'NULL_SLOT'
+       WHEN s.id IS NULL THEN 'UNKNOWN_SLOT'
+       ELSE 'UNKNOWN_MEMBER' END AS reason
+FROM (SELECT DISTINCT * FROM bookings) b
+LEFT JOIN slots s ON s.id = b.slot_id
+LEFT JOIN members m ON m.id = b.member_id
+WHERE b.slot_id IS NULL OR s.id IS NULL OR (b.member_id IS NOT NULL AND m.id IS NULL)
+"""

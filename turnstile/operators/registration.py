@@ -194,3 +194,16 @@ def assign_ids(rows: DataFrame, table: DataFrame, order: list[str], name: str =
     """Give ``rows`` consecutive ids after ``table``'s largest id, in ``order``."""
     top = table.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     return number_rows(rows, order, start=top + 1, name=name, partitions=partitions)
+
+
+ASSIGN_IDS_SQL = """
+SELECT request_id, (SELECT max(id) FROM members) + row_number() OVER (ORDER BY request_id) AS new_id
+FROM (SELECT DISTINCT request_id FROM desk_requests WHERE kind = 'signup')
+"""
+
+RESOLVE_PAYMENT_METHODS_SQL = """
+SELECT r.request_id, r.method_name, COALESCE(e.id, (SELECT min(id) FROM payment_methods WHERE name = 'Efectivo')) AS method_id,
+       e.id IS NOT NULL AS matched
+FROM (SELECT DISTINCT request_id, method_name FROM desk_requests WHERE kind = 'signup') r
+LEFT JOIN (SELECT name, min(id) AS id FROM payment_methods GROUP BY name) e ON e.name = r.method_name
+"""

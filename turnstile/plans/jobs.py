@@ -217,7 +217,8 @@ def dedupe_payments(spark: SparkSession, input_folder: str, output_folder: str)
     return _typed(spark, output_folder, "payments")
 
 
-SNAPSHOT = "member_status"
+DEDUPE_PAYMENTS_SQL = "SELECT DISTINCT id, member_id, amount, paid_at, method_id FROM payments"
+TABLE_SCAN_SQL = "SELECT id, member_id, slot_id, booked_at FROM bookings"
 
 
 def status_changes(
