@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.columns import ts_lit
 from turnstile.operators.ordering import count_before
 from turnstile.sources.tables import once_per_key
+from turnstile.sources.workspace import materialize
 
 ADMITTED = "ADMITTED"
 FULL = "FULL"
@@ -43,8 +44,12 @@ REQUEST_ORDER = ("booked_at", "id")
 
 
 def split_at_cutoff(bookings: DataFrame, cutoff: str | dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """``(stored, requests)``: one row per booking id, split by ``booked_at < cutoff``."""
-    once = once_per_key(bookings)
+    """``(stored, requests)``: one row per booking id, split by ``booked_at < cutoff``.
+
+    The de-duplicated log is written once, since admission and maintenance
+    read it several times.
+    """
+    once = materialize(once_per_key(bookings), "bookings-once")
     stored = once.where(F.col("booked_at") < ts_lit(cutoff))
     requests = once.where(F.col("booked_at") >= ts_lit(cutoff))
     return stored, requests

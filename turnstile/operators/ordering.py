@@ -20,7 +20,7 @@ rows. ``count_before`` instead:
 4. adds that carry to the rows of the slice's first key.
 
 The sliced rows are read twice (for the summary and for the result), so they
-are written once as a reliable checkpoint: both reads then see the same
+are written once to the checkpoint folder: both reads then see the same
 slices, and a lost executor does not force the range shuffle to be redone.
 The result is exact and does not depend on how the input was partitioned.
 """
@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.sources.workspace import checkpoint_root
+from turnstile.sources.workspace import materialize
 
 _PART, _KEY, _W, _LOCAL = "_cb_part", "_cb_key", "_cb_w", "_cb_local"
 _FIRST, _LAST, _TAIL, _RUN, _CARRY = "_cb_first", "_cb_last", "_cb_tail", "_cb_run", "_cb_carry"
@@ -75,8 +75,9 @@ def count_before(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    checkpoint_root(df.sparkSession)
-    local = ranged.withColumn(_LOCAL, F.coalesce(F.sum(_W).over(slice_window), F.lit(0))).checkpoint()
+    local = materialize(
+        ranged.withColumn(_LOCAL, F.coalesce(F.sum(_W).over(slice_window), F.lit(0))), "ordered-slices"
+    )
 
     summary = local.groupBy(_PART).agg(
         F.min(_KEY).alias(_FIRST),
