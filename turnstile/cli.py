@@ -3,7 +3,7 @@
 Run with ``spark-submit`` (or plain ``python``) so the cluster's settings,
 including ``spark.checkpoint.dir``, apply::
 
-    spark-submit -m turnstile.cli load-tables --input IN --output OUT
+    spark-submit --py-files turnstile.zip turnstile/cli.py load-tables --input IN --output OUT
     python -m turnstile.cli process-bookings --input IN --output OUT --cutoff "2026-02-01 00:00:00"
     python -m turnstile.cli report class_popularity --input IN --output OUT
 """

@@ -43,8 +43,11 @@ LEAD_TIME = dt.timedelta(hours=24)
 def cancel_requests(desk_requests: DataFrame) -> DataFrame:
     """``request_id, booking_id, requester``: one row per cancellation request."""
     return (
-        once_per_key(desk_requests.where(F.col("kind") == "cancel"), "request_id")
-        .select("request_id", "booking_id", F.col("member_id").alias("requester"))
+        once_per_key(
+            desk_requests.where(F.col("kind") == "cancel").select(
+                "request_id", "booking_id", F.col("member_id").alias("requester")
+            )
+        )
     )
 
 
@@ -65,8 +68,7 @@ def decide_cancellations(
         F.col("id").alias("slot_id"), session_start(F.col("class_date"), F.col("start_time")).alias("_start")
     )
     booked = (
-        once_per_key(bookings)
-        .select(F.col("id").alias("booking_id"), F.col("member_id").alias("_owner"), "slot_id")
+        once_per_key(bookings.select(F.col("id").alias("booking_id"), F.col("member_id").alias("_owner"), "slot_id"))
         .join(starts, "slot_id", "left")
         .withColumn("_exists", F.lit(True))
     )

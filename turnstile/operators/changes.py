@@ -41,7 +41,7 @@ def orphan_bookings(bookings: DataFrame, slots: DataFrame, members: DataFrame) -
         .when(F.col("member_id").isNotNull() & F.col("_member_ok").isNull(), F.lit(UNKNOWN_MEMBER))
     )
     return (
-        once_per_key(bookings)
+        once_per_key(bookings.select("id", "member_id", "slot_id"))
         .join(known_slots, "slot_id", "left")
         .join(known_members, "member_id", "left")
         .select(F.col("id").alias("booking_id"), reason.alias("reason"))

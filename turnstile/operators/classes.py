@@ -43,9 +43,7 @@ def member_booked_classes(
     sessions = _slot_classes(slots, classes).select(
         "slot_id", "class_name", "class_date", "start_time", "end_time"
     )
-    booked = once_per_key(bookings).select(
-        F.col("id").alias("booking_id"), "member_id", "slot_id"
-    )
+    booked = once_per_key(bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id"))
     known = members.select(F.col("id").alias("member_id"))
     return (
         booked.join(sessions, "slot_id")
@@ -193,7 +191,7 @@ def class_history(
         .select("slot_id", "class_name", "class_date", "start_time", "end_time", "instructor", "branch")
     )
     people = members.select(F.col("id").alias("member_id"), F.col("name").alias("member_name"))
-    booked = once_per_key(bookings).select(F.col("id").alias("booking_id"), "member_id", "slot_id")
+    booked = once_per_key(bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id"))
     return (
         booked.join(sessions, "slot_id")
         .join(people, "member_id")

@@ -51,7 +51,7 @@ SIGNUP_COLUMNS = ("request_id", "name", "email", "branch_id", "phone", "birth_da
 
 def signup_requests(desk_requests: DataFrame) -> DataFrame:
     """One row per sign-up request with its form fields."""
-    return once_per_key(desk_requests.where(F.col("kind") == "signup"), "request_id").select(*SIGNUP_COLUMNS)
+    return once_per_key(desk_requests.where(F.col("kind") == "signup").select(*SIGNUP_COLUMNS))
 
 
 def resolve_payment_methods(requests: DataFrame, payment_methods: DataFrame) -> DataFrame:

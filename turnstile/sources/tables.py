@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnstile.sources.schema import KEYS, SCHEMAS
+from turnstile.sources.schema import SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -23,14 +23,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def once_per_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per key value.
+def once_per_key(df: DataFrame) -> DataFrame:
+    """One row per key for tables whose repeated keys are redelivered copies.
 
-    Redelivered rows repeat their key with identical values, so which copy
-    survives does not matter. Hashes on the key only, so the shuffle is even
-    however skewed the other columns are.
+    Copies are identical, so a DISTINCT over the columns keeps exactly one row
+    per key. Unlike a keep-one-row-per-key step, a DISTINCT lets filters on any
+    column move below it to the Parquet scan, and the shuffle hashes whole
+    rows, so it is even however skewed a single column is.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 class Tables:
@@ -50,7 +51,7 @@ class Tables:
 
     def once(self, name: str) -> DataFrame:
         """The table with one row per key (drops redelivered copies)."""
-        return once_per_key(getattr(self, name), KEYS[name])
+        return once_per_key(getattr(self, name))
 
 
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> str:
