@@ -146,3 +146,28 @@ def test_approximate_bookers_stay_within_five_percent(spark, data_root):
     approx = {r.branch_id: r.bookers_estimate for r in classes.distinct_bookers_by_branch_approx(t.bookings, t.slots).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[b] - exact[b]) <= 0.05 * exact[b] for b in exact)
+
+
+def test_omitted_clock_columns_take_as_of(spark, scratch_dir):
+    from turnstile.operators.changes import with_defaults
+
+    # Made-up booking rows given as text, without a booking time.
+    rows = spark.createDataFrame([("1", "7", "3"), ("2", "null", "4")], "id string, member_id string, slot_id string")
+    table = jobs.append_text_rows(spark, rows, "bookings", scratch_dir, as_of=AS_OF)
+    assert {r.id: (r.member_id, r.booked_at) for r in table.collect()} == {1: (7, AS_OF), 2: (None, AS_OF)}
+    present = spark.createDataFrame([("3", None)], "id string, booked_at string")
+    assert with_defaults(present, "bookings", AS_OF).first().booked_at is None
+
+
+def test_outcome_logs_carry_messages(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    jobs.cancel_bookings(spark, folder, scratch_dir, AS_OF)
+    log = spark.read.parquet(os.path.join(scratch_dir, "outcomes.parquet"))
+    assert log.where("message IS NULL").count() == 0
+    assert log.where("outcome = 'CANCELLED'").where(F.col("message").startswith("Booking")).count() == \
+        log.where("outcome = 'CANCELLED'").count()
+    out = os.path.join(scratch_dir, "signup")
+    jobs.register_members(spark, folder, out, AS_OF)
+    signup = spark.read.parquet(os.path.join(out, "outcomes.parquet"))
+    assert signup.where("message IS NULL").count() == 0
+    assert signup.where("outcome = 'REGISTERED' AND message NOT LIKE '%registered with id%'").count() == 0

@@ -59,7 +59,7 @@ def decide_cancellations(
     as_of: str | dt.datetime,
     lead_time: dt.timedelta = LEAD_TIME,
 ) -> DataFrame:
-    """``request_id, booking_id, outcome`` for every request.
+    """``request_id, booking_id, requester, outcome`` for every request.
 
     ``requests`` has ``request_id, booking_id, requester``.
     """
@@ -112,7 +112,7 @@ def decide_cancellations(
             "outcome",
             F.when(F.col("request_id") > F.col("_canceller"), F.lit(NOT_FOUND)).otherwise(F.col("_reason")),
         )
-        .select("request_id", "booking_id", "outcome")
+        .select("request_id", "booking_id", "requester", "outcome")
     )
 
 

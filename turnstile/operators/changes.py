@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.functions.columns import clock_to_seconds
+from turnstile.functions.columns import clock_to_seconds, date_lit, ts_lit
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import SCHEMAS
 from turnstile.sources.tables import once_per_key
@@ -76,6 +76,29 @@ def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return table.join(incoming.select(key), key, "left_anti").unionByName(incoming)
 
 
+# Columns filled with the clock when a row omits them entirely.
+CLOCK_DEFAULTS: dict[str, tuple[str, str]] = {
+    "members": ("registered_on", "date"),
+    "bookings": ("booked_at", "timestamp"),
+    "payments": ("paid_at", "timestamp"),
+}
+
+
+def with_defaults(rows: DataFrame, table: str, as_of: str | dt.datetime) -> DataFrame:
+    """Fill an omitted registration date, booking time or payment time with ``as_of``.
+
+    Only a column that is missing from ``rows`` is filled; a column that is
+    present keeps its NULLs, which the not-null check then reports.
+    """
+    if table not in CLOCK_DEFAULTS:
+        return rows
+    column, kind = CLOCK_DEFAULTS[table]
+    if column in rows.columns:
+        return rows
+    value = date_lit(as_of) if kind == "date" else ts_lit(as_of)
+    return rows.withColumn(column, value)
+
+
 def typed_from_text(text_rows: DataFrame, table: str) -> DataFrame:
     """Coerce rows given as text to a table's declared types.
 

@@ -35,9 +35,10 @@ from turnstile.functions.columns import (
     timestamp_value,
     trimmed_length,
 )
+from turnstile.functions.messages import signup_message
 from turnstile.operators.ordering import number_rows
 from turnstile.sources.tables import once_per_key
-from turnstile.sources.workspace import checkpoint_root
+from turnstile.sources.workspace import materialize
 
 TOO_LONG = "TOO_LONG"
 MISSING_FIELD = "MISSING_FIELD"
@@ -139,14 +140,13 @@ def register_members(
 ) -> dict[str, DataFrame]:
     """Decide every sign-up and build the rows to append.
 
-    Returns ``outcomes`` (``request_id, outcome, member_id``) and the new
-    ``members``, ``memberships`` and ``payments`` rows. The accepted set is
-    checkpointed once, so the three appends and the outcome log all come from
-    the same decision.
+    Returns ``outcomes`` (``request_id, outcome, member_id, message``) and the new
+    ``members``, ``memberships`` and ``payments`` rows. The decisions and the
+    accepted set are each written once, so the three appends and the outcome
+    log all come from the same decision.
     """
-    checkpoint_root(requests.sparkSession)
     today = timestamp_value(as_of).date()
-    decided = decide_signups(requests, members, branches, plans).checkpoint()
+    decided = materialize(decide_signups(requests, members, branches, plans), "signups-decided")
     accepted = decided.where(F.col("outcome") == REGISTERED)
     accepted = resolve_payment_methods(accepted, payment_methods)
     accepted = number_rows(accepted, ["request_id"], start=0, name="_seq", partitions=partitions)
@@ -157,11 +157,20 @@ def register_members(
         accepted.withColumn("member_id", next_member + F.col("_seq") + 1)
         .withColumn("membership_id", next_membership + F.col("_seq") + 1)
         .withColumn("payment_id", next_payment + F.col("_seq") + 1)
-        .checkpoint()
     )
-    outcomes = decided.select("request_id", "outcome").join(
+    accepted = materialize(accepted, "signups-accepted")
+    outcomes = decided.select("request_id", "outcome", "name", "email", "branch_id", "plan_id").join(
         accepted.select("request_id", "member_id"), "request_id", "left"
     )
+    outcomes = outcomes.select(
+        "request_id",
+        "outcome",
+        "member_id",
+        signup_message(
+            F.col("outcome"), F.col("request_id"), F.col("name"), F.col("email"), F.col("branch_id"),
+            F.col("plan_id"), F.col("member_id"),
+        ).alias("message"),
+    )
     start = date_lit(today)
     new_members = accepted.select(
         F.col("member_id").alias("id"), "name", "email", "branch_id", "phone", "birth_date",

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions.messages import admission_message, cancellation_message
 from turnstile.operators import admission, cancellation, changes, maintenance, quality, registration
 from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
@@ -45,11 +46,18 @@ def admit_bookings(spark: SparkSession, input_folder: str, output_folder: str, c
     """
     t = Tables(spark, input_folder)
     stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
-    log = _write_and_read(spark, decided, output_folder, OUTCOMES)
+    log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
     write_table(admission.admitted_bookings(stored, log.select(*stored.columns, "outcome")), output_folder, "bookings")
     return log.select(F.col("id").alias("booking_id"), "outcome")
 
 
+def _with_admission_message(decided: DataFrame) -> DataFrame:
+    return decided.withColumn(
+        "message",
+        admission_message(F.col("outcome"), F.col("id"), F.col("member_id"), F.col("slot_id")),
+    )
+
+
 def _intake(
     spark: SparkSession,
     input_folder: str,
@@ -60,7 +68,7 @@ def _intake(
     """Admission then maintenance; writes bookings, machines, outcomes and notices."""
     t = Tables(spark, input_folder)
     stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
-    log = _write_and_read(spark, decided, output_folder, OUTCOMES)
+    log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
     decided = _typed_outcomes(log)
     write_table(admission.admitted_bookings(stored, decided), output_folder, "bookings")
     admitted = decided.where(F.col("outcome") == admission.ADMITTED)
@@ -111,9 +119,12 @@ def cancel_bookings(spark: SparkSession, input_folder: str, output_folder: str,
     t = Tables(spark, input_folder)
     requests = cancellation.cancel_requests(t.desk_requests)
     outcomes = cancellation.decide_cancellations(requests, t.bookings, t.slots, t.memberships, as_of)
+    outcomes = outcomes.withColumn(
+        "message", cancellation_message(F.col("outcome"), F.col("booking_id"), F.col("requester"))
+    )
     log = _write_and_read(spark, outcomes, output_folder, OUTCOMES)
     write_table(cancellation.remaining_bookings(t.bookings, log), output_folder, "bookings")
-    return log
+    return log.select("request_id", "booking_id", "outcome")
 
 
 def booking_by_id(spark: SparkSession, input_folder: str, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
@@ -137,7 +148,7 @@ def register_members(spark: SparkSession, input_folder: str, output_folder: str,
     log = _write_and_read(spark, result["outcomes"], output_folder, OUTCOMES)
     for name in ("members", "memberships", "payments"):
         write_table(getattr(t, name).unionByName(result[name].select(*SCHEMAS[name].fieldNames())), output_folder, name)
-    return log
+    return log.select("request_id", "outcome", "member_id")
 
 
 # ---------------------------------------------------------------- loading and quality
@@ -260,11 +271,17 @@ def _snapshot_versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(found)
 
 
-def append_text_rows(spark: SparkSession, text_rows: DataFrame, table: str, folder: str) -> DataFrame:
+def append_text_rows(
+    spark: SparkSession, text_rows: DataFrame, table: str, folder: str, as_of: str | dt.datetime | None = None
+) -> DataFrame:
     """Append rows given as text to ``<folder>/<table>.parquet`` with the table's types.
 
-    The folder is appended to, never overwritten. Returns the whole table.
+    With ``as_of``, an omitted registration date, booking time or payment time
+    is filled with it. The folder is appended to, never overwritten. Returns
+    the whole table.
     """
+    if as_of is not None:
+        text_rows = changes.with_defaults(text_rows, table, as_of)
     typed = changes.typed_from_text(text_rows, table)
     write_table(typed, folder, table, mode="append")
     return _typed(spark, folder, table)

@@ -36,7 +36,7 @@ from turnstile.functions.columns import ts_lit
 from turnstile.operators import admission, maintenance
 from turnstile.sources.schema import SCHEMAS, STATE_MAINTENANCE
 from turnstile.sources.tables import Tables
-from turnstile.sources.workspace import path_exists, run_folder
+from turnstile.sources.workspace import materialize, path_exists, run_folder
 
 BOOKING_FILES = "bookings*.parquet"
 BATCH = "batch_id"
@@ -163,12 +163,12 @@ def admission_stream(
         earlier = _earlier(session, log_folder, batch_id, _LOG_SCHEMA)
         arrived = batch.dropDuplicates(["id"]).join(earlier.select("id"), "id", "left_anti")
         # The arrivals are read by several steps below; pin them once.
-        arrived = arrived.checkpoint()
+        arrived = materialize(arrived, "stream-arrivals")
         new_stored = arrived.where(F.col("booked_at") < ts_lit(cutoff))
         requests = arrived.where(F.col("booked_at") >= ts_lit(cutoff))
         held = earlier.where(F.col("outcome").isNull() | (F.col("outcome") == admission.ADMITTED))
         stored = held.select(*columns).unionByName(new_stored)
-        decided = admission.admit(stored, requests, tables.slots, tables.members).checkpoint()
+        decided = materialize(admission.admit(stored, requests, tables.slots, tables.members), "stream-decided")
         _write_batch(
             new_stored.withColumn("outcome", F.lit(None).cast("string")).unionByName(decided),
             log_folder, batch_id,
@@ -176,9 +176,10 @@ def admission_stream(
         admitted = decided.where(F.col("outcome") == admission.ADMITTED).select(*columns)
         taken = _earlier(session, events_folder, batch_id, _EVENT_SCHEMA).where(F.col("machine_id").isNotNull())
         free = tables.machines.join(taken.select(F.col("machine_id").alias("id")), "id", "left_anti")
-        events = maintenance.schedule_maintenance(
-            stored, admitted, tables.slots, tables.classes, free, threshold
-        ).checkpoint()
+        events = materialize(
+            maintenance.schedule_maintenance(stored, admitted, tables.slots, tables.classes, free, threshold),
+            "stream-events",
+        )
         _write_batch(events, events_folder, batch_id)
         _write_batch(
             events.where(F.col("machine_id").isNotNull()).select(
