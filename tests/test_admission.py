@@ -62,3 +62,26 @@ def test_admission_boundaries(spark):
         2: "ADMITTED", 3: "FULL", 4: "FULL", 5: "UNKNOWN_REFERENCE", 6: "ADMITTED",
         7: "FULL", 8: "ADMITTED", 9: "UNKNOWN_REFERENCE",
     }
+
+
+def test_admission_with_one_slot_holding_a_third_of_requests(spark):
+    import random
+
+    rnd = random.Random(3)
+    slots = spark.createDataFrame(
+        [(s, 1, 1, 1, dt.date(2026, 3, 1), 0, 60, cap) for s, cap in ((1, 400), (2, 5), (3, 0), (4, 50))],
+        "id long, branch_id long, class_id long, staff_id long, class_date date, start_time int, end_time int, capacity int",
+    )
+    members = spark.createDataFrame([(m,) for m in range(1, 300)], "id long")
+    rows = []
+    for i in range(1, 2400):
+        slot = 1 if rnd.random() < 0.34 else rnd.choice([2, 3, 4, None, 9])
+        member = rnd.choice([None, 999] + list(range(1, 300)))
+        when = dt.datetime(2026, 1, 20) + dt.timedelta(minutes=rnd.randint(0, 40000))
+        rows.append((i, member, slot, when))
+    bookings = spark.createDataFrame(rows, "id long, member_id long, slot_id long, booked_at timestamp_ntz")
+    _, decided = admit_bookings(bookings, slots, members, CUTOFF, partitions=11)
+    got = {r.id: r.outcome for r in decided.collect()}
+    as_dicts = lambda df: [r.asDict() for r in df.collect()]
+    _, _, want = sequential.admission(as_dicts(bookings), as_dicts(slots), as_dicts(members), CUTOFF)
+    assert got == want

@@ -2,8 +2,8 @@
 
 On a cluster, ``spark.checkpoint.dir`` names a shared folder (HDFS, object
 store) that every executor can reach; reliable checkpoints and run folders
-go there. Only when a session has none (a local session or a test) is a
-private folder created for it.
+go there. Only a local session (a test or a laptop run) without one gets a
+private temporary folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"Set {_CONF} to a folder every executor can reach (HDFS or an object store)."
+            )
         configured = tempfile.mkdtemp(prefix="turnstile-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
