@@ -64,16 +64,17 @@ def null_safe_key(df: DataFrame, column: str, prefix: str) -> tuple[DataFrame, l
     return keyed, [is_null, value]
 
 
-def slot_seats(stored: DataFrame, slots: DataFrame) -> DataFrame:
-    """``slot_id, capacity, stored_seats`` for every known slot."""
-    seats = stored.where(F.col("slot_id").isNotNull()).groupBy("slot_id").agg(
+def seat_counts(stored: DataFrame) -> DataFrame:
+    """``slot_id, stored_seats``: seats already taken per slot (partial aggregation)."""
+    return stored.where(F.col("slot_id").isNotNull()).groupBy("slot_id").agg(
         F.count(F.lit(1)).alias("stored_seats")
     )
-    return (
-        slots.select(F.col("id").alias("slot_id"), "capacity")
-        .join(seats, "slot_id", "left")
-        .withColumn("stored_seats", F.coalesce("stored_seats", F.lit(0)).cast("long"))
-    )
+
+
+def held_pairs(stored: DataFrame) -> DataFrame:
+    """``member_id, slot_id``: the member and slot pairs already holding a seat."""
+    both = F.col("member_id").isNotNull() & F.col("slot_id").isNotNull()
+    return stored.where(both).select("member_id", "slot_id").distinct()
 
 
 def admit(
@@ -87,20 +88,36 @@ def admit(
 
     ``stored`` and ``requests`` must hold one row per booking id each.
     """
+    return admit_against(seat_counts(stored), held_pairs(stored), requests, slots, members, partitions)
+
+
+def admit_against(
+    seats: DataFrame,
+    pairs: DataFrame,
+    requests: DataFrame,
+    slots: DataFrame,
+    members: DataFrame,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Admission against seat counts (``slot_id, stored_seats``) and held pairs
+    (``member_id, slot_id``) instead of the stored bookings themselves, so a
+    caller that keeps those compact (a stream) never re-reads its history."""
     both = F.col("member_id").isNotNull() & F.col("slot_id").isNotNull()
-    held_pairs = (
-        stored.where(both).select("member_id", "slot_id").distinct().withColumn("_held", F.lit(True))
-    )
+    held = pairs.select("member_id", "slot_id").distinct().withColumn("_held", F.lit(True))
     pair_info = (
         requests.where(both)
         .groupBy("member_id", "slot_id")
         .agg(F.min(F.struct(*REQUEST_ORDER)).alias("_first"))
-        .join(held_pairs, ["member_id", "slot_id"], "left")
+        .join(held, ["member_id", "slot_id"], "left")
     )
     known_members = members.select(F.col("id").alias("member_id")).withColumn("_member_known", F.lit(True))
-
+    slot_info = (
+        slots.select(F.col("id").alias("slot_id"), "capacity")
+        .join(seats.select("slot_id", "stored_seats"), "slot_id", "left")
+        .withColumn("stored_seats", F.coalesce("stored_seats", F.lit(0)).cast("long"))
+    )
     enriched = (
-        requests.join(slot_seats(stored, slots), "slot_id", "left")
+        requests.join(slot_info, "slot_id", "left")
         .join(known_members, "member_id", "left")
         .join(pair_info, ["member_id", "slot_id"], "left")
     )
@@ -108,9 +125,9 @@ def admit(
     valid = (F.col("member_id").isNull() | F.col("_member_known").isNotNull()) & (
         F.col("slot_id").isNull() | slot_known
     )
-    held = F.coalesce(F.col("_held"), F.lit(False))
+    held_flag = F.coalesce(F.col("_held"), F.lit(False))
     first_of_pair = ~both | (F.struct(*REQUEST_ORDER) == F.col("_first"))
-    candidate = slot_known & valid & ~held & first_of_pair
+    candidate = slot_known & valid & ~held_flag & first_of_pair
 
     keyed, slot_key = null_safe_key(enriched, "slot_id", "_slot")
     counted = count_before(
@@ -119,7 +136,7 @@ def admit(
     full = slot_known & ((F.col("stored_seats") + F.col("_earlier")) >= F.col("capacity"))
     outcome = (
         F.when(full, F.lit(FULL))
-        .when(both & (held | (~first_of_pair & valid)), F.lit(DUPLICATE))
+        .when(both & (held_flag | (~first_of_pair & valid)), F.lit(DUPLICATE))
         .when(~valid, F.lit(UNKNOWN_REFERENCE))
         .otherwise(F.lit(ADMITTED))
     )

@@ -74,8 +74,24 @@ def firings(
     sees the class total after the whole batch, as row triggers of one
     multi-row insert do.
     """
+    return firings_against(
+        class_totals(stored, slots, classes), admitted, slots, classes, threshold, per_statement, partitions
+    )
+
+
+def firings_against(
+    totals: DataFrame,
+    admitted: DataFrame,
+    slots: DataFrame,
+    classes: DataFrame,
+    threshold: int = THRESHOLD,
+    per_statement: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``firings`` given the bookings already counted per class
+    (``class_id, stored_bookings``) instead of the stored bookings."""
     booked = admitted.select("id", "slot_id", "booked_at").join(_slot_classes(slots, classes), "slot_id")
-    booked = booked.join(class_totals(stored, slots, classes), "class_id", "left").withColumn(
+    booked = booked.join(totals.select("class_id", "stored_bookings"), "class_id", "left").withColumn(
         "stored_bookings", F.coalesce("stored_bookings", F.lit(0))
     )
     if per_statement:
@@ -119,7 +135,23 @@ def schedule_maintenance(
     partitions: int | None = None,
 ) -> DataFrame:
     """One row per firing: ``booking_id, class_id, class_bookings, branch_id, machine_id``."""
-    fired = firings(stored, admitted, slots, classes, threshold, per_statement, partitions)
+    return schedule_against(
+        class_totals(stored, slots, classes), admitted, slots, classes, machines, threshold, per_statement, partitions
+    )
+
+
+def schedule_against(
+    totals: DataFrame,
+    admitted: DataFrame,
+    slots: DataFrame,
+    classes: DataFrame,
+    machines: DataFrame,
+    threshold: int = THRESHOLD,
+    per_statement: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``schedule_maintenance`` given bookings already counted per class."""
+    fired = firings_against(totals, admitted, slots, classes, threshold, per_statement, partitions)
     return allocate_machines(fired, active_machine_ranks(machines, partitions)).select(
         "booking_id", "class_id", "class_bookings", "branch_id", "machine_id"
     )

@@ -13,12 +13,12 @@ resumes where it left off.
   slots and classes, counted per class name in the state store; each
   micro-batch publishes the counts it changed.
 * ``admission_stream`` - admission and maintenance per micro-batch. The state
-  (seat counts, held pairs, class totals, machines taken) is the union of the
-  sink partitions of *earlier* batches: a batch reads only partitions with a
-  lower batch id and overwrites its own partition, so a batch replayed after
-  a failure recomputes exactly the same output. Rows before the cutoff join
-  the stored bookings as they arrive; later rows are requests, handled after
-  all earlier batches in ``(booked_at, id)`` order.
+  (seats per slot, bookings per class, held member and slot pairs, machines
+  taken) lives in folders partitioned by batch id: a batch reads only what
+  earlier batches wrote and overwrites its own partitions, so a batch
+  replayed after a failure recomputes exactly the same output. Rows before
+  the cutoff join the stored bookings as they arrive; later rows are
+  requests, handled after all earlier batches in ``(booked_at, id)`` order.
 
 For very large id sets use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``).
@@ -36,7 +36,7 @@ from turnstile.functions.columns import ts_lit
 from turnstile.operators import admission, maintenance
 from turnstile.sources.schema import SCHEMAS, STATE_MAINTENANCE
 from turnstile.sources.tables import Tables
-from turnstile.sources.workspace import materialize, path_exists, run_folder
+from turnstile.sources.workspace import list_names, materialize, path_exists, run_folder
 
 BOOKING_FILES = "bookings*.parquet"
 BATCH = "batch_id"
@@ -111,19 +111,15 @@ def latest_counts(spark: SparkSession, counts_folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- admission and maintenance
 
-def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
-    """Sink rows of batches before ``batch_id`` (empty before the first one)."""
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder).where(F.col(BATCH) < batch_id)
-
-
 _LOG_SCHEMA = (
     "id long, member_id long, slot_id long, booked_at timestamp_ntz, outcome string, batch_id long"
 )
 _EVENT_SCHEMA = (
     "booking_id long, class_id long, class_bookings long, branch_id long, machine_id long, batch_id long"
 )
+_SEATS_SCHEMA = "slot_id long, stored_seats long"
+_CLASSES_SCHEMA = "class_id long, stored_bookings long"
+_PAIRS_SCHEMA = "member_id long, slot_id long, batch_id long"
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -136,6 +132,32 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     )
 
 
+def _earlier(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows written by batches before ``batch_id`` (empty before the first one)."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).where(F.col(BATCH) < batch_id)
+
+
+def _previous_snapshot(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """The newest snapshot written by a batch before ``batch_id`` (empty if none).
+
+    Snapshots only grow, so a batch whose snapshot was empty (and left no
+    partition) is correctly represented by an older, also empty, one.
+    """
+    versions = [
+        int(name.split("=", 1)[1]) for name in list_names(spark, folder) if name.startswith(f"{BATCH}=")
+    ]
+    versions = [v for v in versions if v < batch_id]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(folder, f"{BATCH}={max(versions)}"))
+
+
+def _add_counts(previous: DataFrame, delta: DataFrame, key: str, value: str) -> DataFrame:
+    return previous.unionByName(delta.select(key, value)).groupBy(key).agg(F.sum(value).cast("long").alias(value))
+
+
 def admission_stream(
     spark: SparkSession,
     source_folder: str,
@@ -149,35 +171,52 @@ def admission_stream(
 ) -> None:
     """Admit streamed booking requests and schedule maintenance, batch by batch.
 
-    Sinks under ``output_folder``: ``log`` (every booking id once: stored rows
+    Redelivered ids are dropped by streaming de-duplication (state store), so
+    each batch sees only new bookings. The admission state is kept compact
+    under ``output_folder/state``: a snapshot of seats per slot and of
+    bookings per class (one row per key, rewritten each batch), and the held
+    member and slot pairs as per-batch additions. Sinks: ``log`` (stored rows
     with a NULL outcome, requests with theirs), ``events`` (maintenance
     firings) and ``machine_states`` (machines set to maintenance).
     """
     log_folder = os.path.join(output_folder, "log")
     events_folder = os.path.join(output_folder, "events")
     states_folder = os.path.join(output_folder, "machine_states")
+    seats_folder = os.path.join(output_folder, "state", "seats")
+    classes_folder = os.path.join(output_folder, "state", "class_bookings")
+    pairs_folder = os.path.join(output_folder, "state", "pairs")
     columns = SCHEMAS["bookings"].fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        earlier = _earlier(session, log_folder, batch_id, _LOG_SCHEMA)
-        arrived = batch.dropDuplicates(["id"]).join(earlier.select("id"), "id", "left_anti")
         # The arrivals are read by several steps below; pin them once.
-        arrived = materialize(arrived, "stream-arrivals")
+        arrived = materialize(batch.select(*columns), "stream-arrivals")
         new_stored = arrived.where(F.col("booked_at") < ts_lit(cutoff))
         requests = arrived.where(F.col("booked_at") >= ts_lit(cutoff))
-        held = earlier.where(F.col("outcome").isNull() | (F.col("outcome") == admission.ADMITTED))
-        stored = held.select(*columns).unionByName(new_stored)
-        decided = materialize(admission.admit(stored, requests, tables.slots, tables.members), "stream-decided")
+
+        seats_before = _previous_snapshot(session, seats_folder, batch_id, _SEATS_SCHEMA)
+        pairs_before = _earlier(session, pairs_folder, batch_id, _PAIRS_SCHEMA).select("member_id", "slot_id")
+        seats = _add_counts(seats_before, admission.seat_counts(new_stored), "slot_id", "stored_seats")
+        pairs = pairs_before.unionByName(admission.held_pairs(new_stored))
+        decided = materialize(
+            admission.admit_against(seats, pairs, requests, tables.slots, tables.members), "stream-decided"
+        )
         _write_batch(
             new_stored.withColumn("outcome", F.lit(None).cast("string")).unionByName(decided),
             log_folder, batch_id,
         )
         admitted = decided.where(F.col("outcome") == admission.ADMITTED).select(*columns)
+
+        classes_before = _previous_snapshot(session, classes_folder, batch_id, _CLASSES_SCHEMA)
+        totals = _add_counts(
+            classes_before,
+            maintenance.class_totals(new_stored, tables.slots, tables.classes),
+            "class_id", "stored_bookings",
+        )
         taken = _earlier(session, events_folder, batch_id, _EVENT_SCHEMA).where(F.col("machine_id").isNotNull())
         free = tables.machines.join(taken.select(F.col("machine_id").alias("id")), "id", "left_anti")
         events = materialize(
-            maintenance.schedule_maintenance(stored, admitted, tables.slots, tables.classes, free, threshold),
+            maintenance.schedule_against(totals, admitted, tables.slots, tables.classes, free, threshold),
             "stream-events",
         )
         _write_batch(events, events_folder, batch_id)
@@ -187,8 +226,18 @@ def admission_stream(
             ),
             states_folder, batch_id,
         )
+        # State for later batches: this batch's stored rows and admissions.
+        held = new_stored.unionByName(admitted)
+        _write_batch(_add_counts(seats_before, admission.seat_counts(held), "slot_id", "stored_seats"),
+                     seats_folder, batch_id)
+        _write_batch(
+            _add_counts(classes_before, maintenance.class_totals(held, tables.slots, tables.classes),
+                        "class_id", "stored_bookings"),
+            classes_folder, batch_id,
+        )
+        _write_batch(admission.held_pairs(held), pairs_folder, batch_id)
 
-    stream = booking_stream(spark, source_folder, files, max_files_per_trigger)
+    stream = booking_stream(spark, source_folder, files, max_files_per_trigger).dropDuplicates(["id"])
     _run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
