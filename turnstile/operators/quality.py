@@ -107,10 +107,13 @@ def _row_rules(table: str, rules: Iterable[str]) -> list[tuple[str, str, Column]
     return out
 
 
-def row_rule_violations(df: DataFrame, table: str, rules: Iterable[str]) -> DataFrame | None:
+def row_rule_violations(
+    df: DataFrame, table: str, rules: Iterable[str], distinct: bool = True
+) -> DataFrame | None:
     """Violations of row-level rules in one scan of ``df``: ``rule, table_name, column_name, row_id``.
 
-    Identical repeated rows give one output row. NULL comparisons pass.
+    Identical repeated rows give one output row (unless ``distinct`` is off
+    because the caller removes repeats itself). NULL comparisons pass.
     """
     checks = _row_rules(table, rules)
     if not checks:
@@ -121,16 +124,15 @@ def row_rule_violations(df: DataFrame, table: str, rules: Iterable[str]) -> Data
             for rule, col, cond in checks
         ]
     )
-    return (
-        df.select(F.col("id").alias("row_id"), F.explode(F.filter(broken, lambda v: v.isNotNull())).alias("v"))
-        .select(
-            F.col("v.rule").alias("rule"),
-            F.lit(table).alias("table_name"),
-            F.col("v.column_name").alias("column_name"),
-            "row_id",
-        )
-        .distinct()
+    rows = df.select(
+        F.col("id").alias("row_id"), F.explode(F.filter(broken, lambda v: v.isNotNull())).alias("v")
+    ).select(
+        F.col("v.rule").alias("rule"),
+        F.lit(table).alias("table_name"),
+        F.col("v.column_name").alias("column_name"),
+        "row_id",
     )
+    return rows.distinct() if distinct else rows
 
 
 def _row_rule_check(tables: TableSource, rule: str) -> DataFrame:
@@ -164,11 +166,11 @@ def primary_key_violations(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def check_primary_key(tables: TableSource) -> DataFrame:
+def check_primary_key(tables: TableSource, distinct: bool = True) -> DataFrame:
     return _union(primary_key_violations(tables(t), t) for t in STORED_TABLES)
 
 
-def later_repeats(df: DataFrame, columns: list[str]) -> DataFrame:
+def later_repeats(df: DataFrame, columns: list[str], distinct: bool = True) -> DataFrame:
     """Rows (by id) whose non-NULL ``columns`` equal those of a row with a lower id.
 
     The lowest id of each value is found by partial aggregation and joined
@@ -176,42 +178,44 @@ def later_repeats(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
     first = keyed.groupBy(*columns).agg(F.min("id").alias("_first_id"))
-    return keyed.join(first, columns).where(F.col("id") > F.col("_first_id")).select("id").distinct()
+    later = keyed.join(first, columns).where(F.col("id") > F.col("_first_id")).select("id")
+    return later.distinct() if distinct else later
 
 
-def check_unique_email(tables: TableSource) -> DataFrame:
+def check_unique_email(tables: TableSource, distinct: bool = True) -> DataFrame:
     return _union(
-        later_repeats(tables(t), ["email"]).select(
+        later_repeats(tables(t), ["email"], distinct).select(
             F.lit(t).alias("table_name"), F.lit("email").alias("column_name"), F.col("id").alias("row_id")
         )
         for t in UNIQUE_EMAIL_TABLES
     )
 
 
-def check_unique_booking(tables: TableSource) -> DataFrame:
-    return later_repeats(tables("bookings"), ["member_id", "slot_id"]).select(
+def check_unique_booking(tables: TableSource, distinct: bool = True) -> DataFrame:
+    return later_repeats(tables("bookings"), ["member_id", "slot_id"], distinct).select(
         F.lit("bookings").alias("table_name"),
         F.lit("member_id,slot_id").alias("column_name"),
         F.col("id").alias("row_id"),
     )
 
 
-def dangling_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+def dangling_references(child: DataFrame, column: str, parent: DataFrame, distinct: bool = True) -> DataFrame:
     """Ids of ``child`` rows whose non-NULL ``column`` matches no ``parent`` id."""
     parent_ids = parent.select(F.col("id").alias(column))
-    return child.where(F.col(column).isNotNull()).join(parent_ids, column, "left_anti").select("id").distinct()
+    ids = child.where(F.col(column).isNotNull()).join(parent_ids, column, "left_anti").select("id")
+    return ids.distinct() if distinct else ids
 
 
-def check_foreign_keys(tables: TableSource) -> DataFrame:
+def check_foreign_keys(tables: TableSource, distinct: bool = True) -> DataFrame:
     return _union(
-        dangling_references(tables(t), col, tables(parent)).select(
+        dangling_references(tables(t), col, tables(parent), distinct).select(
             F.lit(t).alias("table_name"), F.lit(col).alias("column_name"), F.col("id").alias("row_id")
         )
         for t, col, parent in FOREIGN_KEYS
     )
 
 
-def check_decimal_range(tables: TableSource) -> DataFrame:
+def check_decimal_range(tables: TableSource, distinct: bool = True) -> DataFrame:
     """Members whose lifetime payment total does not fit ``decimal(10,2)``."""
     totals = payment_totals(tables("payments")).where(~fits_money(F.col("total_paid")))
     members = tables("members").select(F.col("id").alias("member_id"))
@@ -233,10 +237,14 @@ ROW_RULES = ("not_null", "positive", "period_order", "max_length")
 
 
 def integrity_report(tables: TableSource) -> DataFrame:
-    """Every violation of every rule: ``rule, table_name, column_name, row_id``, without repeats."""
-    row_level = [row_rule_violations(tables(t), t, ROW_RULES) for t in STORED_TABLES]
+    """Every violation of every rule: ``rule, table_name, column_name, row_id``, without repeats.
+
+    Repeats are removed once, over the union, rather than inside every check.
+    """
+    row_level = [row_rule_violations(tables(t), t, ROW_RULES, distinct=False) for t in STORED_TABLES]
     set_level = [
-        check(tables).select(F.lit(rule).alias("rule"), *VIOLATION_COLUMNS) for rule, check in SET_CHECKS.items()
+        check(tables, distinct=False).select(F.lit(rule).alias("rule"), *VIOLATION_COLUMNS)
+        for rule, check in SET_CHECKS.items()
     ]
     return _union([f for f in row_level if f is not None] + set_level).distinct()
 
