@@ -38,12 +38,6 @@ _PART, _KEY, _W, _LOCAL = "_cb_part", "_cb_key", "_cb_w", "_cb_local"
 _FIRST, _LAST, _TAIL, _RUN, _CARRY = "_cb_first", "_cb_last", "_cb_tail", "_cb_run", "_cb_carry"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def count_before(
     df: DataFrame,
     keys: Sequence[str],
@@ -59,14 +53,16 @@ def count_before(
     be a total order within a key (end it with a unique column). With no
     ``keys`` the count runs over the whole DataFrame, e.g. to number rows.
     """
-    n_parts = _partitions(df, partitions)
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     sort_cols = [F.col(c) for c in (*keys, *order)]
     w = F.lit(1) if weight is None else weight
 
+    weighted = df.withColumn(_W, w.cast("long"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small input; merged slices are still contiguous ranges.
     ranged = (
-        df.withColumn(_W, w.cast("long"))
-        .repartitionByRange(n_parts, *sort_cols)
+        (weighted.repartitionByRange(partitions, *sort_cols) if partitions
+         else weighted.repartitionByRange(*sort_cols))
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_KEY, key)
     )

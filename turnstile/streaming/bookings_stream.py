@@ -51,8 +51,21 @@ def booking_stream(spark: SparkSession, source_folder: str, files: str = BOOKING
     return reader.parquet(source_folder)
 
 
-def _run_to_end(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run_to_end(spark: SparkSession, writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a query until the files present at start are processed.
+
+    ``state_partitions`` sets how many partitions the query's state store uses.
+    It is fixed when the checkpoint is first created (later runs keep it), so
+    choose it for the expected state size, not for one batch.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -62,12 +75,12 @@ def _run_to_end(writer, checkpoint: str) -> None:
 
 def ingest_bookings(
     spark: SparkSession, source_folder: str, table_folder: str, checkpoint: str,
-    files: str = BOOKING_FILES, max_files_per_trigger: int | None = None,
+    files: str = BOOKING_FILES, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> DataFrame:
     """Copy every new booking id once into ``table_folder``; returns the table."""
     stream = booking_stream(spark, source_folder, files, max_files_per_trigger).dropDuplicates(["id"])
     writer = stream.writeStream.format("parquet").option("path", table_folder).outputMode("append")
-    _run_to_end(writer, checkpoint)
+    _run_to_end(spark, writer, checkpoint, state_partitions)
     return spark.read.schema(SCHEMAS["bookings"]).parquet(table_folder)
 
 
@@ -75,7 +88,7 @@ def ingest_bookings(
 
 def class_popularity_stream(
     spark: SparkSession, source_folder: str, tables: Tables, counts_folder: str, checkpoint: str,
-    files: str = BOOKING_FILES, max_files_per_trigger: int | None = None,
+    files: str = BOOKING_FILES, max_files_per_trigger: int | None = None, state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep bookings per class name up to date; returns the latest counts."""
     names = tables.classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name"))
@@ -97,7 +110,7 @@ def class_popularity_stream(
             .parquet(counts_folder)
         )
 
-    _run_to_end(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    _run_to_end(spark, counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint, state_partitions)
     return latest_counts(spark, counts_folder)
 
 
@@ -168,6 +181,7 @@ def admission_stream(
     threshold: int = maintenance.THRESHOLD,
     files: str = BOOKING_FILES,
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Admit streamed booking requests and schedule maintenance, batch by batch.
 
@@ -238,7 +252,7 @@ def admission_stream(
         _write_batch(admission.held_pairs(held), pairs_folder, batch_id)
 
     stream = booking_stream(spark, source_folder, files, max_files_per_trigger).dropDuplicates(["id"])
-    _run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
+    _run_to_end(spark, stream.writeStream.foreachBatch(handle), checkpoint, state_partitions)
 
 
 def admission_outcomes(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -274,10 +288,16 @@ def current_machines(spark: SparkSession, machines: DataFrame, output_folder: st
 TABLE_FILE = "bookings.parquet"
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state partition per core the cluster offers."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stream_ingest_bookings_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "stream_ingest_bookings")
     return ingest_bookings(
-        spark, folder, os.path.join(run, "bookings"), os.path.join(run, "checkpoint"), TABLE_FILE
+        spark, folder, os.path.join(run, "bookings"), os.path.join(run, "checkpoint"), TABLE_FILE,
+        state_partitions=_state_partitions(spark),
     )
 
 
@@ -285,7 +305,7 @@ def stream_class_popularity_of_folder(spark: SparkSession, folder: str) -> DataF
     run = run_folder(spark, "stream_class_popularity")
     return class_popularity_stream(
         spark, folder, Tables(spark, folder), os.path.join(run, "counts"), os.path.join(run, "checkpoint"),
-        TABLE_FILE,
+        TABLE_FILE, state_partitions=_state_partitions(spark),
     )
 
 
@@ -295,7 +315,7 @@ def _admission_run(spark: SparkSession, folder: str, name: str) -> str:
     run = run_folder(spark, name)
     admission_stream(
         spark, folder, Tables(spark, folder), os.path.join(run, "out"), os.path.join(run, "checkpoint"),
-        REQUEST_CUTOFF, MAINTENANCE_THRESHOLD, TABLE_FILE,
+        REQUEST_CUTOFF, MAINTENANCE_THRESHOLD, TABLE_FILE, state_partitions=_state_partitions(spark),
     )
     return os.path.join(run, "out")
 
