@@ -23,6 +23,7 @@ REPORTS = [
     "check_unique_booking", "check_foreign_keys", "check_positive", "check_period_order",
     "check_max_length", "check_decimal_range", "resolve_payment_methods", "cancel_outcome_summary",
     "signup_outcome_summary", "refusals_by_slot", "maintenance_events_by_branch", "assign_ids",
+    "class_fill_rate", "membership_expiry_calendar",
 ]
 
 

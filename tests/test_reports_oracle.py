@@ -64,6 +64,8 @@ CASES = {
     "resolve_payment_methods": registration.RESOLVE_PAYMENT_METHODS_SQL,
     "dedupe_payments": jobs.DEDUPE_PAYMENTS_SQL,
     "table_scan": jobs.TABLE_SCAN_SQL,
+    "class_fill_rate": classes.CLASS_FILL_RATE_SQL,
+    "membership_expiry_calendar": members.MEMBERSHIP_EXPIRY_CALENDAR_SQL,
 }
 ORDERED = {"class_popularity", "top_classes", "classes_over_threshold", "newest_members", "overbooked_slots"}
 

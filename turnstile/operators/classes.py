@@ -416,3 +416,34 @@ def distinct_bookers_by_branch_approx(
         .groupBy("branch_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("bookers_estimate"))
     )
+
+
+def class_fill_rate(slots: DataFrame, classes: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Sessions, seats offered, seats booked and fill rate per class name and branch.
+
+    ``fill_rate`` is booked over offered seats (NULL when no seat was offered);
+    it exceeds 1 where sessions were overbooked.
+    """
+    per_session = _slot_classes(slots, classes).join(seats_per_slot(bookings), "slot_id", "left")
+    return (
+        per_session.groupBy("branch_id", "class_name")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum(F.col("capacity").cast("long")).alias("seats_offered"),
+            F.coalesce(F.sum("seats"), F.lit(0)).cast("long").alias("seats_booked"),
+        )
+        .withColumn(
+            "fill_rate",
+            F.when(F.col("seats_offered") > 0, F.col("seats_booked") / F.col("seats_offered")),
+        )
+    )
+
+
+CLASS_FILL_RATE_SQL = """
+SELECT s.branch_id, c.name AS class_name, count(*) AS sessions, sum(CAST(s.capacity AS BIGINT)) AS seats_offered,
+       COALESCE(sum(n.seats), 0) AS seats_booked,
+       CASE WHEN sum(s.capacity) > 0 THEN COALESCE(sum(n.seats), 0) / sum(s.capacity) END AS fill_rate
+FROM slots s JOIN classes c ON c.id = s.class_id
+LEFT JOIN (SELECT slot_id, count(DISTINCT id) AS seats FROM bookings GROUP BY 1) n ON n.slot_id = s.id
+GROUP BY 1, 2
+"""

@@ -404,3 +404,13 @@ def dedupe_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_changes(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.status_changes(spark, folder, _run(spark, "status_changes"), STATUS_SINCE, AS_OF)
+
+
+def class_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return classes.class_fill_rate(t.slots, t.classes, t.bookings)
+
+
+def membership_expiry_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return members.membership_expiry_calendar(t.members, t.memberships, AS_OF)
