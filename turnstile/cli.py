@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         getattr(catalog, args.name)(spark, args.input).write.mode("overwrite").parquet(args.output)
         return
-    result.groupBy().count().show()
+    print(f"{c}: {result.count()} result rows; output in {args.output}")
 
 
 if __name__ == "__main__":

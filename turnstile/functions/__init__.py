@@ -1,0 +1 @@
+"""Column expressions and message builders shared by the operators."""

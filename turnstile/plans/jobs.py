@@ -168,7 +168,8 @@ def load_tables(spark: SparkSession, input_folder: str, output_folder: str) -> D
     """
     for name in ALL_TABLES:
         write_table(read_table(spark, input_folder, name), output_folder, name)
-    violations = integrity_report(spark, output_folder, os.path.join(output_folder, "_report"))
+    typed = Tables(spark, output_folder)
+    violations = quality.integrity_report(lambda name: getattr(typed, name))
     per_table = violations.groupBy("table_name").agg(F.countDistinct("row_id").alias("violation_rows"))
     stats = [_table_stats(spark, output_folder, name) for name in ALL_TABLES]
     return (
