@@ -88,7 +88,16 @@ def admit(
 
     ``stored`` and ``requests`` must hold one row per booking id each.
     """
-    return admit_against(seat_counts(stored), held_pairs(stored), requests, slots, members, partitions)
+    # History matters only where requests point: their slots and their pairs.
+    asked_slots = requests.where(F.col("slot_id").isNotNull()).select("slot_id").distinct()
+    asked_pairs = (
+        requests.where(F.col("member_id").isNotNull() & F.col("slot_id").isNotNull())
+        .select("member_id", "slot_id")
+        .distinct()
+    )
+    seats = seat_counts(stored.join(asked_slots, "slot_id", "left_semi"))
+    pairs = held_pairs(stored.join(asked_pairs, ["member_id", "slot_id"], "left_semi"))
+    return admit_against(seats, pairs, requests, slots, members, partitions)
 
 
 def admit_against(
@@ -110,7 +119,12 @@ def admit_against(
         .agg(F.min(F.struct(*REQUEST_ORDER)).alias("_first"))
         .join(held, ["member_id", "slot_id"], "left")
     )
-    known_members = members.select(F.col("id").alias("member_id")).withColumn("_member_known", F.lit(True))
+    asked_members = requests.where(F.col("member_id").isNotNull()).select("member_id").distinct()
+    known_members = (
+        members.select(F.col("id").alias("member_id"))
+        .join(asked_members, "member_id", "left_semi")
+        .withColumn("_member_known", F.lit(True))
+    )
     slot_info = (
         slots.select(F.col("id").alias("slot_id"), "capacity")
         .join(seats.select("slot_id", "stored_seats"), "slot_id", "left")

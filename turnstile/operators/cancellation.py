@@ -64,15 +64,25 @@ def decide_cancellations(
     ``requests`` has ``request_id, booking_id, requester``.
     """
     now = timestamp_value(as_of)
+    # Only the bookings and memberships the requests refer to are read further.
+    wanted = requests.where(F.col("booking_id").isNotNull()).select("booking_id").distinct()
+    requesters = requests.where(F.col("requester").isNotNull()).select(
+        F.col("requester").alias("member_id")
+    ).distinct()
     starts = slots.select(
         F.col("id").alias("slot_id"), session_start(F.col("class_date"), F.col("start_time")).alias("_start")
     )
     booked = (
-        once_per_key(bookings.select(F.col("id").alias("booking_id"), F.col("member_id").alias("_owner"), "slot_id"))
+        once_per_key(
+            bookings.select(F.col("id").alias("booking_id"), F.col("member_id").alias("_owner"), "slot_id")
+            .join(wanted, "booking_id", "left_semi")
+        )
         .join(starts, "slot_id", "left")
         .withColumn("_exists", F.lit(True))
     )
-    latest = latest_end_dates(memberships).withColumnRenamed("member_id", "requester")
+    latest = latest_end_dates(memberships.join(requesters, "member_id", "left_semi")).withColumnRenamed(
+        "member_id", "requester"
+    )
     checked = (
         requests.join(booked, "booking_id", "left")
         .join(latest, "requester", "left")

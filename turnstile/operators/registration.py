@@ -80,7 +80,10 @@ def decide_signups(
     requests: DataFrame, members: DataFrame, branches: DataFrame, plans: DataFrame
 ) -> DataFrame:
     """The requests with ``outcome`` and, from ``plans``, ``price`` and ``duration_days``."""
-    taken = members.where(F.col("email").isNotNull()).select("email").distinct().withColumn("_taken", F.lit(True))
+    asked = requests.where(F.col("email").isNotNull()).select("email").distinct()
+    taken = (
+        members.select("email").join(asked, "email", "left_semi").distinct().withColumn("_taken", F.lit(True))
+    )
     known_branches = branches.select(F.col("id").alias("branch_id")).withColumn("_branch_ok", F.lit(True))
     # plans is a fixed catalogue of a handful of rows.
     plan_terms = F.broadcast(plans.select(F.col("id").alias("plan_id"), "price", "duration_days"))
