@@ -171,3 +171,12 @@ def test_outcome_logs_carry_messages(spark, data_root, scratch_dir):
     signup = spark.read.parquet(os.path.join(out, "outcomes.parquet"))
     assert signup.where("message IS NULL").count() == 0
     assert signup.where("outcome = 'REGISTERED' AND message NOT LIKE '%registered with id%'").count() == 0
+
+
+def test_jobs_remove_their_intermediate_folders(spark, data_root, scratch_dir):
+    from turnstile.sources.workspace import checkpoint_root, list_names
+
+    runs = os.path.join(checkpoint_root(spark), "runs")
+    before = set(list_names(spark, runs))
+    jobs.admit_bookings(spark, os.path.join(data_root, "sf0.001"), scratch_dir, CUTOFF).count()
+    assert set(list_names(spark, runs)) == before

@@ -23,7 +23,7 @@ from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import ALL_TABLES, SCHEMAS, STATE_MAINTENANCE, STORED_TABLES
 from turnstile.sources.tables import Tables, once_per_key, read_table, table_path, write_table
-from turnstile.sources.workspace import list_names, path_exists
+from turnstile.sources.workspace import intermediate_scope, list_names, path_exists
 
 OUTCOMES = "outcomes"
 
@@ -45,9 +45,12 @@ def admit_bookings(spark: SparkSession, input_folder: str, output_folder: str, c
     Returns ``booking_id, outcome`` per request.
     """
     t = Tables(spark, input_folder)
-    stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
-    log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
-    write_table(admission.admitted_bookings(stored, log.select(*stored.columns, "outcome")), output_folder, "bookings")
+    with intermediate_scope(spark):
+        stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
+        log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
+        write_table(
+            admission.admitted_bookings(stored, log.select(*stored.columns, "outcome")), output_folder, "bookings"
+        )
     return log.select(F.col("id").alias("booking_id"), "outcome")
 
 
@@ -67,15 +70,16 @@ def _intake(
 ) -> tuple[DataFrame, DataFrame]:
     """Admission then maintenance; writes bookings, machines, outcomes and notices."""
     t = Tables(spark, input_folder)
-    stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
-    log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
-    decided = _typed_outcomes(log)
-    write_table(admission.admitted_bookings(stored, decided), output_folder, "bookings")
-    admitted = decided.where(F.col("outcome") == admission.ADMITTED)
-    events = maintenance.schedule_maintenance(stored, admitted, t.slots, t.classes, t.machines, threshold)
-    notices = _write_and_read(spark, events, output_folder, "maintenance_notices")
-    machines = set_state(t.machines, notices.select("machine_id"), STATE_MAINTENANCE)
-    write_table(machines, output_folder, "machines")
+    with intermediate_scope(spark):
+        stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
+        log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
+        decided = _typed_outcomes(log)
+        write_table(admission.admitted_bookings(stored, decided), output_folder, "bookings")
+        admitted = decided.where(F.col("outcome") == admission.ADMITTED)
+        events = maintenance.schedule_maintenance(stored, admitted, t.slots, t.classes, t.machines, threshold)
+        notices = _write_and_read(spark, events, output_folder, "maintenance_notices")
+        machines = set_state(t.machines, notices.select("machine_id"), STATE_MAINTENANCE)
+        write_table(machines, output_folder, "machines")
     return decided, notices
 
 
@@ -141,13 +145,15 @@ def register_members(spark: SparkSession, input_folder: str, output_folder: str,
     """Onboard sign-up requests; write members, memberships and payments with the new rows
     appended, and the outcome log. Returns ``request_id, outcome, member_id``."""
     t = Tables(spark, input_folder)
-    result = registration.register_members(
-        registration.signup_requests(t.desk_requests),
-        t.members, t.branches, t.plans, t.payment_methods, t.memberships, t.payments, as_of,
-    )
-    log = _write_and_read(spark, result["outcomes"], output_folder, OUTCOMES)
-    for name in ("members", "memberships", "payments"):
-        write_table(getattr(t, name).unionByName(result[name].select(*SCHEMAS[name].fieldNames())), output_folder, name)
+    with intermediate_scope(spark):
+        result = registration.register_members(
+            registration.signup_requests(t.desk_requests),
+            t.members, t.branches, t.plans, t.payment_methods, t.memberships, t.payments, as_of,
+        )
+        log = _write_and_read(spark, result["outcomes"], output_folder, OUTCOMES)
+        for name in ("members", "memberships", "payments"):
+            new_rows = result[name].select(*SCHEMAS[name].fieldNames())
+            write_table(getattr(t, name).unionByName(new_rows), output_folder, name)
     return log.select("request_id", "outcome", "member_id")
 
 

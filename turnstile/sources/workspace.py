@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,4 +75,35 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
+    scopes = _open_scopes()
+    if scopes:
+        scopes[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_local = threading.local()
+
+
+def _open_scopes() -> list[list[str]]:
+    if not hasattr(_local, "scopes"):
+        _local.scopes = []
+    return _local.scopes
+
+
+@contextmanager
+def intermediate_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the folders ``materialize`` wrote inside the scope.
+
+    Use it around work whose results are written out and read back from
+    their own folders, so nothing returned still reads the intermediates.
+    Only folders created by this process inside the scope are removed.
+    """
+    scopes = _open_scopes()
+    scopes.append([])
+    try:
+        yield
+    finally:
+        made = scopes.pop()
+        for path in made:
+            fs, hadoop_path = _fs_path(spark, path)
+            fs.delete(hadoop_path, True)

@@ -36,7 +36,7 @@ from turnstile.functions.columns import ts_lit
 from turnstile.operators import admission, maintenance
 from turnstile.sources.schema import SCHEMAS, STATE_MAINTENANCE
 from turnstile.sources.tables import Tables
-from turnstile.sources.workspace import list_names, materialize, path_exists, run_folder
+from turnstile.sources.workspace import intermediate_scope, list_names, materialize, path_exists, run_folder
 
 BOOKING_FILES = "bookings*.parquet"
 BATCH = "batch_id"
@@ -202,6 +202,10 @@ def admission_stream(
     columns = SCHEMAS["bookings"].fieldNames()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        with intermediate_scope(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         # The arrivals are read by several steps below; pin them once.
         arrived = materialize(batch.select(*columns), "stream-arrivals")
