@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import duck_rows
+from tests.duckdb_compare import duck_rows
 from turnstile.operators import admission, classes, maintenance
 from turnstile.plans import jobs
 from turnstile.sources.schema import ALL_TABLES, STORED_TABLES

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.duckdb_compare import assert_same_rows
 from turnstile.operators import classes, equipment, members, payments, quality
 from turnstile.operators import changes, registration
 from turnstile.plans import catalog, jobs
