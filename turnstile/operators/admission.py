@@ -88,16 +88,11 @@ def admit(
 
     ``stored`` and ``requests`` must hold one row per booking id each.
     """
-    # History matters only where requests point: their slots and their pairs.
+    # History matters only where requests point: their slots (pairs are
+    # narrowed the same way inside ``admit_against``).
     asked_slots = requests.where(F.col("slot_id").isNotNull()).select("slot_id").distinct()
-    asked_pairs = (
-        requests.where(F.col("member_id").isNotNull() & F.col("slot_id").isNotNull())
-        .select("member_id", "slot_id")
-        .distinct()
-    )
     seats = seat_counts(stored.join(asked_slots, "slot_id", "left_semi"))
-    pairs = held_pairs(stored.join(asked_pairs, ["member_id", "slot_id"], "left_semi"))
-    return admit_against(seats, pairs, requests, slots, members, partitions)
+    return admit_against(seats, stored, requests, slots, members, partitions)
 
 
 def admit_against(
@@ -109,10 +104,18 @@ def admit_against(
     partitions: int | None = None,
 ) -> DataFrame:
     """Admission against seat counts (``slot_id, stored_seats``) and held pairs
-    (``member_id, slot_id``) instead of the stored bookings themselves, so a
-    caller that keeps those compact (a stream) never re-reads its history."""
+    (rows with ``member_id, slot_id``, repeats allowed) instead of the stored
+    bookings themselves, so a caller that keeps those compact (a stream) never
+    re-aggregates its history. Held pairs are first narrowed to the pairs the
+    requests ask about, before any shuffle of the history."""
     both = F.col("member_id").isNotNull() & F.col("slot_id").isNotNull()
-    held = pairs.select("member_id", "slot_id").distinct().withColumn("_held", F.lit(True))
+    asked_pairs = requests.where(both).select("member_id", "slot_id").distinct()
+    held = (
+        pairs.select("member_id", "slot_id")
+        .join(asked_pairs, ["member_id", "slot_id"], "left_semi")
+        .distinct()
+        .withColumn("_held", F.lit(True))
+    )
     pair_info = (
         requests.where(both)
         .groupBy("member_id", "slot_id")
