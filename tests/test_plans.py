@@ -48,3 +48,29 @@ def test_history_filter_reaches_the_booking_scan(spark, data_root):
     df = catalog.history_by_member(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(member_id,1)" in plan
+
+
+def test_hot_slot_join_partition_is_split(spark, data_root):
+    """With thresholds scaled down to test size, adaptive execution splits the
+    partition of the hot slot in the booking-to-slot join."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = catalog.member_booked_classes(spark, os.path.join(data_root, "sf0.01"))
+        rows = df.collect()
+        assert rows and "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
