@@ -60,6 +60,7 @@ def test_hot_slot_join_partition_is_split(spark, data_root):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
     }
     previous = {k: spark.conf.get(k, None) for k in settings}
     try:
