@@ -17,12 +17,16 @@ from pyspark.sql import SparkSession
 from turnstile.plans import catalog, jobs
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("turnstile").getOrCreate()
+def _session(web_ui: bool) -> SparkSession:
+    builder = SparkSession.builder.appName("turnstile")
+    if not web_ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    return builder.getOrCreate()
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="turnstile")
+    parser.add_argument("--web-ui", action="store_true", help="start Spark's web UI (off by default)")
     sub = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, *extra: str):
@@ -50,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("--output", required=True)
 
     args = parser.parse_args(argv)
-    spark = _session()
+    spark = _session(args.web_ui)
     c = args.command
     if c == "load-tables":
         result = jobs.load_tables(spark, args.input, args.output)
