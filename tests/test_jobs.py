@@ -180,3 +180,23 @@ def test_jobs_remove_their_intermediate_folders(spark, data_root, scratch_dir):
     before = set(list_names(spark, runs))
     jobs.admit_bookings(spark, os.path.join(data_root, "sf0.001"), scratch_dir, CUTOFF).count()
     assert set(list_names(spark, runs)) == before
+
+
+def test_load_fails_on_a_file_with_other_types(spark, data_root, scratch_dir):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    source = os.path.join(data_root, "sf0.001")
+    bad = os.path.join(scratch_dir, "in")
+    os.makedirs(bad)
+    for name in ALL_TABLES:
+        if name != "bookings":
+            shutil.copy(os.path.join(source, f"{name}.parquet"), bad)
+    # Made-up export where the booking time arrives as text instead of a timestamp.
+    table = pq.read_table(os.path.join(source, "bookings.parquet"))
+    table = table.set_column(3, "booked_at", pa.array([str(v) for v in table.column(3).to_pylist()]))
+    pq.write_table(table, os.path.join(bad, "bookings.parquet"))
+    with pytest.raises(Exception):
+        jobs.load_tables(spark, bad, os.path.join(scratch_dir, "out")).collect()
