@@ -166,7 +166,8 @@ def primary_key_violations(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def check_primary_key(tables: TableSource, distinct: bool = True) -> DataFrame:
+def check_primary_key(tables: TableSource) -> DataFrame:
+    """One row per repeated id (grouping by id already gives each once)."""
     return _union(primary_key_violations(tables(t), t) for t in STORED_TABLES)
 
 
@@ -215,8 +216,8 @@ def check_foreign_keys(tables: TableSource, distinct: bool = True) -> DataFrame:
     )
 
 
-def check_decimal_range(tables: TableSource, distinct: bool = True) -> DataFrame:
-    """Members whose lifetime payment total does not fit ``decimal(10,2)``."""
+def check_decimal_range(tables: TableSource) -> DataFrame:
+    """Members whose lifetime payment total does not fit ``decimal(10,2)`` (one row each)."""
     totals = payment_totals(tables("payments")).where(~fits_money(F.col("total_paid")))
     members = tables("members").select(F.col("id").alias("member_id"))
     return totals.join(members, "member_id", "left_semi").select(
@@ -226,11 +227,13 @@ def check_decimal_range(tables: TableSource, distinct: bool = True) -> DataFrame
     )
 
 
+# Rules comparing rows, each giving its violations without removing repeats;
+# the report removes repeats once, over the union.
 SET_CHECKS: dict[str, Callable[[TableSource], DataFrame]] = {
     "primary_key": check_primary_key,
-    "unique_email": check_unique_email,
-    "unique_booking": check_unique_booking,
-    "foreign_keys": check_foreign_keys,
+    "unique_email": lambda tables: check_unique_email(tables, distinct=False),
+    "unique_booking": lambda tables: check_unique_booking(tables, distinct=False),
+    "foreign_keys": lambda tables: check_foreign_keys(tables, distinct=False),
     "decimal_range": check_decimal_range,
 }
 ROW_RULES = ("not_null", "positive", "period_order", "max_length")
@@ -243,7 +246,7 @@ def integrity_report(tables: TableSource) -> DataFrame:
     """
     row_level = [row_rule_violations(tables(t), t, ROW_RULES, distinct=False) for t in STORED_TABLES]
     set_level = [
-        check(tables, distinct=False).select(F.lit(rule).alias("rule"), *VIOLATION_COLUMNS)
+        check(tables).select(F.lit(rule).alias("rule"), *VIOLATION_COLUMNS)
         for rule, check in SET_CHECKS.items()
     ]
     return _union([f for f in row_level if f is not None] + set_level).distinct()
