@@ -207,12 +207,43 @@ def dangling_references(child: DataFrame, column: str, parent: DataFrame, distin
     return ids.distinct() if distinct else ids
 
 
+def table_dangling_references(
+    child: DataFrame, table: str, references: list[tuple[str, DataFrame]], distinct: bool = True
+) -> DataFrame:
+    """All dangling references of one table in a single scan of it.
+
+    Each reference is a left join to the parent's ids (one shuffle per
+    reference, as an anti-join would take), chained so the child is read once;
+    the broken columns of a row are then exploded into violation rows.
+    """
+    flagged = child.select("id", *[col for col, _ in references])
+    for col, parent in references:
+        flag = f"_{col}_found"
+        # A repeated parent id would only repeat a violation row, which the
+        # final repeat removal absorbs.
+        parent_ids = parent.select(F.col("id").alias(col)).withColumn(flag, F.lit(True))
+        flagged = flagged.join(parent_ids, col, "left")
+    broken = F.array(
+        *[
+            F.when(F.col(col).isNotNull() & F.col(f"_{col}_found").isNull(), F.lit(col))
+            for col, _ in references
+        ]
+    )
+    rows = flagged.select(
+        F.lit(table).alias("table_name"),
+        F.explode(F.filter(broken, lambda v: v.isNotNull())).alias("column_name"),
+        F.col("id").alias("row_id"),
+    )
+    return rows.distinct() if distinct else rows
+
+
 def check_foreign_keys(tables: TableSource, distinct: bool = True) -> DataFrame:
+    children: dict[str, list[tuple[str, DataFrame]]] = {}
+    for table, col, parent in FOREIGN_KEYS:
+        children.setdefault(table, []).append((col, tables(parent)))
     return _union(
-        dangling_references(tables(t), col, tables(parent), distinct).select(
-            F.lit(t).alias("table_name"), F.lit(col).alias("column_name"), F.col("id").alias("row_id")
-        )
-        for t, col, parent in FOREIGN_KEYS
+        table_dangling_references(tables(table), table, references, distinct)
+        for table, references in children.items()
     )
 
 
