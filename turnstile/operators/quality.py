@@ -200,13 +200,6 @@ def check_unique_booking(tables: TableSource, distinct: bool = True) -> DataFram
     )
 
 
-def dangling_references(child: DataFrame, column: str, parent: DataFrame, distinct: bool = True) -> DataFrame:
-    """Ids of ``child`` rows whose non-NULL ``column`` matches no ``parent`` id."""
-    parent_ids = parent.select(F.col("id").alias(column))
-    ids = child.where(F.col(column).isNotNull()).join(parent_ids, column, "left_anti").select("id")
-    return ids.distinct() if distinct else ids
-
-
 def table_dangling_references(
     child: DataFrame, table: str, references: list[tuple[str, DataFrame]], distinct: bool = True
 ) -> DataFrame:
