@@ -7,9 +7,10 @@ and tags each row with its rule.
 
 Row-level rules (required values, positive amounts, period order, text
 length) are evaluated in a single pass per table: every row yields the array
-of rules it breaks, which is exploded and filtered. Rules that compare rows
-(keys, uniqueness, references, totals) use aggregations and anti-joins, whose
-partial aggregation keeps hot keys cheap.
+of rules it breaks, which is exploded and filtered. The references of a table
+are checked in one scan of it too, by chained left joins to the parents' ids.
+Keys, uniqueness and totals use aggregations, whose partial aggregation keeps
+hot keys cheap.
 """
 
 from __future__ import annotations
