@@ -65,6 +65,8 @@ CASES = {
     "dedupe_payments": jobs.DEDUPE_PAYMENTS_SQL,
     "table_scan": jobs.TABLE_SCAN_SQL,
     "class_fill_rate": classes.CLASS_FILL_RATE_SQL,
+    "status_changes": changes.STATUS_CHANGES_SQL,
+    "strict_load_tables": jobs.STRICT_LOAD_TABLES_SQL,
     "membership_expiry_calendar": members.MEMBERSHIP_EXPIRY_CALENDAR_SQL,
 }
 ORDERED = {"class_popularity", "top_classes", "classes_over_threshold", "newest_members", "overbooked_slots"}

@@ -30,6 +30,16 @@ def test_table_function_equals_booked_classes(spark, data_root):
     assert spark.sql("SELECT * FROM booked_classes(-1)").count() == 0
 
 
+def test_sql_surface_matches_duckdb(spark, data_root):
+    from tests.duckdb_compare import assert_same_rows
+
+    folder = os.path.join(data_root, "sf0.01")
+    assert_same_rows(sql_surface.scalar_functions_of_folder(spark, folder), folder,
+                     sql_surface.MEMBERS_THROUGH_FUNCTIONS_SQL)
+    assert_same_rows(sql_surface.table_function_of_folder(spark, folder), folder,
+                     sql_surface.BOOKED_CLASSES_THROUGH_FUNCTION_SQL)
+
+
 def test_named_views_answer_by_name(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     t = Tables(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.functions.columns import clock_to_seconds, date_lit, ts_lit
-from turnstile.operators.members import membership_status_of
+from turnstile.operators.members import membership_status_of, status_sql
 from turnstile.sources.schema import SCHEMAS
 from turnstile.sources.tables import once_per_key
 
@@ -137,3 +137,14 @@ LEFT JOIN slots s ON s.id = b.slot_id
 LEFT JOIN members m ON m.id = b.member_id
 WHERE b.slot_id IS NULL OR s.id IS NULL OR (b.member_id IS NOT NULL AND m.id IS NULL)
 """
+
+
+STATUS_CHANGES_SQL = f"""
+WITH l AS (SELECT member_id, max(end_date) AS e FROM memberships GROUP BY 1),
+s AS (
+  SELECT m.id AS member_id,
+         {status_sql('2026-02-01')} AS old_status,
+         {status_sql('2026-03-01')} AS new_status
+  FROM members m LEFT JOIN l ON l.member_id = m.id)
+SELECT member_id, old_status, new_status FROM s WHERE old_status <> new_status
+"""

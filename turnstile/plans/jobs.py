@@ -292,3 +292,11 @@ def append_text_rows(
     typed = changes.typed_from_text(text_rows, table)
     write_table(typed, folder, table, mode="append")
     return _typed(spark, folder, table)
+
+
+STRICT_LOAD_TABLES_SQL = f"""
+WITH v AS ({quality.INTEGRITY_REPORT_SQL}),
+t(table_name) AS (VALUES {", ".join(f"('{name}')" for name in STORED_TABLES)})
+SELECT t.table_name, COALESCE(c.n, 0) AS violations, (SELECT count(*) FROM v) = 0 AS written
+FROM t LEFT JOIN (SELECT table_name, count(*) AS n FROM v GROUP BY 1) c ON c.table_name = t.table_name
+"""

@@ -131,3 +131,10 @@ def scalar_functions_of_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_function_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     return booked_classes_through_function(spark, Tables(spark, folder), AS_OF)
+
+
+MEMBERS_THROUGH_FUNCTIONS_SQL = f"""
+SELECT t.member_id, t.name, t.total_paid, s.status
+FROM ({payments.MEMBER_TOTAL_WITH_NAME_SQL}) t JOIN ({members.MEMBERSHIP_STATUS_SQL}) s ON s.member_id = t.member_id
+"""
+BOOKED_CLASSES_THROUGH_FUNCTION_SQL = classes.MEMBER_BOOKED_CLASSES_SQL
