@@ -67,6 +67,7 @@ CASES = {
     "class_fill_rate": classes.CLASS_FILL_RATE_SQL,
     "status_changes": changes.STATUS_CHANGES_SQL,
     "strict_load_tables": jobs.STRICT_LOAD_TABLES_SQL,
+    "load_tables": jobs.LOAD_TABLES_SQL,
     "membership_expiry_calendar": members.MEMBERSHIP_EXPIRY_CALENDAR_SQL,
 }
 ORDERED = {"class_popularity", "top_classes", "classes_over_threshold", "newest_members", "overbooked_slots"}

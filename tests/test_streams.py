@@ -117,3 +117,12 @@ def test_class_popularity_stream_equals_batch(spark, data_root, scratch_dir):
                                      os.path.join(scratch_dir, "ck"), max_files_per_trigger=1)
     want = classes.class_popularity(tables.bookings, tables.slots, tables.classes)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_packaged_streams_match_duckdb(spark, data_root, dataset):
+    from tests.duckdb_compare import assert_same_rows
+
+    folder = os.path.join(data_root, dataset)
+    assert_same_rows(bs.stream_ingest_bookings_of_folder(spark, folder), folder, bs.INGESTED_BOOKINGS_SQL)
+    assert_same_rows(bs.stream_class_popularity_of_folder(spark, folder), folder, bs.STREAMED_CLASS_POPULARITY_SQL)

@@ -300,3 +300,16 @@ t(table_name) AS (VALUES {", ".join(f"('{name}')" for name in STORED_TABLES)})
 SELECT t.table_name, COALESCE(c.n, 0) AS violations, (SELECT count(*) FROM v) = 0 AS written
 FROM t LEFT JOIN (SELECT table_name, count(*) AS n FROM v GROUP BY 1) c ON c.table_name = t.table_name
 """
+
+
+LOAD_TABLES_SQL = f"""
+WITH v AS ({quality.INTEGRITY_REPORT_SQL}),
+stats AS ({" UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows"
+    for name in ALL_TABLES
+)})
+SELECT s.table_name, s.row_count, s.distinct_rows, COALESCE(c.n, 0) AS violation_rows
+FROM stats s LEFT JOIN (SELECT table_name, count(DISTINCT row_id) AS n FROM v GROUP BY 1) c
+  ON c.table_name = s.table_name
+"""

@@ -330,3 +330,12 @@ def stream_admit_bookings_of_folder(spark: SparkSession, folder: str) -> DataFra
 
 def stream_schedule_maintenance_of_folder(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance_events(spark, _admission_run(spark, folder, "stream_schedule_maintenance"))
+
+
+# Final results of the packaged streams once the whole booking log has been read.
+INGESTED_BOOKINGS_SQL = "SELECT DISTINCT id, member_id, slot_id, booked_at FROM bookings"
+STREAMED_CLASS_POPULARITY_SQL = """
+SELECT c.name AS class_name, count(DISTINCT b.id) AS bookings
+FROM bookings b JOIN slots s ON s.id = b.slot_id JOIN classes c ON c.id = s.class_id
+GROUP BY c.name
+"""
