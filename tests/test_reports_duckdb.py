@@ -6,7 +6,7 @@ import pytest
 
 from tests.duckdb_compare import assert_same_rows
 from turnstile.operators import classes, equipment, members, payments, quality
-from turnstile.operators import changes, registration
+from turnstile.operators import cancellation, changes, registration
 from turnstile.plans import catalog, jobs
 
 CASES = {
@@ -68,6 +68,9 @@ CASES = {
     "status_changes": changes.STATUS_CHANGES_SQL,
     "strict_load_tables": jobs.STRICT_LOAD_TABLES_SQL,
     "load_tables": jobs.LOAD_TABLES_SQL,
+    "cancel_bookings": cancellation.CANCEL_BOOKINGS_SQL,
+    "cancel_outcome_summary": cancellation.CANCEL_OUTCOME_SUMMARY_SQL,
+    "booking_by_id": cancellation.BOOKING_BY_ID_SQL,
     "membership_expiry_calendar": members.MEMBERSHIP_EXPIRY_CALENDAR_SQL,
 }
 ORDERED = {"class_popularity", "top_classes", "classes_over_threshold", "newest_members", "overbooked_slots"}

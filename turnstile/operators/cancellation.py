@@ -135,3 +135,39 @@ def remaining_bookings(bookings: DataFrame, outcomes: DataFrame) -> DataFrame:
 def outcome_summary(outcomes: DataFrame) -> DataFrame:
     """Requests per outcome."""
     return outcomes.groupBy("outcome").agg(F.countDistinct("request_id").alias("requests"))
+
+
+# Outcomes at 2026-03-01 09:00 with the 24-hour lead time, in set form.
+CANCEL_BOOKINGS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, booking_id, member_id AS requester FROM desk_requests WHERE kind = 'cancel'),
+b AS (SELECT DISTINCT id, member_id, slot_id FROM bookings),
+l AS (SELECT member_id, max(end_date) AS e FROM memberships GROUP BY 1),
+c AS (
+  SELECT r.request_id, r.booking_id, r.requester, b.id AS found_id, b.member_id AS owner, s.id AS found_slot,
+         s.class_date + to_seconds(s.start_time) AS starts, l.e
+  FROM r LEFT JOIN b ON b.id = r.booking_id LEFT JOIN slots s ON s.id = b.slot_id
+  LEFT JOIN l ON l.member_id = r.requester),
+d AS (
+  SELECT *, CASE
+    WHEN found_id IS NULL OR owner IS NULL OR found_slot IS NULL THEN 'NOT_FOUND'
+    WHEN requester IS NOT NULL AND requester <> owner THEN 'NOT_OWNER'
+    WHEN starts <= TIMESTAMP '2026-03-01 09:00:00' THEN 'ALREADY_STARTED'
+    WHEN starts < TIMESTAMP '2026-03-02 09:00:00' THEN 'TOO_LATE'
+    WHEN requester IS NULL OR e IS NULL OR e < DATE '2026-03-01' THEN 'MEMBERSHIP_INACTIVE'
+    ELSE 'CANCELLED' END AS reason
+  FROM c),
+k AS (SELECT booking_id, min(request_id) AS canceller FROM d WHERE reason = 'CANCELLED' GROUP BY 1)
+SELECT d.request_id, d.booking_id,
+       CASE WHEN d.request_id > k.canceller THEN 'NOT_FOUND' ELSE d.reason END AS outcome
+FROM d LEFT JOIN k ON k.booking_id = d.booking_id
+"""
+CANCEL_OUTCOME_SUMMARY_SQL = f"""
+SELECT outcome, count(DISTINCT request_id) AS requests FROM ({CANCEL_BOOKINGS_SQL}) GROUP BY 1
+"""
+BOOKING_BY_ID_SQL = f"""
+WITH o AS ({CANCEL_BOOKINGS_SQL})
+SELECT o.request_id, o.booking_id, o.outcome,
+       o.booking_id IS NOT NULL AND o.booking_id IN (SELECT id FROM bookings)
+         AND o.booking_id NOT IN (SELECT booking_id FROM o WHERE outcome = 'CANCELLED') AS present
+FROM o
+"""
