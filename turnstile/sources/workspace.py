@@ -1,15 +1,14 @@
 """Where jobs keep intermediate and output data.
 
-On a cluster, ``spark.checkpoint.dir`` names a shared folder (HDFS, object
-store) that every executor can reach; reliable checkpoints and run folders
-go there. Only a local session (a test or a laptop run) without one gets a
-private temporary folder; on a cluster a missing setting is an error.
+``spark.checkpoint.dir`` names a shared folder (HDFS, object store) that every
+executor can reach; intermediate results and run folders go there. A session
+without that setting uses a folder under ``spark.sql.warehouse.dir``, which
+executors share as well. Nothing is ever written to a machine's own folders.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -27,14 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get(_CONF, None) or sc.getConf().get(_CONF, None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"Set {_CONF} to a folder every executor can reach (HDFS or an object store)."
-            )
-        configured = tempfile.mkdtemp(prefix="turnstile-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    sc.setCheckpointDir(configured or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -63,21 +56,22 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Cuts the lineage like a reliable checkpoint, but in a single job: later
     steps read the written files (in parallel, with column pruning and
     predicate pushdown) instead of recomputing the plan, and a lost executor
     costs a re-read rather than a recomputation. Use it for intermediate
-    results that several later steps read.
+    results that several later steps read. With ``keep`` the files outlive the
+    innermost ``intermediate_scope``, for the result that a scope leaves behind.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
     scopes = _open_scopes()
-    if scopes:
-        scopes[-1].append(path)
+    if len(scopes) > keep:
+        scopes[-1 - keep].append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
