@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.llm import line_dedup, minhash_dedup, mixing, packing, toxicity
+from turnstile.llm import (
+    licences, line_dedup, minhash_dedup, mixing, packing, page_text, personal_data, toxicity, vector_dedup,
+)
 
 #: Weights of the corpus tree (domain, language, source); what is not named weighs 1.
 MIXTURE = {
@@ -57,3 +59,23 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, with the offending sentences."""
     return toxicity.toxicity_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings, whatever their labels."""
+    return vector_dedup.near_vectors(read(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_pages(read(spark, folder, "pages"))
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, digest and spans of the personal data in every document."""
+    return personal_data.personal_data_digest(read(spark, folder, "documents"))
+
+
+def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families that each document's notices name."""
+    return licences.licence_report(read(spark, folder, "documents"))
