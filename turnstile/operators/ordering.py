@@ -23,11 +23,6 @@ The sliced rows are read twice (for the summary and for the result), so they
 are written once to the checkpoint folder: both reads then see the same
 slices, and a lost executor does not force the range shuffle to be redone.
 The result is exact and does not depend on how the input was partitioned.
-
-Slicing costs a sampling job, two shuffles and a write. When one aggregation
-shows that no key holds more than ``max_group_rows`` rows, a plain window
-partitioned by key is used instead: every task then handles at most that
-many rows of one key, a proven bound, in a single shuffle.
 """
 
 from __future__ import annotations
@@ -39,8 +34,6 @@ from pyspark.sql import functions as F
 
 from turnstile.sources.workspace import materialize
 
-MAX_GROUP_ROWS = 2_000_000
-
 _PART, _KEY, _W, _LOCAL = "_cb_part", "_cb_key", "_cb_w", "_cb_local"
 _FIRST, _LAST, _TAIL, _RUN, _CARRY = "_cb_first", "_cb_last", "_cb_tail", "_cb_run", "_cb_carry"
 
@@ -52,7 +45,6 @@ def count_before(
     weight: Column | None = None,
     name: str = "before",
     partitions: int | None = None,
-    max_group_rows: int | None = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add ``name``: the summed ``weight`` (default 1 per row) of the rows with
     the same ``keys`` that come strictly earlier in ``order``.
@@ -60,17 +52,9 @@ def count_before(
     ``keys`` must be non-NULL (map NULL to a sentinel first) and ``order`` must
     be a total order within a key (end it with a unique column). With no
     ``keys`` the count runs over the whole DataFrame, e.g. to number rows.
-    ``partitions`` forces the sliced form with that many slices; otherwise the
-    plain window is used when no key holds more than ``max_group_rows`` rows.
+    ``partitions`` sets the number of slices, by default the session's shuffle partitions.
     """
     w = F.lit(1) if weight is None else weight
-    if partitions is None and max_group_rows is not None:
-        sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")) if keys else df.select(
-            F.count(F.lit(1)).alias("_rows")
-        )
-        largest = sizes.agg(F.max("_rows")).first()[0]
-        if largest is None or largest <= max_group_rows:
-            return _plain_count_before(df, keys, order, w, name)
     key = F.struct(*[F.col(k) for k in keys]) if keys else F.lit(0)
     sort_cols = [F.col(c) for c in (*keys, *order)]
 
@@ -125,13 +109,6 @@ def count_before(
     )
 
 
-def _plain_count_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], w: Column, name: str) -> DataFrame:
-    """``count_before`` as one window per key, for keys of bounded size."""
-    by_key = Window.partitionBy(*[F.col(k) for k in keys] if keys else [F.lit(0)])
-    earlier = by_key.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn(name, F.coalesce(F.sum(w.cast("long")).over(earlier), F.lit(0)).cast("long"))
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[str],
@@ -139,11 +116,8 @@ def number_rows(
     name: str = "row_number",
     keys: Sequence[str] = (),
     partitions: int | None = None,
-    max_group_rows: int | None = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Consecutive numbers ``start, start+1, ...`` in ``order`` (within ``keys``)."""
     start_col = start if isinstance(start, Column) else F.lit(start)
-    counted = count_before(
-        df, keys, order, name="_nr_before", partitions=partitions, max_group_rows=max_group_rows
-    )
+    counted = count_before(df, keys, order, name="_nr_before", partitions=partitions)
     return counted.withColumn(name, (F.col("_nr_before") + start_col).cast("long")).drop("_nr_before")
