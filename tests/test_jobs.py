@@ -31,11 +31,35 @@ def test_load_tables_reports_counts_and_replaces_on_rerun(spark, data_root, scra
 def test_strict_load_writes_nothing_when_rules_break(spark, data_root, scratch_dir):
     folder = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch_dir, "tables")
-    result = jobs.strict_load_tables(spark, folder, out, os.path.join(scratch_dir, "report"))
+    result = jobs.strict_load_tables(spark, folder, out)
     rows = result.collect()
     assert len(rows) == len(STORED_TABLES) and not any(r.written for r in rows)
     assert sum(r.violations for r in rows) > 0
-    assert not os.path.exists(out)
+    assert os.listdir(scratch_dir) == []
+
+
+def test_load_fails_on_a_missing_column(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "odd")
+    broken = os.path.join(scratch_dir, "broken")
+    for name in [*STORED_TABLES, "desk_requests"]:
+        df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+        (df.drop("phone") if name == "members" else df).write.parquet(os.path.join(broken, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="phone"):
+        jobs.load_tables(spark, broken, os.path.join(scratch_dir, "out"))
+
+
+def test_text_append_keeps_the_word_null(spark, scratch_dir):
+    rows = spark.createDataFrame([("1", "Null", None)], "id string, name string, description string")
+    row = jobs.append_text_rows(spark, rows, "classes", scratch_dir).first()
+    assert (row.id, row.name, row.description) == (1, "Null", None)
+
+
+def test_requests_after_as_of_wait(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "sf0.001")
+    until = "2026-02-10 00:00:00"
+    got = jobs.process_bookings(spark, folder, scratch_dir, "2026-02-01 00:00:00", as_of=until)
+    want = read_table(spark, folder, "bookings").where(f"booked_at >= '2026-02-01' and booked_at <= '{until}'")
+    assert got.count() == want.select("id").distinct().count() > 0
 
 
 def test_strict_load_writes_all_tables_when_clean(spark, data_root, scratch_dir):
@@ -57,7 +81,7 @@ def test_strict_load_writes_all_tables_when_clean(spark, data_root, scratch_dir)
             break
     read_table(spark, folder, "desk_requests").write.parquet(os.path.join(clean, "desk_requests.parquet"))
     out = os.path.join(scratch_dir, "tables")
-    rows = jobs.strict_load_tables(spark, clean, out, os.path.join(scratch_dir, "report")).collect()
+    rows = jobs.strict_load_tables(spark, clean, out).collect()
     assert all(r.written and r.violations == 0 for r in rows)
     assert sorted(os.listdir(out)) == sorted(f"{n}.parquet" for n in STORED_TABLES)
 

@@ -43,14 +43,14 @@ def test_count_before_on_empty_input(spark):
     assert count_before(df, ["k"], ["id"]).count() == 0
 
 
-def test_plain_and_sliced_forms_agree(spark):
+def test_number_of_slices_does_not_matter(spark):
     import random
 
     rnd = random.Random(11)
     rows = [(i, rnd.choice([0, 0, 0, 1, 2]), rnd.randint(0, 30), rnd.randint(0, 3)) for i in range(800)]
     df = spark.createDataFrame(rows, "id long, k long, t long, w long")
     plain = count_before(df, ["k"], ["t", "id"], weight=F.col("w"))
-    sliced = count_before(df, ["k"], ["t", "id"], weight=F.col("w"), max_group_rows=10)
+    sliced = count_before(df, ["k"], ["t", "id"], weight=F.col("w"), partitions=10)
     assert {r.id: r.before for r in plain.collect()} == {r.id: r.before for r in sliced.collect()} == _brute(rows)
-    numbered = number_rows(df, ["id"], start=5, name="n", max_group_rows=100)
+    numbered = number_rows(df, ["id"], start=5, name="n", partitions=3)
     assert sorted(r.n for r in numbered.collect()) == list(range(5, 805))

@@ -17,6 +17,8 @@ CASES = {
     "members_by_status": members.MEMBERS_BY_STATUS_SQL,
     "members_by_branch": members.MEMBERS_BY_BRANCH_SQL,
     "newest_members": members.NEWEST_MEMBERS_SQL,
+    "membership_renewals": members.MEMBERSHIP_RENEWALS_SQL,
+    "revenue_by_plan_month": payments.REVENUE_BY_PLAN_MONTH_SQL,
     "member_status_report": members.MEMBER_STATUS_REPORT_SQL,
     "report_by_label": members.REPORT_BY_LABEL_SQL,
     "report_by_plan": members.REPORT_BY_PLAN_SQL,
@@ -82,3 +84,10 @@ def test_matches_duckdb(spark, data_root, dataset, name):
     folder = os.path.join(data_root, dataset)
     df = getattr(catalog, name)(spark, folder)
     assert_same_rows(df, folder, CASES[name], ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("name", ["class_history", "history_by_member", "history_by_branch"])
+def test_history_order(spark, data_root, name):
+    rows = getattr(catalog, name)(spark, os.path.join(data_root, "sf0.001")).collect()
+    keys = [(r.member_id, -r.class_date.toordinal(), r.start_time) for r in rows]
+    assert keys and keys == sorted(keys)

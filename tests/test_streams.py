@@ -126,3 +126,16 @@ def test_packaged_streams_match_duckdb(spark, data_root, dataset):
     folder = os.path.join(data_root, dataset)
     assert_same_rows(bs.stream_ingest_bookings_of_folder(spark, folder), folder, bs.INGESTED_BOOKINGS_SQL)
     assert_same_rows(bs.stream_class_popularity_of_folder(spark, folder), folder, bs.STREAMED_CLASS_POPULARITY_SQL)
+
+
+def test_streams_read_a_folder_of_part_files(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "odd")
+    written = os.path.join(scratch_dir, "tables")
+    for name in ("bookings", "slots", "classes", "members", "machines"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(written, f"{name}.parquet")
+        )
+    for stream in (bs.stream_ingest_bookings_of_folder, bs.stream_class_popularity_of_folder,
+                   bs.stream_admit_bookings_of_folder, bs.stream_schedule_maintenance_of_folder):
+        want = sorted(map(str, stream(spark, folder).collect()))
+        assert want and sorted(map(str, stream(spark, written).collect())) == want

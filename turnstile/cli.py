@@ -38,10 +38,11 @@ def main(argv: list[str] | None = None) -> None:
         return p
 
     command("load-tables")
-    command("strict-load-tables", "report")
+    command("strict-load-tables")
     command("integrity-report")
     command("admit-bookings", "cutoff")
     p = command("process-bookings", "cutoff")
+    p.add_argument("--as-of", help="leave later requests to the next run")
     p.add_argument("--threshold", type=int, default=catalog.MAINTENANCE_THRESHOLD)
     command("cancel-bookings", "as-of")
     command("register-members", "as-of")
@@ -59,13 +60,13 @@ def main(argv: list[str] | None = None) -> None:
     if c == "load-tables":
         result = jobs.load_tables(spark, args.input, args.output)
     elif c == "strict-load-tables":
-        result = jobs.strict_load_tables(spark, args.input, args.output, args.report)
+        result = jobs.strict_load_tables(spark, args.input, args.output)
     elif c == "integrity-report":
         result = jobs.integrity_report(spark, args.input, args.output)
     elif c == "admit-bookings":
         result = jobs.admit_bookings(spark, args.input, args.output, args.cutoff)
     elif c == "process-bookings":
-        result = jobs.process_bookings(spark, args.input, args.output, args.cutoff, args.threshold)
+        result = jobs.process_bookings(spark, args.input, args.output, args.cutoff, args.threshold, args.as_of)
     elif c == "cancel-bookings":
         result = jobs.cancel_bookings(spark, args.input, args.output, args.as_of)
     elif c == "register-members":

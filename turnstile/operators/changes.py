@@ -104,7 +104,7 @@ def typed_from_text(text_rows: DataFrame, table: str) -> DataFrame:
 
     Dates are ``yyyy-MM-dd``, timestamps ``yyyy-MM-dd HH:mm:ss[.ffffff]``,
     times of day ``HH:mm[:ss]`` for the integer time-of-day columns, numbers
-    in decimal digits; the text ``null`` or a missing value is NULL. A value
+    in decimal digits; a missing value is NULL, and text stays as it is. A value
     that does not parse becomes NULL instead of failing the job, so the
     integrity checks can report it.
     """
@@ -115,8 +115,7 @@ def typed_from_text(text_rows: DataFrame, table: str) -> DataFrame:
         if field.name not in text_rows.columns:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        raw = F.col(field.name).cast("string")
-        text = F.when(F.lower(F.trim(raw)) != "null", raw)
+        text = F.col(field.name).cast("string")
         if field.name in time_columns and isinstance(field.dataType, T.IntegerType):
             value = clock_to_seconds(text)
         elif isinstance(field.dataType, T.StringType):

@@ -43,9 +43,10 @@ def member_booked_classes(
     sessions = _slot_classes(slots, classes).select(
         "slot_id", "class_name", "class_date", "start_time", "end_time"
     )
-    booked = once_per_key(bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id"))
+    booked = bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id")
     known = members.select(F.col("id").alias("member_id"))
-    return (
+    # Redelivered rows go last, so that a filter on sessions reduces the log first.
+    return once_per_key(
         booked.join(sessions, "slot_id")
         .join(known, "member_id", "left_semi")
         .select("member_id", "booking_id", "class_name", "class_date", "start_time", "end_time")
@@ -191,25 +192,31 @@ def class_history(
         .select("slot_id", "class_name", "class_date", "start_time", "end_time", "instructor", "branch")
     )
     people = members.select(F.col("id").alias("member_id"), F.col("name").alias("member_name"))
-    booked = once_per_key(bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id"))
+    booked = bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id")
+    # Redelivered rows go after the joins, so that a filter on sessions reduces the log first.
     return (
-        booked.join(sessions, "slot_id")
-        .join(people, "member_id")
-        .select(
-            "booking_id", "member_id", "member_name", "class_name", "class_date",
-            "start_time", "end_time", "instructor", "branch",
+        once_per_key(
+            booked.join(sessions, "slot_id")
+            .join(people, "member_id")
+            .select(
+                "booking_id", "member_id", "member_name", "class_name", "class_date",
+                "start_time", "end_time", "instructor", "branch",
+            )
         )
         .orderBy(F.col("member_id").asc(), F.col("class_date").desc(), F.col("start_time").asc())
     )
 
 
 CLASS_HISTORY_SQL = """
-SELECT b.id AS booking_id, u.id AS member_id, u.name AS member_name, c.name AS class_name,
-       s.class_date, s.start_time, s.end_time, t.name AS instructor, br.name AS branch
-FROM (SELECT DISTINCT * FROM bookings) b
-JOIN members u ON u.id = b.member_id JOIN slots s ON s.id = b.slot_id
-JOIN classes c ON c.id = s.class_id JOIN staff t ON t.id = s.staff_id JOIN branches br ON br.id = s.branch_id
-ORDER BY member_id ASC, class_date DESC, start_time ASC
+WITH sessions AS (
+  SELECT slots.id AS slot_id, classes.name AS class_name, class_date, start_time, end_time,
+         staff.name AS instructor, branches.name AS branch
+  FROM slots, classes, staff, branches
+  WHERE class_id = classes.id AND staff_id = staff.id AND slots.branch_id = branches.id)
+SELECT DISTINCT bookings.id AS booking_id, member_id, members.name AS member_name, class_name, class_date,
+       start_time, end_time, instructor, branch
+FROM bookings JOIN sessions USING (slot_id) JOIN members ON members.id = member_id
+ORDER BY member_id, class_date DESC, start_time
 """
 
 
@@ -294,7 +301,7 @@ def open_seats(
         (F.col("class_date") >= date_lit(now.date())) & (F.col("class_date") <= date_lit(until.date()))
     ).where((start > ts_lit(now)) & (start <= ts_lit(until)))
     names = classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name"))
-    taken = seats_per_slot(bookings)
+    taken = seats_per_slot(bookings.join(upcoming.select(F.col("id").alias("slot_id")), "slot_id", "left_semi"))
     return (
         upcoming.withColumnRenamed("id", "slot_id")
         .join(taken, "slot_id", "left")

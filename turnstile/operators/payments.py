@@ -7,7 +7,7 @@ very large member total cannot overflow and fail the whole job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import money_total, zero_money
@@ -79,7 +79,7 @@ GROUP BY 1, 2
 def payment_method_mix(payments: DataFrame, payment_methods: DataFrame) -> DataFrame:
     """Number and amount of payments per method name (ids sharing a name merge)."""
     # payment_methods is a fixed catalogue of a handful of rows.
-    names = F.broadcast(
+    names = (
         payment_methods.select(F.col("id").alias("method_id"), F.col("name").alias("method_name"))
     )
     return (
@@ -95,3 +95,43 @@ SELECT pm.name AS method_name, count(*) AS payments, CAST(sum(p.amount) AS DECIM
 FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN payment_methods pm ON pm.id = p.method_id
 GROUP BY 1
 """
+
+
+def revenue_by_plan_month(memberships: DataFrame, plans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Memberships sold, how many were paid and their revenue, per plan and month of the start date.
+
+    A payment fits a membership of the same member if it was made on the start date and
+    equals the plan's price. Where several fit, they pair up in the order of their ids.
+    """
+    fit = ["member_id", "day", "amount"]
+    turn = Window.partitionBy(*fit).orderBy("id")  # one member's purchases of one day
+    sold = memberships.join(
+        plans.select(F.col("id").alias("plan_id"), F.col("price").alias("amount")), "plan_id", "left"
+    ).select("id", "member_id", "plan_id", F.col("start_date").alias("day"), "amount")
+    paid = once_per_key(payments.select(
+        "id", "member_id", F.to_date("paid_at").alias("day"), "amount"
+    )).where("member_id is not null").withColumn("turn", F.row_number().over(turn))
+    priced = sold.where("amount is not null").withColumn("turn", F.row_number().over(turn))
+    matched = priced.join(paid.select(*fit, "turn", F.lit(True).alias("paid")), [*fit, "turn"], "left")
+    every = matched.select("plan_id", "day", "paid", "amount").unionAll(
+        sold.where("amount is null").select("plan_id", "day", F.lit(None).cast("boolean"), "amount")
+    )
+    return every.groupBy("plan_id", F.trunc("day", "month").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("memberships"), F.count("paid").alias("paid"),
+        F.coalesce(F.sum(F.when(F.col("paid"), F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+REVENUE_BY_PLAN_MONTH_SQL = """
+WITH sold AS (
+  SELECT m.*, price, row_number() OVER (PARTITION BY member_id, start_date, price ORDER BY m.id) AS turn
+  FROM memberships m LEFT JOIN plans ON plans.id = plan_id),
+given AS (
+  SELECT member_id, amount, CAST(paid_at AS DATE) AS day,
+         row_number() OVER (PARTITION BY member_id, CAST(paid_at AS DATE), amount ORDER BY id) AS turn
+  FROM (SELECT DISTINCT * FROM payments))
+SELECT plan_id, CAST(date_trunc('month', start_date) AS DATE) AS sale_month, count(*) AS memberships,
+       count(amount) AS paid, CAST(COALESCE(sum(amount), 0) AS DECIMAL(20,2)) AS revenue
+FROM sold LEFT JOIN given ON given.member_id = sold.member_id AND day = start_date AND amount = price AND given.turn = sold.turn
+GROUP BY 1, 2
+"""

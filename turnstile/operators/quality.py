@@ -175,11 +175,13 @@ def check_primary_key(tables: TableSource) -> DataFrame:
 def later_repeats(df: DataFrame, columns: list[str], distinct: bool = True) -> DataFrame:
     """Rows (by id) whose non-NULL ``columns`` equal those of a row with a lower id.
 
-    The lowest id of each value is found by partial aggregation and joined
-    back, so a value held by very many rows is not gathered into one task.
+    Partial aggregation finds the values that more than one id holds. Only those
+    are joined back, so a value held by very many rows is not gathered into one task.
     """
     keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]))
-    first = keyed.groupBy(*columns).agg(F.min("id").alias("_first_id"))
+    first = keyed.groupBy(*columns).agg(F.min("id").alias("_first_id"), F.max("id").alias("_last_id")).where(
+        "_first_id < _last_id"
+    ).drop("_last_id")
     later = keyed.join(first, columns).where(F.col("id") > F.col("_first_id")).select("id")
     return later.distinct() if distinct else later
 
@@ -204,31 +206,22 @@ def check_unique_booking(tables: TableSource, distinct: bool = True) -> DataFram
 def table_dangling_references(
     child: DataFrame, table: str, references: list[tuple[str, DataFrame]], distinct: bool = True
 ) -> DataFrame:
-    """All dangling references of one table in a single scan of it.
+    """All dangling references of one table.
 
-    Each reference is a left join to the parent's ids (one shuffle per
-    reference, as an anti-join would take), chained so the child is read once;
-    the broken columns of a row are then exploded into violation rows.
+    The distinct keys of all references are held against the parents' ids first.
+    Only the short list of unknown keys is then joined to the table's rows, so the
+    rows themselves are not shuffled by keys that a third of them may share.
     """
-    flagged = child.select("id", *[col for col, _ in references])
-    for col, parent in references:
-        flag = f"_{col}_found"
-        # A repeated parent id would only repeat a violation row, which the
-        # final repeat removal absorbs.
-        parent_ids = parent.select(F.col("id").alias(col)).withColumn(flag, F.lit(True))
-        flagged = flagged.join(parent_ids, col, "left")
-    broken = F.array(
-        *[
-            F.when(F.col(col).isNotNull() & F.col(f"_{col}_found").isNull(), F.lit(col))
-            for col, _ in references
-        ]
+    keys = F.explode(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.col(col).cast("long").alias("key")) for col, _ in references
+    ])).alias("reference")
+    rows = child.select("id", keys).select("id", "reference.*").where("key is not null")
+    known = _union(parent.select(F.lit(col).alias("column_name"), F.col("id").alias("key")) for col, parent in references)
+    unknown = rows.select("column_name", "key").distinct().join(known, ["column_name", "key"], "left_anti")
+    found = rows.join(unknown, ["column_name", "key"]).select(
+        F.lit(table).alias("table_name"), "column_name", F.col("id").alias("row_id")
     )
-    rows = flagged.select(
-        F.lit(table).alias("table_name"),
-        F.explode(F.filter(broken, lambda v: v.isNotNull())).alias("column_name"),
-        F.col("id").alias("row_id"),
-    )
-    return rows.distinct() if distinct else rows
+    return found.distinct() if distinct else found
 
 
 def check_foreign_keys(tables: TableSource, distinct: bool = True) -> DataFrame:

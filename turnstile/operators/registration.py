@@ -62,7 +62,7 @@ def resolve_payment_methods(requests: DataFrame, payment_methods: DataFrame) ->
     lowest id named ``Efectivo`` (cash), or NULL when there is none.
     """
     # payment_methods is a fixed catalogue of a handful of rows.
-    by_name = F.broadcast(
+    by_name = (
         payment_methods.where(F.col("name").isNotNull())
         .groupBy(F.col("name").alias("method_name"))
         .agg(F.min("id").alias("_exact_id"))
@@ -86,7 +86,7 @@ def decide_signups(
     )
     known_branches = branches.select(F.col("id").alias("branch_id")).withColumn("_branch_ok", F.lit(True))
     # plans is a fixed catalogue of a handful of rows.
-    plan_terms = F.broadcast(plans.select(F.col("id").alias("plan_id"), "price", "duration_days"))
+    plan_terms = plans.select(F.col("id").alias("plan_id"), "price", "duration_days")
     checked = (
         requests.join(taken, "email", "left")
         .join(known_branches, "branch_id", "left")

@@ -8,7 +8,6 @@ inside the session's checkpoint directory (see ``turnstile.sources.workspace``).
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -390,8 +389,7 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_load_tables(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, "strict_load_tables")
-    return jobs.strict_load_tables(spark, folder, os.path.join(run, "tables"), os.path.join(run, "report"))
+    return jobs.strict_load_tables(spark, folder, _run(spark, "strict_load_tables"))
 
 
 def purge_orphan_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,6 +409,15 @@ def class_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
     return classes.class_fill_rate(t.slots, t.classes, t.bookings)
 
 
+def membership_renewals(spark: SparkSession, folder: str) -> DataFrame:
+    return members.membership_renewals(Tables(spark, folder).memberships)
+
+
+def revenue_by_plan_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return payments.revenue_by_plan_month(t.memberships, t.plans, t.payments)
+
+
 def membership_expiry_calendar(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return members.membership_expiry_calendar(t.members, t.memberships, AS_OF)

@@ -12,18 +12,20 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.functions.columns import timestamp_value, ts_lit
 from turnstile.functions.messages import admission_message, cancellation_message
 from turnstile.operators import admission, cancellation, changes, maintenance, quality, registration
 from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import ALL_TABLES, SCHEMAS, STATE_MAINTENANCE, STORED_TABLES
-from turnstile.sources.tables import Tables, once_per_key, read_table, table_path, write_table
-from turnstile.sources.workspace import intermediate_scope, list_names, path_exists
+from turnstile.sources.tables import Tables, once_per_key, read_table, require_columns, table_path, write_table
+from turnstile.sources.workspace import intermediate_scope, list_names, move_new, path_exists
 
 OUTCOMES = "outcomes"
 
@@ -67,11 +69,13 @@ def _intake(
     output_folder: str,
     cutoff: str | dt.datetime,
     threshold: int,
+    as_of: str | dt.datetime | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Admission then maintenance; writes bookings, machines, outcomes and notices."""
     t = Tables(spark, input_folder)
+    bookings = t.bookings if as_of is None else t.bookings.where(F.col("booked_at") <= ts_lit(timestamp_value(as_of)))
     with intermediate_scope(spark):
-        stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
+        stored, decided = admission.admit_bookings(bookings, t.slots, t.members, cutoff)
         log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
         decided = _typed_outcomes(log)
         write_table(admission.admitted_bookings(stored, decided), output_folder, "bookings")
@@ -105,9 +109,13 @@ def process_bookings(
     output_folder: str,
     cutoff: str | dt.datetime,
     threshold: int = maintenance.THRESHOLD,
+    as_of: str | dt.datetime | None = None,
 ) -> DataFrame:
-    """The whole booking intake: ``booking_id, outcome, fired, machine_id`` per request."""
-    decided, notices = _intake(spark, input_folder, output_folder, cutoff, threshold)
+    """The whole booking intake: ``booking_id, outcome, fired, machine_id`` per request.
+
+    With ``as_of``, requests made after it wait for a later run.
+    """
+    decided, notices = _intake(spark, input_folder, output_folder, cutoff, threshold, as_of)
     fired = notices.select("booking_id", F.lit(True).alias("fired"), "machine_id")
     return (
         decided.select(F.col("id").alias("booking_id"), "outcome")
@@ -170,8 +178,10 @@ def load_tables(spark: SparkSession, input_folder: str, output_folder: str) -> D
     """Read the twelve raw tables with their declared schemas and write typed copies.
 
     Returns per table: ``table_name, row_count, distinct_rows, violation_rows``.
-    A file whose types differ from the declared ones fails the job.
+    A file that lacks a declared column or holds another type fails the job.
     """
+    for name in ALL_TABLES:
+        require_columns(spark, input_folder, name)
     for name in ALL_TABLES:
         write_table(read_table(spark, input_folder, name), output_folder, name)
     typed = Tables(spark, output_folder)
@@ -198,24 +208,26 @@ def _table_stats(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ).select(F.lit(name).alias("table_name"), "row_count", "distinct_rows")
 
 
-def strict_load_tables(spark: SparkSession, input_folder: str, output_folder: str, report_folder: str) -> DataFrame:
-    """All-or-nothing load of the eleven stored tables.
+def strict_load_tables(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """All-or-nothing load of the eleven stored tables into the new folder ``output_folder``.
 
-    The integrity report is written to ``report_folder`` first; the typed
-    tables are written to ``output_folder`` only when it is empty. Returns
-    ``table_name, violations, written`` per table.
+    Nothing is written when any integrity rule is broken. Otherwise the tables are
+    written beside the folder and get its name together, once all are complete.
+    Returns ``table_name, violations, written`` per table.
     """
-    violations = integrity_report(spark, input_folder, report_folder)
-    counts = violations.groupBy("table_name").agg(F.count(F.lit(1)).alias("violations"))
-    names = spark.createDataFrame([(n,) for n in STORED_TABLES], "table_name string")
-    clean = violations.isEmpty()
-    if clean:
+    for name in STORED_TABLES:
+        require_columns(spark, input_folder, name)
+    source = Tables(spark, input_folder)
+    broken = quality.integrity_report(lambda name: getattr(source, name)).groupBy("table_name").count().collect()
+    if not broken:
+        staging = f"{output_folder.rstrip('/')}-{uuid.uuid4().hex[:12]}"
         for name in STORED_TABLES:
-            write_table(read_table(spark, input_folder, name), output_folder, name)
-    return names.join(counts, "table_name", "left").select(
-        "table_name",
-        F.coalesce("violations", F.lit(0)).cast("long").alias("violations"),
-        F.lit(clean).alias("written"),
+            write_table(read_table(spark, input_folder, name), staging, name)
+        move_new(spark, staging, output_folder)
+    violations = {row["table_name"]: row["count"] for row in broken}
+    return spark.createDataFrame(
+        [(name, violations.get(name, 0), not broken) for name in STORED_TABLES],
+        "table_name string, violations long, written boolean",
     )
 
 

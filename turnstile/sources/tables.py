@@ -23,6 +23,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def require_columns(spark: SparkSession, folder: str, name: str) -> None:
+    """Fail if a table's file lacks a declared column, which Spark would read as NULLs."""
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(table_path(folder, name)).columns)
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+
+
 def once_per_key(df: DataFrame) -> DataFrame:
     """One row per key for tables whose repeated keys are redelivered copies.
 

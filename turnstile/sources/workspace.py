@@ -48,6 +48,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder, on any file system Spark can reach."""
+    fs, hadoop_path = _fs_path(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder its final name, which must be free."""
+    fs, old = _fs_path(spark, source)
+    new = _fs_path(spark, target)[1]
+    if fs.exists(new):
+        raise FileExistsError(f"{target} exists already")
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, hadoop_path = _fs_path(spark, path)

@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from turnstile.functions.columns import ts_lit
 from turnstile.operators import admission, maintenance
 from turnstile.sources.schema import SCHEMAS, STATE_MAINTENANCE
-from turnstile.sources.tables import Tables
-from turnstile.sources.workspace import intermediate_scope, list_names, materialize, path_exists, run_folder
+from turnstile.sources.tables import Tables, table_path
+from turnstile.sources.workspace import intermediate_scope, is_folder, list_names, materialize, path_exists, run_folder
 
 BOOKING_FILES = "bookings*.parquet"
 BATCH = "batch_id"
@@ -44,8 +44,16 @@ BATCH = "batch_id"
 
 def booking_stream(spark: SparkSession, source_folder: str, files: str = BOOKING_FILES,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Booking files of ``source_folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["bookings"]).option("pathGlobFilter", files)
+    """Booking files of ``source_folder`` as a stream with the declared schema.
+
+    ``bookings.parquet`` may also be a folder of part files, as Spark writes tables;
+    the stream then follows that folder.
+    """
+    reader = spark.readStream.schema(SCHEMAS["bookings"])
+    if is_folder(spark, table_path(source_folder, "bookings")):
+        source_folder = table_path(source_folder, "bookings")
+    else:
+        reader = reader.option("pathGlobFilter", files)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_folder)
