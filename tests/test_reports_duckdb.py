@@ -73,6 +73,8 @@ CASES = {
     "cancel_bookings": cancellation.CANCEL_BOOKINGS_SQL,
     "cancel_outcome_summary": cancellation.CANCEL_OUTCOME_SUMMARY_SQL,
     "booking_by_id": cancellation.BOOKING_BY_ID_SQL,
+    "cancellation_lead_time": cancellation.CANCELLATION_LEAD_TIME_SQL,
+    "schedule_clashes": classes.SCHEDULE_CLASHES_SQL,
     "membership_expiry_calendar": members.MEMBERSHIP_EXPIRY_CALENDAR_SQL,
 }
 ORDERED = {"class_popularity", "top_classes", "classes_over_threshold", "newest_members", "overbooked_slots"}

@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", help="leave later requests to the next run")
     p.add_argument("--threshold", type=int, default=catalog.MAINTENANCE_THRESHOLD)
     command("cancel-bookings", "as-of")
+    command("front-desk-cycle", "cutoff", "as-of")
     command("register-members", "as-of")
     command("purge-orphan-bookings")
     command("dedupe-payments")
@@ -69,6 +70,10 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.process_bookings(spark, args.input, args.output, args.cutoff, args.threshold, args.as_of)
     elif c == "cancel-bookings":
         result = jobs.cancel_bookings(spark, args.input, args.output, args.as_of)
+    elif c == "front-desk-cycle":
+        result = jobs.front_desk_cycle(
+            spark, args.input, args.output, args.cutoff, args.as_of, catalog.MAINTENANCE_THRESHOLD
+        )
     elif c == "register-members":
         result = jobs.register_members(spark, args.input, args.output, args.as_of)
     elif c == "purge-orphan-bookings":

@@ -81,6 +81,16 @@ def session_start(class_date: Column, start_time: Column) -> Column:
     return F.timestamp_add("SECOND", start_time, class_date.cast("timestamp_ntz"))
 
 
+def _second_of_day(time: Column) -> Column:
+    return F.hour(time) * 3600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), time)
+
+
+def whole_hours_between(earlier: Column, later: Column) -> Column:
+    """Hours from one wall-clock time to another, rounded down, whatever the session's time zone."""
+    days = F.date_diff(later.cast("date"), earlier.cast("date"))
+    return F.floor((days * 86400 + _second_of_day(later) - _second_of_day(earlier)) / 3600).cast("long")
+
+
 def seconds_to_clock(seconds: Column) -> Column:
     """Seconds after midnight as ``HH:mm:ss`` text."""
     return F.when(

@@ -35,10 +35,22 @@ SIGNUP_MESSAGES = {
 }
 
 
+MAINTENANCE_NOTICE = (
+    "MANTENIMIENTO PROGRAMADO: La clase %s ha alcanzado %s reservas. "
+    "Se ha programado mantenimiento para máquinas en la sede %s"
+)
+
+
 def _text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit("NULL"))
 
 
+def maintenance_notice(class_name: Column, class_bookings: Column, branch_id: Column) -> Column:
+    return F.format_string(
+        MAINTENANCE_NOTICE, class_name, class_bookings.cast("string"), F.coalesce(branch_id.cast("string"), F.lit("<NULL>"))
+    )
+
+
 def admission_message(outcome: Column, booking_id: Column, member_id: Column, slot_id: Column) -> Column:
     m = ADMISSION_MESSAGES
     return (

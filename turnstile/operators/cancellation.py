@@ -23,10 +23,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.functions.columns import date_lit, session_start, timestamp_value, ts_lit
+from turnstile.functions.columns import session_start, ts_lit, whole_hours_between
 from turnstile.operators.members import latest_end_dates
 from turnstile.sources.tables import once_per_key
 
@@ -40,12 +40,12 @@ CANCELLED = "CANCELLED"
 LEAD_TIME = dt.timedelta(hours=24)
 
 
-def cancel_requests(desk_requests: DataFrame) -> DataFrame:
-    """``request_id, booking_id, requester``: one row per cancellation request."""
+def cancel_requests(desk_requests: DataFrame, *extra: str) -> DataFrame:
+    """``request_id, booking_id, requester`` and ``extra`` columns: one row per cancellation request."""
     return (
         once_per_key(
             desk_requests.where(F.col("kind") == "cancel").select(
-                "request_id", "booking_id", F.col("member_id").alias("requester")
+                "request_id", "booking_id", F.col("member_id").alias("requester"), *extra
             )
         )
     )
@@ -63,7 +63,14 @@ def decide_cancellations(
 
     ``requests`` has ``request_id, booking_id, requester``.
     """
-    now = timestamp_value(as_of)
+    decided = _decide(requests, bookings, slots, memberships, ts_lit(as_of), lead_time)
+    return decided.select("request_id", "booking_id", "requester", "outcome")
+
+
+def _decide(
+    requests: DataFrame, bookings: DataFrame, slots: DataFrame, memberships: DataFrame, now: Column, lead_time: dt.timedelta
+) -> DataFrame:
+    """The requests with ``outcome`` and ``session_start``; ``now`` may be one of their columns."""
     # Only the bookings and memberships the requests refer to are read further.
     wanted = requests.where(F.col("booking_id").isNotNull()).select("booking_id").distinct()
     requesters = requests.where(F.col("requester").isNotNull()).select(
@@ -94,12 +101,12 @@ def decide_cancellations(
         & F.col("_start").isNotNull()
     )
     not_owner = F.col("requester").isNotNull() & (F.col("requester") != F.col("_owner"))
-    started = F.col("_start") <= ts_lit(now)
-    too_late = F.col("_start") < ts_lit(now + lead_time)
+    started = F.col("_start") <= now
+    too_late = F.col("_start") < F.timestamp_add("SECOND", F.lit(int(lead_time.total_seconds())), now)
     inactive = (
         F.col("requester").isNull()
         | F.col("latest_end").isNull()
-        | (F.col("latest_end") < date_lit(now.date()))
+        | (F.col("latest_end") < now.cast("date"))
     )
     reason = (
         F.when(~found, F.lit(NOT_FOUND))
@@ -122,7 +129,7 @@ def decide_cancellations(
             "outcome",
             F.when(F.col("request_id") > F.col("_canceller"), F.lit(NOT_FOUND)).otherwise(F.col("_reason")),
         )
-        .select("request_id", "booking_id", "requester", "outcome")
+        .select(*requests.columns, "outcome", F.col("_start").alias("session_start"))
     )
 
 
@@ -137,6 +144,19 @@ def outcome_summary(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("outcome").agg(F.countDistinct("request_id").alias("requests"))
 
 
+def cancellation_lead_time(
+    desk_requests: DataFrame, bookings: DataFrame, slots: DataFrame, memberships: DataFrame, lead_time: dt.timedelta = LEAD_TIME
+) -> DataFrame:
+    """Requests per outcome and whole hours left until the session, each judged when it was submitted.
+
+    ``lead_hours`` is negative once the session has started and NULL for ``NOT_FOUND``.
+    """
+    submitted = F.col("submitted_at")
+    decided = _decide(cancel_requests(desk_requests, "submitted_at"), bookings, slots, memberships, submitted, lead_time)
+    hours = F.when(F.col("outcome") != NOT_FOUND, whole_hours_between(submitted, F.col("session_start")))
+    return decided.groupBy("outcome", hours.alias("lead_hours")).agg(F.count("request_id").alias("requests"))
+
+
 # Outcomes at 2026-03-01 09:00 with the 24-hour lead time, in set form.
 CANCEL_BOOKINGS_SQL = """
 WITH r AS (SELECT DISTINCT request_id, booking_id, member_id AS requester FROM desk_requests WHERE kind = 'cancel'),
@@ -171,3 +191,26 @@ SELECT o.request_id, o.booking_id, o.outcome,
          AND o.booking_id NOT IN (SELECT booking_id FROM o WHERE outcome = 'CANCELLED') AS present
 FROM o
 """
+CANCELLATION_LEAD_TIME_SQL = """
+WITH asked AS (SELECT DISTINCT request_id, booking_id, member_id, submitted_at FROM desk_requests WHERE kind = 'cancel'),
+held AS (
+  SELECT DISTINCT b.id, b.member_id AS owner, s.class_date + to_seconds(s.start_time) AS starts
+  FROM bookings b JOIN slots s ON s.id = b.slot_id WHERE b.member_id IS NOT NULL),
+judged AS (
+  SELECT a.*, h.starts, CASE
+    WHEN h.id IS NULL THEN 'NOT_FOUND'
+    WHEN a.member_id <> h.owner THEN 'NOT_OWNER'
+    WHEN h.starts <= a.submitted_at THEN 'ALREADY_STARTED'
+    WHEN h.starts < a.submitted_at + INTERVAL 24 HOUR THEN 'TOO_LATE'
+    WHEN NOT EXISTS (SELECT 1 FROM memberships m WHERE m.member_id = a.member_id AND m.end_date >= a.submitted_at::DATE)
+      THEN 'MEMBERSHIP_INACTIVE'
+    ELSE 'CANCELLED' END AS verdict
+  FROM asked a LEFT JOIN held h ON h.id = a.booking_id),
+final AS (
+  SELECT *, CASE WHEN request_id > min(request_id) FILTER (verdict = 'CANCELLED') OVER (PARTITION BY booking_id)
+    THEN 'NOT_FOUND' ELSE verdict END AS outcome
+  FROM judged)
+SELECT outcome, CASE WHEN outcome <> 'NOT_FOUND' THEN floor(epoch(starts - submitted_at) / 3600)::BIGINT END AS lead_hours,
+       count(*) AS requests
+FROM final GROUP BY 1, 2
+"""

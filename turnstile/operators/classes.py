@@ -454,3 +454,45 @@ FROM slots s JOIN classes c ON c.id = s.class_id
 LEFT JOIN (SELECT slot_id, count(DISTINCT id) AS seats FROM bookings GROUP BY 1) n ON n.slot_id = s.id
 GROUP BY 1, 2
 """
+
+
+def schedule_clashes(slots: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Members and staff due at two overlapping sessions: ``role, person_id, slot_id, other_slot_id``.
+
+    Of two overlapping sessions, one is under way when the other starts. So each start is
+    looked up among the person's sessions of that hour, not among all of that day.
+    """
+    times = slots.where(F.col("end_time") > F.col("start_time")).select(
+        F.col("id").alias("slot_id"), "staff_id", "class_date", "start_time", "end_time"
+    ).distinct()
+    booked = bookings.where("member_id is not null and slot_id is not null").select("member_id", "slot_id").distinct()
+    session = ["slot_id", "class_date", "start_time", "end_time"]
+    due = (
+        booked.join(times, "slot_id").select(F.lit("member").alias("role"), F.col("member_id").alias("person_id"), *session)
+        .unionAll(times.where("staff_id is not null").select(F.lit("staff"), "staff_id", *session))
+    )
+    hour = F.floor(F.col("start_time") / 3600)
+    starting = due.select(
+        "role", "person_id", "class_date", hour.alias("hour"), F.col("slot_id").alias("_next"), F.col("start_time").alias("_next_start")
+    )
+    running = due.withColumn("hour", F.explode(F.sequence(hour, F.floor((F.col("end_time") - 1) / 3600))))
+    first = (F.col("start_time") < F.col("_next_start")) | (
+        (F.col("start_time") == F.col("_next_start")) & (F.col("slot_id") < F.col("_next"))
+    )
+    return (
+        running.join(starting, ["role", "person_id", "class_date", "hour"])
+        .where(first & (F.col("_next_start") < F.col("end_time")) & (F.col("slot_id") != F.col("_next")))
+        .select("role", "person_id", F.least("slot_id", "_next").alias("slot_id"), F.greatest("slot_id", "_next").alias("other_slot_id"))
+    )
+
+
+SCHEDULE_CLASHES_SQL = """
+WITH s AS (SELECT DISTINCT id, staff_id, class_date, start_time, end_time FROM slots WHERE end_time > start_time),
+due AS (
+  SELECT DISTINCT 'member' AS role, b.member_id AS person_id, s.* FROM s JOIN bookings b ON b.slot_id = s.id
+  WHERE b.member_id IS NOT NULL
+  UNION ALL SELECT 'staff', staff_id, s.* FROM s WHERE staff_id IS NOT NULL)
+SELECT a.role, a.person_id, a.id AS slot_id, b.id AS other_slot_id
+FROM due a JOIN due b ON a.role = b.role AND a.person_id = b.person_id AND a.class_date = b.class_date
+  AND a.id < b.id AND a.start_time < b.end_time AND b.start_time < a.end_time
+"""

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.functions.messages import maintenance_notice
 from turnstile.operators.admission import REQUEST_ORDER, null_safe_key
 from turnstile.operators.ordering import count_before
 from turnstile.sources.schema import STATE_ACTIVE
@@ -157,6 +158,13 @@ def schedule_against(
     )
 
 
+def with_notices(events: DataFrame, classes: DataFrame) -> DataFrame:
+    """The firings with ``notice``, the text that tells the branch which class wore its machines."""
+    names = classes.groupBy(F.col("id").alias("class_id")).agg(F.min("name").alias("_name"))
+    notice = maintenance_notice(F.col("_name"), F.col("class_bookings"), F.col("branch_id"))
+    return events.join(names, "class_id", "left").select(*events.columns, notice.alias("notice"))
+
+
 def maintenance_events_by_branch(events: DataFrame) -> DataFrame:
     """Firings per branch, split by whether a machine was found."""
     return events.groupBy("branch_id").agg(

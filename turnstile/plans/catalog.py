@@ -334,6 +334,20 @@ def refusals_by_slot(spark: SparkSession, folder: str) -> DataFrame:
 def schedule_maintenance(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.schedule_maintenance(
         spark, folder, _run(spark, "schedule_maintenance"), REQUEST_CUTOFF, MAINTENANCE_THRESHOLD
+    ).drop("notice")
+
+
+def maintenance_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The text sent for every firing of the maintenance rule."""
+    return jobs.schedule_maintenance(
+        spark, folder, _run(spark, "maintenance_notices"), REQUEST_CUTOFF, MAINTENANCE_THRESHOLD
+    ).select("booking_id", "notice")
+
+
+def front_desk_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The front desk's jobs in sequence, each on the tables that the last one left."""
+    return jobs.front_desk_cycle(
+        spark, folder, _run(spark, "front_desk_cycle"), REQUEST_CUTOFF, AS_OF, MAINTENANCE_THRESHOLD
     )
 
 
@@ -368,6 +382,16 @@ def cancel_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cancellation.outcome_summary(outcomes)
 
 
+def cancellation_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return cancellation.cancellation_lead_time(t.desk_requests, t.bookings, t.slots, t.memberships)
+
+
+def schedule_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return classes.schedule_clashes(t.slots, t.bookings)
+
+
 def register_members(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.register_members(spark, folder, _run(spark, "register_members"), AS_OF)
 

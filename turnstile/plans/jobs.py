@@ -6,6 +6,8 @@ never changed. Writes use ``overwrite`` on the job's own output folders, so
 re-running a job over the same inputs replaces its outputs with identical
 ones. Jobs that write several tables are not atomic across tables: a
 consumer should switch to the new folder only after the job has succeeded.
+The workflows take several input folders too: outputs of earlier jobs first, newest
+first, then the folder for the tables that none of them changed.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from turnstile.operators import admission, cancellation, changes, maintenance, q
 from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import ALL_TABLES, SCHEMAS, STATE_MAINTENANCE, STORED_TABLES
-from turnstile.sources.tables import Tables, once_per_key, read_table, require_columns, table_path, write_table
+from turnstile.sources.tables import Folders, Tables, once_per_key, read_table, require_columns, table_path, write_table
 from turnstile.sources.workspace import intermediate_scope, list_names, move_new, path_exists
 
 OUTCOMES = "outcomes"
@@ -41,7 +43,7 @@ def _typed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- booking intake
 
-def admit_bookings(spark: SparkSession, input_folder: str, output_folder: str, cutoff: str | dt.datetime) -> DataFrame:
+def admit_bookings(spark: SparkSession, input_folder: Folders, output_folder: str, cutoff: str | dt.datetime) -> DataFrame:
     """Admit the bookings at or after ``cutoff``; write the new bookings table and the outcome log.
 
     Returns ``booking_id, outcome`` per request.
@@ -65,15 +67,17 @@ def _with_admission_message(decided: DataFrame) -> DataFrame:
 
 def _intake(
     spark: SparkSession,
-    input_folder: str,
+    input_folder: Folders,
     output_folder: str,
     cutoff: str | dt.datetime,
     threshold: int,
     as_of: str | dt.datetime | None = None,
+    arrivals: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Admission then maintenance; writes bookings, machines, outcomes and notices."""
     t = Tables(spark, input_folder)
-    bookings = t.bookings if as_of is None else t.bookings.where(F.col("booked_at") <= ts_lit(timestamp_value(as_of)))
+    bookings = t.bookings if arrivals is None else t.bookings.unionByName(arrivals)
+    bookings = bookings if as_of is None else bookings.where(F.col("booked_at") <= ts_lit(timestamp_value(as_of)))
     with intermediate_scope(spark):
         stored, decided = admission.admit_bookings(bookings, t.slots, t.members, cutoff)
         log = _write_and_read(spark, _with_admission_message(decided), output_folder, OUTCOMES)
@@ -81,7 +85,7 @@ def _intake(
         write_table(admission.admitted_bookings(stored, decided), output_folder, "bookings")
         admitted = decided.where(F.col("outcome") == admission.ADMITTED)
         events = maintenance.schedule_maintenance(stored, admitted, t.slots, t.classes, t.machines, threshold)
-        notices = _write_and_read(spark, events, output_folder, "maintenance_notices")
+        notices = _write_and_read(spark, maintenance.with_notices(events, t.classes), output_folder, "maintenance_notices")
         machines = set_state(t.machines, notices.select("machine_id"), STATE_MAINTENANCE)
         write_table(machines, output_folder, "machines")
     return decided, notices
@@ -93,29 +97,30 @@ def _typed_outcomes(log: DataFrame) -> DataFrame:
 
 def schedule_maintenance(
     spark: SparkSession,
-    input_folder: str,
+    input_folder: Folders,
     output_folder: str,
     cutoff: str | dt.datetime,
     threshold: int = maintenance.THRESHOLD,
 ) -> DataFrame:
-    """Admission and maintenance; returns one row per firing (maintenance notice)."""
-    _, notices = _intake(spark, input_folder, output_folder, cutoff, threshold)
-    return notices
+    """Admission and maintenance; returns one row per firing, with the text of its ``notice``."""
+    return _intake(spark, input_folder, output_folder, cutoff, threshold)[1]
 
 
 def process_bookings(
     spark: SparkSession,
-    input_folder: str,
+    input_folder: Folders,
     output_folder: str,
     cutoff: str | dt.datetime,
     threshold: int = maintenance.THRESHOLD,
     as_of: str | dt.datetime | None = None,
+    arrivals: DataFrame | None = None,
 ) -> DataFrame:
     """The whole booking intake: ``booking_id, outcome, fired, machine_id`` per request.
 
-    With ``as_of``, requests made after it wait for a later run.
+    With ``as_of``, requests made after it wait for a later run. ``arrivals`` are
+    requests that the stored bookings table does not hold yet.
     """
-    decided, notices = _intake(spark, input_folder, output_folder, cutoff, threshold, as_of)
+    decided, notices = _intake(spark, input_folder, output_folder, cutoff, threshold, as_of, arrivals)
     fired = notices.select("booking_id", F.lit(True).alias("fired"), "machine_id")
     return (
         decided.select(F.col("id").alias("booking_id"), "outcome")
@@ -126,7 +131,7 @@ def process_bookings(
 
 # ---------------------------------------------------------------- front desk
 
-def cancel_bookings(spark: SparkSession, input_folder: str, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
+def cancel_bookings(spark: SparkSession, input_folder: Folders, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
     """Decide cancellation requests; write the bookings without cancelled ones and the outcome log."""
     t = Tables(spark, input_folder)
     requests = cancellation.cancel_requests(t.desk_requests)
@@ -149,7 +154,7 @@ def booking_by_id(spark: SparkSession, input_folder: str, output_folder: str, as
     )
 
 
-def register_members(spark: SparkSession, input_folder: str, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
+def register_members(spark: SparkSession, input_folder: Folders, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
     """Onboard sign-up requests; write members, memberships and payments with the new rows
     appended, and the outcome log. Returns ``request_id, outcome, member_id``."""
     t = Tables(spark, input_folder)
@@ -165,6 +170,39 @@ def register_members(spark: SparkSession, input_folder: str, output_folder: str,
     return log.select("request_id", "outcome", "member_id")
 
 
+def front_desk_cycle(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    cutoff: str | dt.datetime,
+    as_of: str | dt.datetime,
+    threshold: int = maintenance.THRESHOLD,
+) -> DataFrame:
+    """Bookings up to ``as_of``, sign-ups, cancellations, then the bookings made since.
+
+    Each job reads what the ones before it changed, so a cancelled seat can be booked again
+    and a new member can book. The first three write to ``stages/<n>`` below the output
+    folder and can be repeated alone from there. The output folder gets the final tables
+    and ``stage_outcomes``: ``stage, request_id, outcome``, which is returned.
+    """
+    now = timestamp_value(as_of)
+    stages = [os.path.join(output_folder, "stages", str(n)) for n in (1, 2, 3)]
+    later = Tables(spark, input_folder).bookings.where(F.col("booked_at") >= ts_lit(now))
+    last_moment = now - dt.timedelta(microseconds=1)
+    logs = [
+        process_bookings(spark, input_folder, stages[0], cutoff, threshold, last_moment),
+        register_members(spark, [stages[0], input_folder], stages[1], now),
+        cancel_bookings(spark, [*stages[1::-1], input_folder], stages[2], now).drop("booking_id"),
+        process_bookings(spark, [*stages[::-1], input_folder], output_folder, now, threshold, arrivals=later),
+    ]
+    for name in ("members", "memberships", "payments"):
+        write_table(read_table(spark, stages[1], name), output_folder, name)
+    outcomes = [
+        log.select(F.lit(n).alias("stage"), F.col(log.columns[0]).alias("request_id"), "outcome") for n, log in enumerate(logs, 1)
+    ]
+    return _write_and_read(spark, reduce(DataFrame.unionAll, outcomes), output_folder, "stage_outcomes")
+
+
 # ---------------------------------------------------------------- loading and quality
 
 def integrity_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:

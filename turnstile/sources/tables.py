@@ -8,10 +8,15 @@ job instead of silently changing the data.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnstile.sources.schema import SCHEMAS
+from turnstile.sources.workspace import path_exists
+
+#: One folder of tables, or several of which the first that holds a table provides it.
+Folders = str | Sequence[str]
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,18 +47,23 @@ def once_per_key(df: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).bookings``."""
+    """Lazy access to stored tables: ``Tables(spark, folder).bookings``.
+
+    Given several folders, a table comes from the first that holds it, so a job can run on
+    the tables that earlier jobs changed and the inputs for the rest.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: Folders):
         self.spark = spark
-        self.folder = folder
+        self.folders = [folder] if isinstance(folder, str) else list(folder)
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            changed = (f for f in self.folders[:-1] if path_exists(self.spark, table_path(f, name)))
+            self._cache[name] = read_table(self.spark, next(changed, self.folders[-1]), name)
         return self._cache[name]
 
     def once(self, name: str) -> DataFrame:
