@@ -62,6 +62,40 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {top(k) for k in texts}
 
 
+def test_buckets_beyond_one_task_lose_no_link(spark, monkeypatch):
+    # Variants of one text: every pair of the family meets in many bands, few are similar enough.
+    rnd = random.Random(8)
+    base, texts = words(rnd, 120).split(), []
+    for k in range(150):
+        version = list(base)
+        for _ in range(rnd.choice([0, 1, 2, 4, 6])):
+            version[rnd.randrange(len(version))] = f"edit{k}"
+        texts.append(" ".join(version))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(docs).collect()}
+    monkeypatch.setattr(minhash_dedup, "BUCKET_ROWS", 8)
+    monkeypatch.setattr(minhash_dedup, "ANCHORS", 2)
+    assert 1 < len(set(whole.values())) < len(texts)
+    assert {r.doc_id: r.component_id for r in minhash_dedup.near_duplicates(docs).collect()} == whole
+
+
+def test_comparison_finds_every_group():
+    rnd = np.random.default_rng(4)
+    base = np.sort(rnd.choice(10**6, 300, replace=False).astype(np.uint64))
+    sets = []
+    for _ in range(150):
+        kept = base[rnd.random(300) > rnd.choice([0.02, 0.1, 0.2])]
+        sets.append(np.sort(np.concatenate([kept, rnd.choice(10**6, rnd.integers(1, 60)).astype(np.uint64) + np.uint64(10**7)])))
+    met, links = minhash_dedup._Met(0.8), []
+    for k, runs in enumerate(sets):
+        near = {j for j in range(k) if minhash_dedup._likeness(runs, sets[j]) >= 0.8}
+        group = {doc_id: star.group for star in met.stars for _, doc_id, _ in star.texts}
+        found = met.link(k, runs)
+        assert set(found) == {group[j] for j in near} and set(found.values()) <= near
+        links += found
+    assert links and len(met.stars) > 1
+
+
 def within_one_edit(a, b):
     a, b = sorted((a, b), key=len)
     k = next((k for k in range(len(a)) if a[k] != b[k]), len(a))

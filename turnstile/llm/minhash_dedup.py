@@ -14,8 +14,10 @@ duplicates when the weighted Jaccard similarity of these multisets is 0.8 or mor
    buckets with equal members are compared once.
 4. In each bucket the texts themselves are compared, exactly. A text is compared
    with others until it is linked to each group among them, and no pair of a
-   group is emitted. Buckets beyond ``BUCKET_ROWS`` texts are dealt over several
-   tasks which share ``ANCHORS`` of the texts, so groups still join across them.
+   group is emitted. Larger buckets are dealt over several tasks, which share
+   ``ANCHORS`` of the texts so that groups join across them. The texts that then
+   still lie outside the bucket's largest group are compared with all its texts,
+   block by block, so that no task has to hold a whole bucket and no link is lost.
 5. Links are contracted to groups, named by their smallest id.
 """
 
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import component_ids
@@ -37,7 +39,9 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_SIZE = 6
 DARTS_PER_COORDINATE = 10
+#: The texts, and runs of words, that one task compares with each other.
 BUCKET_ROWS = 2000
+BUCKET_RUNS = 8_000_000
 ANCHORS = 200
 
 _SPACES = separated_by(b" \t\n\r\x0b\x0c")
@@ -130,70 +134,155 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32)),
                 pa.array(keys.ravel(), mask=~full.ravel()),
             )
+            size = pa.array(np.bincount(owner, minlength=until - at))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[at:until], batch.column("copy")[at:until], bands], ["doc_id", "copy", "bands"]
+                [batch.column("doc_id")[at:until], batch.column("copy")[at:until], size, bands],
+                ["doc_id", "copy", "size", "bands"],
             )
 
 
-def _similar(a: np.ndarray, b: np.ndarray, least: float) -> bool:
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
-        return False
+def _likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """Weighted Jaccard similarity of two texts, given their sorted runs."""
     if len(a) > len(b):
         a, b = b, a
     place = np.minimum(np.searchsorted(b, a), len(b) - 1)
     shared = int((b[place] == a).sum())
-    return shared >= least * (len(a) + len(b) - shared)
+    return shared / (len(a) + len(b) - shared)
 
 
-class _Bucket:
-    """The texts of one bucket that later ones are compared with, and how they group."""
+class _Star:
+    """Texts of one group around a first one, with their distances to it."""
 
-    def __init__(self) -> None:
-        self.ids: list[int] = []
-        self.runs: list[np.ndarray] = []
-        self.group: list[int] = []
+    def __init__(self, group: int, doc_id: int, runs: np.ndarray) -> None:
+        self.group = group
+        self.texts = [(0.0, doc_id, runs)]
+        self.reach = 0.0
 
-    def add(self, doc_id: int, runs: np.ndarray, least: float) -> list[int]:
-        """The ids that a text is linked with, one of each group that it belongs to."""
+
+class _Met:
+    """The texts that later ones are compared with, and how they group.
+
+    One minus the similarity is a metric. A text can only be near another if their
+    distances to a third differ by no more than the distance allowed, so most texts
+    of a star are ruled out by one comparison with its centre.
+    """
+
+    def __init__(self, least: float) -> None:
+        self.least = least
+        self.stars: list[_Star] = []
+
+    def near(self, runs: np.ndarray, group: int | None = None) -> dict[int, int]:
+        """One similar text of every group but the given one that has any."""
         found: dict[int, int] = {}
-        for k, group in enumerate(self.group):
-            if group not in found and _similar(runs, self.runs[k], least):
-                found[group] = self.ids[k]
-        group = min(found, default=len(self.ids))
+        apart = 1 - self.least + 1e-9
+        for star in self.stars:
+            if star.group == group or star.group in found:
+                continue
+            centre = star.texts[0][2]
+            if 1 - min(len(runs), len(centre)) / max(len(runs), len(centre)) > apart + star.reach:
+                continue
+            distance = 1 - _likeness(runs, centre)
+            if distance > apart + star.reach:
+                continue
+            for place, doc_id, other in star.texts:
+                if abs(distance - place) <= apart and _likeness(runs, other) >= self.least:
+                    found[star.group] = doc_id
+                    break
+        return found
+
+    def put(self, doc_id: int, runs: np.ndarray, group: int) -> None:
+        for star in self.stars:
+            if star.group == group:
+                distance = 1 - _likeness(runs, star.texts[0][2])
+                if distance <= 2 * (1 - self.least):
+                    star.texts.append((distance, doc_id, runs))
+                    star.reach = max(star.reach, distance)
+                    return
+        self.stars.append(_Star(group, doc_id, runs))
+
+    def link(self, doc_id: int, runs: np.ndarray) -> dict[int, int]:
+        """Add a text and join the groups that it is near to."""
+        found = self.near(runs)
+        group = min(found, default=doc_id)
         if len(found) > 1:
-            self.group = [group if g in found else g for g in self.group]
-        if not found or len(self.ids) < ANCHORS:
-            if not found:
-                group = max(self.group, default=-1) + 1
-            self.ids.append(doc_id)
-            self.runs.append(runs)
-            self.group.append(group)
-        return list(found.values())
+            for star in self.stars:
+                if star.group in found:
+                    star.group = group
+        self.put(doc_id, runs, group)
+        return found
 
 
 def _compare(least: float):
+    """Links among the texts of each tile.
+
+    Texts without a ``known`` group are compared with each other. Of the others,
+    residents come first and are compared with each visitor of another group.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, bucket = None, _Bucket()
+        now, met = None, _Met(least)
         for batch in batches:
-            ids = batch.column("id").to_pylist()
-            keys = list(zip(batch.column("bucket").to_pylist(), batch.column("part").to_pylist(), strict=True))
+            ids, known, resident = (batch.column(c).to_pylist() for c in ("id", "known", "resident"))
+            tiles = list(zip(*(batch.column(c).to_pylist() for c in ("bucket", "part", "block")), strict=True))
             highs, lows = [], []
             for at, until, data, offsets in slices(batch.column("text")):
                 runs, owner = weighted_runs(data, offsets)
                 runs = runs[np.lexsort((runs, owner))]
                 edges = np.searchsorted(owner, np.arange(until - at + 1))
                 for k in range(at, until):
-                    if keys[k] != now:
-                        now, bucket = keys[k], _Bucket()
+                    if tiles[k] != now:
+                        now, met = tiles[k], _Met(least)
                     own = runs[edges[k - at] : edges[k - at + 1]].copy()
-                    linked = bucket.add(ids[k], own, least) if len(own) else []
+                    if known[k] is None:
+                        linked = met.link(ids[k], own)
+                    elif resident[k]:
+                        met.put(ids[k], own, known[k])
+                        continue
+                    else:
+                        linked = met.near(own, known[k])
                     highs += [ids[k]] * len(linked)
-                    lows += linked
+                    lows += linked.values()
             yield pa.RecordBatch.from_arrays([pa.array(highs, pa.int64()), pa.array(lows, pa.int64())], ["a", "b"])
 
     return compare
 
 
+def _links(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Compare the texts that meet in each tile; ``(a, b)`` are linked."""
+    tile = ["bucket", "part", "block"]
+    return (
+        tiles.join(texts, "id").repartition(*tile).sortWithinPartitions(*tile, F.desc("resident"), "place", "id")
+        .select("id", *tile, "known", "resident", "text").mapInArrow(_compare(similarity), "a long, b long")
+    )
+
+
+def _tasks(texts: Column, runs: Column) -> Column:
+    """How many tasks share texts of this number and total length."""
+    return F.ceil(F.greatest(texts / BUCKET_ROWS, runs / BUCKET_RUNS)).cast("int")
+
+
+def _outside_main_group(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tiles that hold the texts outside each bucket's largest group against all its texts."""
+    placed = materialize(
+        met.join(groups, "id", "left").select(
+            "id", "bucket", "parts", "size", "place", "deal", F.coalesce("component_id", "id").alias("known")
+        ), "grouped-buckets",
+    )
+    main = placed.groupBy("bucket", "known").agg(F.count("id").alias("texts")).groupBy("bucket").agg(
+        F.max_by("known", F.struct("texts", "known")).alias("main")
+    )
+    others = placed.join(main, "bucket").where("known <> main")
+    needed = others.groupBy("bucket").agg(_tasks(F.count("id"), F.sum("size")).alias("blocks"))
+    own = lambda n: F.pmod("deal", F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    row = ["id", "bucket", "known", "place"]
+    return (
+        others.join(needed, "bucket").select(*row, every("parts").alias("part"), own("blocks").alias("block"), F.lit(True).alias("resident"))
+        .unionByName(placed.join(needed, "bucket").select(
+            *row, own("parts").alias("part"), every("blocks").alias("block"), F.lit(False).alias("resident")))
+    )
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of equal and nearly equal texts.
 
@@ -212,38 +301,42 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     with intermediate_scope(spark):
         signed = materialize(
             source.withColumn("copy", F.unhex(F.md5("text")))
-            .mapInArrow(_sign, "doc_id long, copy binary, bands array<long>"), "signatures",
+            .mapInArrow(_sign, "doc_id long, copy binary, size long, bands array<long>"), "signatures",
         )
         known = signed.where("doc_id is not null")
         classes = known.groupBy("copy").agg(F.min("doc_id").alias("copy_of"))
         firsts = known.join(classes.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")
-        banded = firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("bucket")).where(
+        banded = firsts.select(F.col("doc_id").alias("id"), "size", F.explode("bands").alias("bucket")).where(
             "bucket is not null"
         )
         shared = (
-            banded.groupBy("bucket")
-            .agg(F.count("id").alias("texts"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("id").alias("least"))
-            .where("texts > 1")
-            .groupBy("texts", "members", "least").agg(F.min("bucket").alias("bucket"))
-            .select("bucket", "texts")
+            banded.groupBy("bucket").agg(
+                F.count("id").alias("texts"), F.sum("size").alias("runs"), F.bit_xor(F.xxhash64("id")).alias("members"),
+                F.min("id").alias("least"),
+            ).where("texts > 1")
+            .groupBy("texts", "runs", "members", "least").agg(F.min("bucket").alias("bucket"))
+            .select("bucket", "texts", _tasks(F.col("texts"), F.col("runs")).alias("parts"))
         )
-        parts = F.ceil(F.col("texts") / BUCKET_ROWS).cast("int")
         order = F.xxhash64("id", "bucket")
-        spread = (F.pmod(order, F.lit(1 << 30)) / (1 << 30)).alias("place")
-        dealt = (
-            banded.join(shared, "bucket").select("id", "bucket", "texts", parts.alias("parts"), order.alias("deal"), spread)
-            .withColumn("part", F.explode(
-                F.when(F.col("place") * F.col("texts") < ANCHORS, F.sequence(F.lit(0), F.col("parts") - 1))
-                .otherwise(F.array(F.pmod(F.shiftright("deal", 31), F.col("parts")).cast("int")))
-            ))
+        met = materialize(
+            banded.join(shared, "bucket").select(
+                "id", "bucket", "size", "texts", "parts", F.shiftright(order, 31).alias("deal"),
+                (F.pmod(order, F.lit(1 << 30)) / (1 << 30)).alias("place"),
+            ), "buckets",
         )
-        compared = (
-            dealt.select("id", "bucket", "part", "place")
-            .join(source.withColumnRenamed("doc_id", "id"), "id")
-            .repartition("bucket", "part").sortWithinPartitions("bucket", "part", "place", "id")
-            .select("id", "bucket", "part", "text").mapInArrow(_compare(similarity), "a long, b long")
+        anchor = F.col("place") * F.greatest(F.col("texts"), F.col("parts") * ANCHORS) < ANCHORS
+        dealt = met.select(
+            "id", "bucket", "place", F.lit(0).alias("block"), F.lit(None).cast("long").alias("known"), F.lit(False).alias("resident"),
+            F.explode(
+                F.when(anchor, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod("deal", F.col("parts")).cast("int")))
+            ).alias("part"),
         )
-        groups = component_ids(compared)
+        texts = source.withColumnRenamed("doc_id", "id")
+        groups = component_ids(_links(dealt, texts, similarity))
+        split = met.where("parts > 1")
+        if not split.isEmpty():
+            further = _links(_outside_main_group(split, groups), texts, similarity)
+            groups = component_ids(groups.toDF("a", "b").unionAll(further))
         named = classes.join(groups.withColumnRenamed("id", "copy_of"), "copy_of", "left").select(
             "copy", "copy_of", F.coalesce("component_id", "copy_of").alias("component_id")
         )
