@@ -6,7 +6,7 @@ import pytest
 
 from tests.duckdb_compare import assert_same_rows
 from turnstile.operators import classes, equipment, members, payments, quality
-from turnstile.operators import cancellation, changes, registration
+from turnstile.operators import accounts, cancellation, changes, registration
 from turnstile.plans import catalog, jobs
 
 CASES = {
@@ -67,6 +67,8 @@ CASES = {
     "dedupe_payments": jobs.DEDUPE_PAYMENTS_SQL,
     "table_scan": jobs.TABLE_SCAN_SQL,
     "class_fill_rate": classes.CLASS_FILL_RATE_SQL,
+    "merge_duplicate_members": accounts.DUPLICATE_MEMBERS_SQL,
+    "renew_memberships": accounts.RENEWALS_SQL,
     "status_changes": changes.STATUS_CHANGES_SQL,
     "strict_load_tables": jobs.STRICT_LOAD_TABLES_SQL,
     "load_tables": jobs.LOAD_TABLES_SQL,

@@ -47,6 +47,9 @@ def main(argv: list[str] | None = None) -> None:
     command("cancel-bookings", "as-of")
     command("front-desk-cycle", "cutoff", "as-of")
     command("register-members", "as-of")
+    command("load-valid-rows")
+    command("merge-duplicate-members")
+    command("renew-memberships", "as-of")
     command("purge-orphan-bookings")
     command("dedupe-payments")
     command("status-changes", "before", "after")
@@ -76,6 +79,12 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif c == "register-members":
         result = jobs.register_members(spark, args.input, args.output, args.as_of)
+    elif c == "load-valid-rows":
+        result = jobs.load_valid_rows(spark, args.input, args.output)
+    elif c == "merge-duplicate-members":
+        result = jobs.merge_duplicate_members(spark, args.input, args.output)
+    elif c == "renew-memberships":
+        result = jobs.renew_memberships(spark, args.input, args.output, args.as_of)
     elif c == "purge-orphan-bookings":
         result = jobs.purge_orphan_bookings(spark, args.input, args.output)
     elif c == "dedupe-payments":

@@ -92,7 +92,7 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _row_rules(table: str, rules: Iterable[str]) -> list[tuple[str, str, Column]]:
+def row_rules(table: str, rules: Iterable[str]) -> list[tuple[str, str, Column]]:
     """(rule, column, violated) triples of the row-level rules of one table."""
     out: list[tuple[str, str, Column]] = []
     rules = set(rules)
@@ -116,7 +116,7 @@ def row_rule_violations(
     Identical repeated rows give one output row (unless ``distinct`` is off
     because the caller removes repeats itself). NULL comparisons pass.
     """
-    checks = _row_rules(table, rules)
+    checks = row_rules(table, rules)
     if not checks:
         return None
     broken = F.array(

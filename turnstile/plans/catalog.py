@@ -412,6 +412,18 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.load_tables(spark, folder, _run(spark, "load_tables"))
 
 
+def load_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.load_valid_rows(spark, folder, _run(spark, "load_valid_rows"))
+
+
+def merge_duplicate_members(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.merge_duplicate_members(spark, folder, _run(spark, "merge_duplicate_members"))
+
+
+def renew_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.renew_memberships(spark, folder, _run(spark, "renew_memberships"), AS_OF)
+
+
 def strict_load_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.strict_load_tables(spark, folder, _run(spark, "strict_load_tables"))
 

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import timestamp_value, ts_lit
 from turnstile.functions.messages import admission_message, cancellation_message
-from turnstile.operators import admission, cancellation, changes, maintenance, quality, registration
+from turnstile.operators import accounts, admission, cancellation, changes, maintenance, quality, registration, valid_rows
 from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import ALL_TABLES, SCHEMAS, STATE_MAINTENANCE, STORED_TABLES
 from turnstile.sources.tables import Folders, Tables, once_per_key, read_table, require_columns, table_path, write_table
-from turnstile.sources.workspace import intermediate_scope, list_names, move_new, path_exists
+from turnstile.sources.workspace import intermediate_scope, list_names, materialize, move_new, path_exists
 
 OUTCOMES = "outcomes"
 
@@ -170,6 +170,43 @@ def register_members(spark: SparkSession, input_folder: Folders, output_folder:
     return log.select("request_id", "outcome", "member_id")
 
 
+def merge_duplicate_members(spark: SparkSession, input_folder: Folders, output_folder: str) -> DataFrame:
+    """Merge members that share an e-mail; write members, memberships, bookings and payments.
+
+    Returns per merged member ``member_id, kept_id`` and how many memberships, bookings
+    and payments moved to the kept one.
+    """
+    t = Tables(spark, input_folder)
+    with intermediate_scope(spark):
+        merged = materialize(accounts.duplicate_members(t.members), "merged-members")
+        owned = {name: getattr(t, name) for name in ("memberships", "bookings", "payments")}
+        log = _write_and_read(spark, accounts.rows_moved(merged, owned), output_folder, "merged_members")
+        write_table(t.members.join(merged.select(F.col("member_id").alias("id")), "id", "left_anti"), output_folder, "members")
+        for name, rows in owned.items():
+            moved = accounts.with_kept_members(rows, merged)
+            write_table(accounts.without_double_bookings(moved, merged) if name == "bookings" else moved, output_folder, name)
+    return log
+
+
+def renew_memberships(spark: SparkSession, input_folder: Folders, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
+    """Renew every membership about to expire; write memberships and payments with the new rows.
+
+    Returns one row per due member: the outcome, the new membership and its payment.
+    """
+    t = Tables(spark, input_folder)
+    with intermediate_scope(spark):
+        log = _write_and_read(
+            spark, accounts.renewals(t.members, t.memberships, t.plans, t.payments, as_of), output_folder, "renewals"
+        )
+        new_rows = accounts.renewal_rows(log, t.payment_methods, as_of)
+        for name, rows in new_rows.items():
+            write_table(getattr(t, name).unionByName(rows), output_folder, name)
+    paid = new_rows["payments"].select(F.col("id").alias("payment_id"), "paid_at")
+    return log.join(paid, "payment_id", "left").select(
+        "member_id", "outcome", "membership_id", "plan_id", "start_date", "end_date", "payment_id", "amount", "paid_at"
+    )
+
+
 def front_desk_cycle(
     spark: SparkSession,
     input_folder: str,
@@ -269,6 +306,24 @@ def strict_load_tables(spark: SparkSession, input_folder: str, output_folder: st
     )
 
 
+def load_valid_rows(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Write the rows that break no rule, as if inserted one at a time, and set the others apart.
+
+    Refused rows go to ``<output>/quarantine`` with all their columns and a ``reason``.
+    Returns ``table_name, row_id, reason`` of each.
+    """
+    source, quarantine = Tables(spark, input_folder), os.path.join(output_folder, "quarantine")
+    refused = []
+    for name in valid_rows.INSERT_ORDER:
+        require_columns(spark, input_folder, name)
+        rows = source.once(name)
+        kept_apart = valid_rows.refused_rows(rows, name, lambda parent: _typed(spark, output_folder, parent))
+        found = _write_and_read(spark, kept_apart, quarantine, name)
+        write_table(rows.join(found.select("id"), "id", "left_anti"), output_folder, name)
+        refused.append(found.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "reason"))
+    return reduce(DataFrame.unionAll, refused)
+
+
 def purge_orphan_bookings(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write bookings without orphans (one row per id); return the deleted keys and reasons."""
     t = Tables(spark, input_folder)
