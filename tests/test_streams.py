@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import sequential
+from turnstile import cli
 from turnstile.operators import admission, classes, maintenance
 from turnstile.sources.tables import Tables
 from turnstile.streaming import bookings_stream as bs
@@ -139,3 +140,14 @@ def test_streams_read_a_folder_of_part_files(spark, data_root, scratch_dir):
                    bs.stream_admit_bookings_of_folder, bs.stream_schedule_maintenance_of_folder):
         want = sorted(map(str, stream(spark, folder).collect()))
         assert want and sorted(map(str, stream(spark, written).collect())) == want
+
+
+def test_stream_commands_resume_from_their_checkpoint(spark, data_root, scratch_dir, capsys):
+    folder = os.path.join(data_root, "odd")
+    out = {name: os.path.join(scratch_dir, name) for name in ("ingest-bookings", "class-popularity", "admit-bookings")}
+    for _ in range(2):  # nothing new has arrived the second time
+        for name, target in out.items():
+            cutoff = ["--cutoff", CUTOFF.isoformat(" ")] if name == "admit-bookings" else []
+            cli.main([f"stream-{name}", "--input", folder, "--output", target, "--checkpoint", f"{target}-checkpoint", *cutoff])
+    said = capsys.readouterr().out.splitlines()
+    assert len(said) == 6 and said[:3] == said[3:] and not any(": 0 result rows" in line for line in said)

@@ -1,10 +1,12 @@
 """Command-line entry point: run a job or write a report.
 
 Run with ``spark-submit`` (or plain ``python``) so the cluster's settings,
-including ``spark.checkpoint.dir``, apply::
+including ``spark.checkpoint.dir``, apply. The stream commands handle the booking files that have
+arrived since the last run with the same checkpoint folder, then stop::
 
     spark-submit --py-files turnstile.zip turnstile/cli.py load-tables --input IN --output OUT
     python -m turnstile.cli process-bookings --input IN --output OUT --cutoff "2026-02-01 00:00:00"
+    python -m turnstile.cli stream-admit-bookings --input IN --output OUT --checkpoint CK --cutoff "2026-02-01 00:00:00"
     python -m turnstile.cli report class_popularity --input IN --output OUT
 """
 
@@ -15,6 +17,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from turnstile.plans import catalog, jobs
+from turnstile.sources.tables import Tables
+from turnstile.streaming import bookings_stream
 
 
 def _session(web_ui: bool) -> SparkSession:
@@ -53,6 +57,10 @@ def main(argv: list[str] | None = None) -> None:
     command("purge-orphan-bookings")
     command("dedupe-payments")
     command("status-changes", "before", "after")
+    command("stream-ingest-bookings", "checkpoint")
+    command("stream-class-popularity", "checkpoint")
+    p = command("stream-admit-bookings", "checkpoint", "cutoff")
+    p.add_argument("--threshold", type=int, default=catalog.MAINTENANCE_THRESHOLD)
     report = sub.add_parser("report", help="write one packaged report as Parquet")
     report.add_argument("name")
     report.add_argument("--input", required=True)
@@ -91,6 +99,17 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.dedupe_payments(spark, args.input, args.output)
     elif c == "status-changes":
         result = jobs.status_changes(spark, args.input, args.output, args.before, args.after)
+    elif c == "stream-ingest-bookings":
+        result = bookings_stream.ingest_bookings(spark, args.input, args.output, args.checkpoint)
+    elif c == "stream-class-popularity":
+        result = bookings_stream.class_popularity_stream(
+            spark, args.input, Tables(spark, args.input), args.output, args.checkpoint
+        )
+    elif c == "stream-admit-bookings":
+        bookings_stream.admission_stream(
+            spark, args.input, Tables(spark, args.input), args.output, args.checkpoint, args.cutoff, args.threshold
+        )
+        result = bookings_stream.admission_outcomes(spark, args.output)
     else:
         getattr(catalog, args.name)(spark, args.input).write.mode("overwrite").parquet(args.output)
         return
