@@ -124,6 +124,12 @@ def test_repeated_lines_match_all_pairs(spark):
     assert want and {tuple(r) for r in line_dedup.repeated_lines(df).collect()} == want
 
 
+def test_short_lines_go_when_equal(spark):
+    rows = [(1, "Yes.\n\nNo 1\n\n\r"), (2, "No 2\n\nYes. \n\r\n7"), (3, "7\nYes.")]
+    got = {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(2, 2), (3, 0), (3, 1)}
+
+
 def test_line_dedup_keeps_rows_and_columns(docs, texts):
     cleaned = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
     assert len(cleaned) == len(texts) and cleaned[50].text == "" and cleaned[55].text is None

@@ -1,7 +1,8 @@
 """Removal of lines that repeat an earlier line, exactly or but for one character.
 
 Lines are ordered by document id and line number. A line goes if an earlier one
-is equal or within one insertion, deletion or replacement of a character.
+is equal or, among lines of ``LEAST_CHARS`` and more, within one insertion, deletion or
+replacement of a character. Blank lines part paragraphs and always stay.
 
 Equal lines are grouped by their hash and the earliest stays. The different lines
 that remain are joined by their deletion neighbourhoods: with one character left
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from turnstile.llm.texts import mix, powers
 from turnstile.sources.workspace import intermediate_scope, materialize
 
-#: Shorter lines ("Yes.", a number) say too little to count as copied.
+#: Shorter lines go only if they are equal: one character makes another word or number of them.
 LEAST_CHARS = 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -40,7 +41,7 @@ def _line_rows(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line_no", "line"),
-    ).withColumn("line", F.rtrim("line")).where(F.char_length("line") >= LEAST_CHARS)
+    ).withColumn("line", F.rtrim("line")).where(F.col("line").rlike(r"[^\s\p{Z}]"))
 
 
 def _half_keys(line: Column) -> Column:
@@ -96,8 +97,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, numbered from 0.
 
-    Lines are compared without trailing white space. Lines under 20 characters and
-    rows without an id are never repeated ones; NULL and empty texts have no lines.
+    Lines are compared without trailing white space. Blank lines and rows without
+    an id are never repeated ones; NULL and empty texts have no lines.
     """
     with intermediate_scope(docs.sparkSession):
         lines = _line_rows(docs)
@@ -106,7 +107,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         known = materialize(
             lines.select(
                 F.xxhash64("line").alias("hash"), F.crc32(F.encode("line", "utf-8")).alias("check"),
-                place.alias("place"), _half_keys(F.col("line")).alias("halves"),
+                place.alias("place"), F.when(F.char_length("line") >= LEAST_CHARS, _half_keys(F.col("line"))).alias("halves"),
             ), "line-hashes",
         )
         firsts = materialize(
