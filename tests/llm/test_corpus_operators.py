@@ -102,6 +102,16 @@ def within_one_edit(a, b):
     return len(b) - len(a) <= 1 and a[k + (len(a) == len(b)) :] == b[k + 1 :]
 
 
+def within_one_small_word(a, b):
+    x, y = sorted((a.split(" "), b.split(" ")), key=len)
+    k = next((k for k in range(len(x)) if x[k] != y[k]), len(x))
+    if len(y) - len(x) > 1 or x[k + (len(x) == len(y)) :] != y[k + 1 :]:
+        return False
+    if len(x) == len(y):
+        return k == len(x) or all(len(w[k]) * 10 <= len(" ".join(w)) for w in (x, y))
+    return len(y[k]) * 10 <= len(" ".join(y))
+
+
 def test_repeated_lines_match_all_pairs(spark):
     rnd = random.Random(2)
     pool, rows = [words(rnd, 5) for _ in range(40)], []
@@ -117,13 +127,32 @@ def test_repeated_lines_match_all_pairs(spark):
         for n, line in enumerate(text.split("\n")):
             line = line.rstrip(" ")
             if len(line) >= line_dedup.LEAST_CHARS:
-                if any(within_one_edit(line, other) for other in seen):
+                if any(within_one_edit(line, other) or within_one_small_word(line, other) for other in seen):
                     want.add((k, n))
                 seen.append(line)
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     assert want and {tuple(r) for r in line_dedup.repeated_lines(df).collect()} == want
 
 
+def test_lines_with_one_other_word_match_all_pairs(spark):
+    rnd = random.Random(6)
+    pool, rows = [words(rnd, n) for n in (1, 2, 5, 9, 10, 14, 15, 30, 31, 60)], []
+    for k in range(150):
+        line = rnd.choice(pool).split(" ")
+        for _ in range(rnd.choice([1, 1, 1, 2])):
+            at, other = rnd.randrange(len(line)), rnd.choice(["a", "1999", "2024", "another", "considerably"])
+            line[at : at + rnd.choice([0, 1])] = rnd.choice([[other], [other], []])
+        rows.append((k, " ".join(line)))
+    want = {
+        k for k, line in rows if any(
+            line == other or min(len(line), len(other)) >= line_dedup.LEAST_CHARS
+            and (within_one_edit(line, other) or within_one_small_word(line, other)) for _, other in rows[:k]
+        ) and line.strip()
+    }
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert 20 < len(want) < 140 and {r.doc_id for r in line_dedup.repeated_lines(df).collect()} == want
+
+
 def test_short_lines_go_when_equal(spark):
     rows = [(1, "Yes.\n\nNo 1\n\n\r"), (2, "No 2\n\nYes. \n\r\n7"), (3, "7\nYes.")]
     got = {tuple(r) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}

@@ -1,26 +1,33 @@
-"""Removal of lines that repeat an earlier line, exactly or but for one character.
+"""Removal of lines that repeat an earlier line, exactly or but for one character or word.
 
-Lines are ordered by document id and line number. A line goes if an earlier one
-is equal or, among lines of ``LEAST_CHARS`` and more, within one insertion, deletion or
-replacement of a character. Blank lines part paragraphs and always stay.
+Lines are ordered by document id and line number. A line goes if an earlier one is equal.
+Among lines of ``LEAST_CHARS`` and more, it also goes if an earlier one differs
+
+- by one insertion, deletion or replacement of a character, or
+- by one word that was inserted, left out or replaced, and that takes at most a tenth
+  (``WORD_SHARE``) of the line it stands in. So the longer a line, the more may differ.
+
+Blank lines part paragraphs and always stay.
 
 Equal lines are grouped by their hash and the earliest stays. The different lines
-that remain are joined by their deletion neighbourhoods: with one character left
-out, two lines within one edit of each other become equal, so each line emits the
-hashes of these variants and equal hashes meet.
-
-- All variants of a line come from leaving out one character of its first or its
-  second half. Lines that share neither half with another line have no partner,
-  and only the others emit their variants. This changes no result.
-- Equal variants that lack the same position are replacements of one character. All
-  of them are within one edit of each other, so each is compared with the earliest
-  only. Variants equal to a whole line are insertions, and meet that one line.
-  No pair within a group is emitted, so a very common line costs no more than others.
-- Each match is confirmed by the edit distance of the two lines.
+that remain are joined by their deletion neighbourhoods: with one character or word
+left out, two near lines become equal, so each line emits the hashes of these variants
+and equal hashes meet.
+
+- All variants of a line come from leaving out a part of its first or its second half.
+  Lines that share neither half with another line have no partner, and only the others
+  emit their variants. This changes no result.
+- Equal variants that lack the same position are replacements of one character or word.
+  All of them are near each other, so each is compared with the earliest only. Variants
+  equal to a whole line are insertions, and meet that one line. No pair within a group
+  is emitted, so a very common line costs no more than others.
+- Each match is confirmed by the edit distance of the two lines, whose bound grows with
+  their length.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +40,8 @@ from turnstile.sources.workspace import intermediate_scope, materialize
 
 #: Shorter lines go only if they are equal: one character makes another word or number of them.
 LEAST_CHARS = 20
+#: A word that differs takes at most one part in so many of its line's characters.
+WORD_SHARE = 10
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,39 +54,55 @@ def _line_rows(docs: DataFrame) -> DataFrame:
 
 
 def _half_keys(line: Column) -> Column:
-    """What a line shares with any line within one edit: a half, for its own and the next lower length.
+    """What a line shares with any near line: a half, for its own and the next lower length.
 
-    ``shorter`` lengths are those of the shorter line of a pair. The first half is
-    counted from the start and the second from the end, so that an edit in one
-    half leaves the other in place.
+    Lengths are counted in characters and in words. ``shorter`` lengths are those of
+    the shorter line of a pair. The first half is counted from the start and the second
+    from the end, so that an edit in one half leaves the other in place. Neither is
+    empty; those of a single word are that word.
     """
-    length = F.char_length(line)
+    chars = F.char_length(line)
+    words = chars - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     keys = []
-    for longer in (0, 1):
-        shorter = length - longer
-        head = F.floor(shorter / 2).cast("int")
-        tail = (shorter - head).cast("int")
-        for half, rest in ((1, F.substring(line, F.lit(1), head)), (0, F.substring(line, length - tail + 1, tail))):
-            keys.append(F.struct(
-                F.xxhash64(F.lit(half), shorter, rest).alias("key"), F.lit(half).alias("half"), F.lit(longer).alias("longer")
-            ))
+    for by_word, length in ((False, chars), (True, words)):
+        for longer in (0, 1):
+            shorter = length - longer
+            head = F.greatest(F.floor(shorter / 2).cast("int"), F.lit(1))
+            tail = F.greatest(shorter - head, F.lit(1))
+            if by_word:
+                first, second = (F.call_function("substring_index", line, F.lit(" "), n) for n in (head, -tail))
+            else:
+                first, second = F.substring(line, F.lit(1), head), F.substring(line, length - tail + 1, tail)
+            for half, rest in ((1, first), (0, second)):
+                keys.append(F.struct(
+                    F.xxhash64(F.lit(by_word), F.lit(half), shorter, rest).alias("key"), F.lit(by_word).alias("by_word"),
+                    F.lit(half).alias("half"), F.lit(longer).alias("longer"),
+                ))
     return F.array(*keys)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each line without one character of the given half, and of the whole line."""
+    """Hashes of each line without one character or word of the given half, and of the whole line."""
     for batch in batches:
-        lines, halves, longer = (batch.column(c).to_pylist() for c in ("line", "half", "longer"))
+        lines, by_word, halves, longer = (batch.column(c).to_pylist() for c in ("line", "by_word", "half", "longer"))
         rows, hashes, places = [], [], []
         for k, line in enumerate(lines):
-            codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+            if by_word[k]:
+                parts = line.split(" ")
+                codes = np.array([zlib.crc32(part.encode("utf-8", "surrogatepass")) for part in parts], np.uint64)
+                small = np.array([len(part) * WORD_SHARE <= len(line) for part in parts])
+            else:
+                codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+                small = np.ones(len(codes), bool)
             scale = powers(len(codes) + 1)
             values = mix(codes + _STEP)
             upto = np.concatenate([[np.uint64(0)], np.cumsum(values * scale[:-1], dtype=np.uint64)])
-            # Characters after the gap move one place down: their sum with the next lower powers.
+            # Parts after the gap move one place down: their sum with the next lower powers.
             after = np.concatenate([np.cumsum((values[1:] * scale[:-2])[::-1], dtype=np.uint64)[::-1], [np.uint64(0)]])
-            head = (len(codes) - longer[k]) // 2
-            gap = np.arange(head, len(codes)) if halves[k] else np.arange(0, len(codes) - (len(codes) - longer[k] - head))
+            head = max((len(codes) - longer[k]) // 2, 1)
+            tail = max(len(codes) - longer[k] - head, 1)
+            gap = np.arange(head, len(codes)) if halves[k] else np.arange(0, len(codes) - tail)
+            gap = gap[small[gap]]
             without = mix(upto[gap] + after[gap])
             if longer[k]:
                 found, place = without, np.full(len(gap), -1)  # may equal a whole line
@@ -94,6 +119,15 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _most_edits(line: Column, other: Column) -> Column:
+    """The edits that one small word makes at most, with the space beside it."""
+    def longest(text: Column) -> Column:
+        return F.array_max(F.transform(F.split(text, " "), F.char_length))
+
+    share = F.floor(F.greatest(F.char_length(line), F.char_length(other)) / WORD_SHARE)
+    return (F.least(share, F.greatest(longest(line), longest(other))) + 1).cast("int")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, numbered from 0.
 
@@ -104,21 +138,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         lines = _line_rows(docs)
         place = F.struct("doc_id", "line_no")
         # One row for each different line, known by two hashes, where it stands first.
-        known = materialize(
+        firsts = materialize(
             lines.select(
                 F.xxhash64("line").alias("hash"), F.crc32(F.encode("line", "utf-8")).alias("check"),
                 place.alias("place"), F.when(F.char_length("line") >= LEAST_CHARS, _half_keys(F.col("line"))).alias("halves"),
-            ), "line-hashes",
-        )
-        firsts = materialize(
-            known.groupBy("hash", "check").agg(F.min_by("halves", "place").alias("halves"), F.min("place").alias("place")),
+            ).groupBy("hash", "check").agg(F.min_by("halves", "place").alias("halves"), F.min("place").alias("place")),
             "first-lines",
         )
-        copies = known.join(firsts.select("place", F.lit(True).alias("first")), "place", "left").where("first is null")
+        copies = lines.select(place.alias("place")).join(firsts.select("place"), "place", "left_anti")
 
         halves = firsts.select("place", F.inline("halves"))
         shared = halves.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a <> b")
-        partnered = halves.join(shared.select("key"), "key", "left_semi").select("place", "half", "longer").distinct()
+        partnered = halves.join(shared.select("key"), "key", "left_semi").select("place", "by_word", "half", "longer").distinct()
         located = lines.select(place.alias("place"), "line")
         close = materialize(partnered.join(located, "place"), "partnered-lines")
 
@@ -127,7 +158,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                 _variants, "place struct<doc_id: long, line_no: int>, longer int, variant long, gap long"
             ), "variants",
         )
-        # Replacements: the earliest line that lacks the same character at the same position.
+        # Replacements: the earliest line that lacks the same part at the same position.
         # Insertions: a whole line meets the earliest longer one, longer ones meet the whole line.
         earliest = variants.groupBy("variant", "gap").agg(
             F.min("place").alias("any"), F.count("place").alias("lines"),
@@ -142,7 +173,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         near = (
             pairs.join(texts, "place")
             .join(texts.select(F.col("place").alias("earlier"), F.col("line").alias("other")), "earlier")
-            .where(F.levenshtein("line", "other", 1) >= 0)
+            .where(F.call_function("levenshtein", F.col("line"), F.col("other"), _most_edits(F.col("line"), F.col("other"))) >= 0)
         )
         gone = copies.select("place").unionAll(near.select("place")).distinct()
         return materialize(gone.select("place.doc_id", "place.line_no"), "repeated-lines", keep=True)
