@@ -241,6 +241,18 @@ def test_main_text_of_pages():
     assert page_text.main_text("") == page_text.main_text("<script>x") == ""
 
 
+def test_wrappers_of_the_main_text_stay():
+    body = "<p>A first paragraph that is long enough to count.</p><p>And a second one that is just as long as that.</p>"
+    text = "A first paragraph that is long enough to count. And a second one that is just as long as that."
+    aside = '<div class="sidebar"><a href=x>Other</a></div>'
+    for page in (
+        f'<body><div class="site has-sidebar"><article>{body}</article>{aside}</div>', f'<div class="no-sidebar">{body}{aside}</div>',
+        f'<article><div class="elementor-widget-container">{body}</div></article>', f"<body><form><div>{body}</div>{aside}</form>",
+        f"<html><head><title>T</title><body>{body}", f"<head><title>T</title><div>{body}</div>",
+    ):
+        assert page_text.main_text(page) == text
+
+
 def test_personal_data_spans():
     # Addresses and numbers are made up for the test.
     text = "é mail a.b@c.example, host 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (212) 555-0100, GB82 WEST 1234 5698 7654 32"

@@ -9,9 +9,10 @@ and a threshold set by the page's own spread clusters the lines into content and
 
 The content region is the smallest element that holds nearly all content text, or
 the article or main element among those that do; its lines are the result, short ones
-included. Elements that never are main text
-(scripts, forms, navigation, adverts, comments of readers and the like) are cut by tag
-name and by the words of their class, id and role, wherever they stand.
+included. Elements that never are main text (scripts, navigation and the like) are cut by
+tag name, wherever they stand. Forms, and elements whose class, id or role speaks of adverts,
+comments of readers and the like, are cut too, unless they hold most of the content text: of
+the article and main elements if there are any, else of the page. Those wrap the main text.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from pyspark.sql import DataFrame
 
 #: Elements whose text is never main text.
 SKIPPED = frozenset(
-    "script style noscript template nav header footer aside form button select textarea iframe svg head title dialog menu".split()
+    "script style noscript template nav header footer aside button select textarea iframe svg head title dialog menu".split()
 )
+#: What may stand in a page's head; anything else starts its body.
+_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements that don't end a block of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
@@ -58,6 +61,7 @@ class _Lines(HTMLParser):
         self.tags: list[int] = []
         self.paths: list[tuple[int, ...]] = []  # the regions that hold a line, outermost first
         self.whole: set[int] = set()  # regions that mark an article as such
+        self.doubtful: set[int] = set()  # regions that go unless they wrap the main text
         self.open: list[tuple[str, int, bool]] = []  # name, number, whether its text is skipped
         self.parts: list[str] = []
         self.count = 0
@@ -75,10 +79,20 @@ class _Lines(HTMLParser):
     def _close(self, place: int) -> None:
         del self.open[place:]
 
+    def _end_head(self, nested: bool = False) -> None:
+        """Close the head if it is the innermost open element, or wherever it is open."""
+        for place in range(len(self.open) - 1, -1, -1):
+            if self.open[place][0] == "head":
+                self._close(place)
+            if not nested:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.count += 1
         if tag not in INLINE:
             self.end_line()
+        if tag not in _HEAD:
+            self._end_head(tag == "body")
         if tag in VOID:
             return
         if tag in SELF_CLOSING:
@@ -90,10 +104,11 @@ class _Lines(HTMLParser):
                     break
         self.made += 1
         skipped = bool(self.open) and self.open[-1][2] or tag in SKIPPED
-        if not skipped and attrs and tag not in _KEPT:
-            skipped = any(
-                value and (name in ("class", "id", "role") and _NAMES.search(value)) or name == "hidden" for name, value in attrs
-            )
+        if not skipped and tag not in _KEPT:
+            named = tag == "form" or any(value and name in ("class", "id", "role") and _NAMES.search(value) for name, value in attrs)
+            skipped = any(name == "hidden" for name, _ in attrs) or named and (tag in INLINE or tag in _TEXT_BLOCKS)
+            if named and not skipped:
+                self.doubtful.add(self.made)
         if tag in ("article", "main"):
             self.whole.add(self.made)
         self.open.append((tag, self.made, bool(skipped)))
@@ -110,6 +125,8 @@ class _Lines(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if not (self.open and self.open[-1][2]):
             self.parts.append(data)
 
@@ -121,17 +138,47 @@ def _smoothed(values: np.ndarray) -> np.ndarray:
     return np.convolve(padded, kernel / kernel.sum(), mode="valid")
 
 
+def _content(page: _Lines) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each line, and whether its smoothed ratio makes it content."""
+    sizes = np.array([len(t) for t in page.texts], float)
+    ratio = _smoothed(sizes / np.maximum(page.tags, 1))
+    return sizes, ratio >= min(ratio.std(), ratio.max())
+
+
+def _drop_doubtful(page: _Lines) -> None:
+    """Take out the lines of doubtful regions that don't hold most of the content text."""
+    sizes, content = _content(page)
+    sizes = np.where(content, sizes, 0.0)
+    marked = np.array([not page.whole.isdisjoint(path) for path in page.paths])
+    if sizes[marked].any():
+        sizes = np.where(marked, sizes, 0.0)
+    held = dict.fromkeys(page.doubtful, 0.0)
+    for path, size in zip(page.paths, sizes, strict=True):
+        for number in page.doubtful.intersection(path):
+            held[number] += size
+    gone = {number for number, size in held.items() if 2 * size <= sizes.sum()}
+    texts, tags, paths, count = [], [], [], 0
+    for text, taken, path in zip(page.texts, page.tags, page.paths, strict=True):
+        count += taken
+        if gone.isdisjoint(path):
+            texts.append(text)
+            tags.append(count)
+            paths.append(path)
+            count = 0
+    page.texts, page.tags, page.paths = texts, tags, paths
+
+
 def main_text(html: str) -> str:
     """The blocks of the content region, each with single spaces, joined by a space."""
     page = _Lines()
     page.feed(html)
     page.close()
     page.end_line()
+    if page.texts and page.doubtful:
+        _drop_doubtful(page)
     if not page.texts:
         return ""
-    sizes = np.array([len(t) for t in page.texts], float)
-    ratio = _smoothed(sizes / np.maximum(page.tags, 1))
-    content = ratio >= min(ratio.std(), ratio.max())
+    sizes, content = _content(page)
     # The deepest element that holds the wanted share of the content text.
     held: dict[int, float] = {}
     for path, size in zip(page.paths, np.where(content, sizes, 0.0), strict=True):
