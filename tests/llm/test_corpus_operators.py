@@ -253,6 +253,16 @@ def test_wrappers_of_the_main_text_stay():
         assert page_text.main_text(page) == text
 
 
+def test_title_lead_and_short_sections_stay():
+    long = "".join(f"<p>Paragraph {k} of the body is long enough to hold most of what the page says.</p>" for k in range(12))
+    page = (
+        "<body><ul><li><a href=x>Home</a><li><a href=y>News</a></ul><div><h1>Title</h1><div>The lead says it in short.</div>"
+        f"<div>{long}</div><div><h2>More</h2><p>A last section of one sentence.</p></div></div>"
+    )
+    text = page_text.main_text(page)
+    assert text.startswith("Title The lead says it in short. Paragraph 0") and text.endswith("More A last section of one sentence.")
+
+
 def test_personal_data_spans():
     # Addresses and numbers are made up for the test.
     text = "é mail a.b@c.example, host 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111, 4111 1111 1111 1112, +1 (212) 555-0100, GB82 WEST 1234 5698 7654 32"

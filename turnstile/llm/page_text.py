@@ -7,9 +7,10 @@ and many tags, articles the reverse. The ratios are smoothed along the page by a
 Gaussian, so that a short paragraph inside an article profits from its neighbours,
 and a threshold set by the page's own spread clusters the lines into content and rest.
 
-The content region is the smallest element that holds nearly all content text, or
-the article or main element among those that do; its lines are the result, short ones
-included. Elements that never are main text (scripts, navigation and the like) are cut by
+The content region is the article or main element that holds nearly all content text. If
+there is none, it is the smallest element that does, widened to its parents as long as they
+add nothing but content and headings, such as a title, a lead or a short section beside the
+body. The region's lines are the result, short ones included. Elements that never are main text (scripts, navigation and the like) are cut by
 tag name, wherever they stand. Forms, and elements whose class, id or role speaks of adverts,
 comments of readers and the like, are cut too, unless they hold most of the content text: of
 the article and main elements if there are any, else of the page. Those wrap the main text.
@@ -47,6 +48,7 @@ _NAMES = re.compile(
 _KEPT = frozenset(("html", "body", "main", "article"))
 #: Elements that are a block of text themselves, so never the region around the blocks.
 _TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption summary address".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIGMA = 1.0
 #: Part of the content text that the content region must hold.
 REGION_SHARE = 0.9
@@ -63,6 +65,7 @@ class _Lines(HTMLParser):
         self.whole: set[int] = set()  # regions that mark an article as such
         self.doubtful: set[int] = set()  # regions that go unless they wrap the main text
         self.open: list[tuple[str, int, bool]] = []  # name, number, whether its text is skipped
+        self.headings: list[bool] = []
         self.parts: list[str] = []
         self.count = 0
         self.made = 0
@@ -72,6 +75,7 @@ class _Lines(HTMLParser):
         if text:
             self.texts.append(text)
             self.tags.append(self.count)
+            self.headings.append(any(tag in _HEADINGS for tag, _, _ in self.open))
             self.paths.append(tuple(n for tag, n, _ in self.open if tag not in INLINE and tag not in _TEXT_BLOCKS))
             self.count = 0
         self.parts.clear()
@@ -157,15 +161,16 @@ def _drop_doubtful(page: _Lines) -> None:
         for number in page.doubtful.intersection(path):
             held[number] += size
     gone = {number for number, size in held.items() if 2 * size <= sizes.sum()}
-    texts, tags, paths, count = [], [], [], 0
-    for text, taken, path in zip(page.texts, page.tags, page.paths, strict=True):
+    texts, tags, paths, headings, count = [], [], [], [], 0
+    for text, taken, path, heading in zip(page.texts, page.tags, page.paths, page.headings, strict=True):
         count += taken
         if gone.isdisjoint(path):
             texts.append(text)
             tags.append(count)
             paths.append(path)
+            headings.append(heading)
             count = 0
-    page.texts, page.tags, page.paths = texts, tags, paths
+    page.texts, page.tags, page.paths, page.headings = texts, tags, paths, headings
 
 
 def main_text(html: str) -> str:
@@ -188,7 +193,14 @@ def main_text(html: str) -> str:
     around = [number for number, size in held.items() if size >= least]
     if not around:
         return " ".join(page.texts)
-    region = max((number for number in around if number in page.whole), default=max(around))
+    region = max((number for number in around if number in page.whole), default=0)
+    if not region:
+        region = max(around)
+        wanted = content | np.array(page.headings)
+        for parent in sorted(around, reverse=True)[1:]:
+            if not all(wanted[k] for k, path in enumerate(page.paths) if parent in path and region not in path):
+                break
+            region = parent
     return " ".join(text for text, path in zip(page.texts, page.paths, strict=True) if region in path)
 
 
