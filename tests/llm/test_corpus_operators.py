@@ -287,9 +287,17 @@ def test_licence_notices(spark):
     rows = [(k, words(rnd, 40)) for k in range(60)] + [
         (60, "Some text.\nLicensed under the Apache License, Version 2.0."), (61, "Released under the MIT License."),
         (62, "The licence of the driver was checked at the border."), (63, None), (64, ""),
+        (65, "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as "
+             "published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."),
+        (66, "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following "
+             "conditions\nare met:"),
+        (67, "Licensed under the Apache License, Version 2.0. Released under the MIT License."),
+        (68, "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ]
     got = {r.doc_id: r.families for r in licences.licence_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {k: {60: ["apache"], 61: ["mit"]}.get(k, []) for k in range(65)}
+    assert got == {k: {
+        60: ["apache"], 61: ["mit"], 65: ["gpl"], 66: ["bsd"], 67: ["apache", "mit"], 68: ["cc-by-nc"],
+    }.get(k, []) for k in range(69)}
 
 
 def test_empty_tables(spark, docs):

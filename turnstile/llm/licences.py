@@ -1,14 +1,20 @@
 """Licence notices in texts: a trained paragraph classifier, confirmed by templates.
 
-Paragraphs (lines) are described by their one- and two-word n-grams. A multinomial
+A notice may be wrapped over lines. So each line is a paragraph, and so is each run of up to
+``WRAPPED_LINES`` lines that no blank line parts. What a single line or a shorter run
+already tells is reported there only.
+
+Paragraphs are described by their one- and two-word n-grams. A multinomial
 logistic regression with a sparsity penalty tells the licence families and the class
 ``unknown`` apart. It is trained on the notices below and on a bounded sample of the
 corpus's own paragraphs for ``unknown``, and its probabilities are calibrated on
 examples that it was not fitted on: they are raised to the power that makes the held-out
-labels most likely, and a family below ``LEAST_PROBABILITY`` counts as unknown.
+labels most likely. A paragraph may name several families, so each is weighed against
+``unknown`` alone, and counts from ``LEAST_PROBABILITY`` on.
 
 A prediction stands if the paragraph also holds enough of the three-word runs of one of
-the family's notices. Such a paragraph has to hold the words of a notice, so paragraphs
+the family's notices, and not only runs that a more probable family's notices hold
+as well: the notices of related licences share most of their words. Such a paragraph has to hold the words of a notice, so paragraphs
 without any of the words that every notice has one of are settled by a plain filter.
 
 Everything runs as DataFrame operations inside the JVM.
@@ -77,6 +83,10 @@ LEAST_PROBABILITY = 0.5
 #: Part of a notice's three-word runs that confirm a prediction.
 TEMPLATE_SHARE = 0.6
 FEATURES = 1 << 12
+#: Lines that the longest notice takes when it is wrapped at a narrow width.
+WRAPPED_LINES = 5
+#: Longer lines are not wrapped ones.
+WRAPPED_CHARS = 120
 
 
 def _words(text: Column) -> Column:
@@ -94,6 +104,26 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line_no", "paragraph"))
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Every line, and every run of wrapped lines from a line on, with the number of ``lines``.
+
+    Leading comment signs of a line are no words, so they don't part a notice.
+    """
+    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
+    cued = docs.where(_cued("text")).select("doc_id", lines.alias("all"))
+    placed = cued.select("doc_id", "all", F.posexplode("all").alias("line_no", "paragraph"))
+
+    def joined(n: int) -> Column:
+        run = F.slice("all", F.col("line_no") + 1, n)
+        whole = (F.size(run) == n) & F.forall(run, lambda x: (F.trim(x) != "") & (F.char_length(x) <= WRAPPED_CHARS))
+        return F.when(whole, F.array_join(run, " "))
+
+    runs = F.array(F.struct(F.lit(1).alias("lines"), F.col("paragraph")), *[
+        F.struct(F.lit(n).alias("lines"), joined(n).alias("paragraph")) for n in range(2, WRAPPED_LINES + 1)
+    ])
+    return placed.select("doc_id", "line_no", F.inline(runs)).where("paragraph is not null")
+
+
 def _examples(spark: SparkSession) -> DataFrame:
     """Labelled paragraphs: each notice alone, and with words before or behind it."""
     named = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
@@ -149,6 +179,7 @@ def _cued(column: str) -> str:
 def licence_notices(docs: DataFrame) -> DataFrame:
     """Confirmed licence notices: ``doc_id``, ``line_no``, ``family``, ``probability``, ``template_share``.
 
+    ``line_no`` is the first line of a wrapped notice.
     Reads the whole ``text`` of every row; NULL and empty texts have no notices. Repeated
     rows are reported as often as they occur; other columns are ignored.
     """
@@ -162,19 +193,35 @@ def licence_notices(docs: DataFrame) -> DataFrame:
         F.struct(F.lit(row["family"]), F.array(*[F.array(*[F.lit(r) for r in runs]) for runs in row["all"]]))
         for row in templates.groupBy("family").agg(F.collect_list("runs").alias("all")).collect()
     ]))
-    paragraphs = _paragraphs(docs).where(_cued("paragraph")).withColumn("words", _words(F.col("paragraph")))
-    scored = model.transform(paragraphs).select("doc_id", "line_no", "words", vector_to_array("probability").alias("p"))
-    powered = scored.withColumn("p", F.transform("p", lambda x: F.pow(x, F.lit(power))))
-    best = F.array_max("p")
-    predicted = powered.select(
-        "doc_id", "line_no", _runs(F.col("words")).alias("runs"),
-        F.element_at(F.array(*[F.lit(f) for f in families]), F.array_position("p", best).cast("int")).alias("family"),
-        (best / F.aggregate("p", F.lit(0.0), lambda s, x: s + x)).alias("probability"),
-    ).where((F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY))
-    share = F.array_max(F.transform(
-        by_family[F.col("family")], lambda runs: F.size(F.array_intersect(runs, F.col("runs"))) / F.size(runs)
+    paragraphs = _wrapped(docs).where(_cued("paragraph")).withColumn("words", _words(F.col("paragraph")))
+    scored = model.transform(paragraphs).select("doc_id", "line_no", "lines", "words", vector_to_array("probability").alias("p"))
+    powered = scored.withColumn("p", F.transform("p", lambda x: F.pow(x, F.lit(power)))).withColumn("runs", _runs(F.col("words")))
+    named = F.array(*[F.struct(
+        F.lit(family).alias("family"), F.col("p")[k].alias("weight"), (F.col("p")[k] / (F.col("p")[k] + F.col("p")[0])).alias("probability"),
+    ) for k, family in enumerate(families) if k])
+    likely = powered.withColumn("named", F.filter(named, lambda x: x["probability"] >= LEAST_PROBABILITY)).where(F.size("named") > 0)
+    confirmed = likely.withColumn("named", F.filter(F.transform("named", lambda x: F.struct(
+        x["family"].alias("family"), x["weight"].alias("weight"), x["probability"].alias("probability"),
+        F.array_max(F.transform(
+            by_family[x["family"]], lambda runs: F.size(F.array_intersect(runs, F.col("runs"))) / F.size(runs)
+        )).alias("template_share"),
+        F.array_intersect(F.flatten(by_family[x["family"]]), F.col("runs")).alias("held"),
+    )), lambda x: x["template_share"] >= TEMPLATE_SHARE))
+    own = F.filter("named", lambda x: ~F.exists("named", lambda y: (y["weight"] > x["weight"]) & (
+        F.size(F.array_except(x["held"], y["held"])) == 0
+    )))
+    found = materialize(
+        confirmed.select("doc_id", "line_no", "lines", F.inline(own)).drop("weight", "held"), "found-licences"
+    )
+    # A run of lines tells nothing new if a shorter one within it, or an equally long one before, names the family.
+    spans = found.groupBy("doc_id", "family").agg(F.collect_set(F.struct("lines", "line_no")).alias("spans"))
+    first, end = F.col("line_no"), F.col("line_no") + F.col("lines")
+    told = F.exists("spans", lambda s: (s["line_no"] < end) & (s["line_no"] + s["lines"] > first) & (
+        (s["lines"] < F.col("lines")) | (s["lines"] == F.col("lines")) & (s["line_no"] < first)
     ))
-    return predicted.withColumn("template_share", share).where(F.col("template_share") >= TEMPLATE_SHARE).drop("runs")
+    return found.join(spans, ["doc_id", "family"]).where((F.col("lines") == 1) | ~told).select(
+        "doc_id", "line_no", "family", "probability", "template_share"
+    )
 
 
 def licence_report(docs: DataFrame) -> DataFrame:
