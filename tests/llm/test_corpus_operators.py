@@ -274,6 +274,14 @@ def test_personal_data_spans():
     assert personal_data.find_spans("") == [] and personal_data.find_spans("1" * 50_000) == []
 
 
+def test_accounts_end_where_their_country_says():
+    # Public sample account numbers.
+    text = "BE68 5390 0754 7034 BIC, ES9121000418450200051332 BIC and BE68 5390 0754 7034 GB82 WEST 1234 5698 7654 32 NOW"
+    assert [text[s.start : s.end] for s in personal_data.find_spans(text) if personal_data.KINDS[s.kind] == "iban"] == [
+        "BE68 5390 0754 7034", "ES9121000418450200051332", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32",
+    ]
+
+
 def test_fingerprints_follow_edits(docs, texts):
     once = docs.dropDuplicates(["doc_id"]).coalesce(1).sortWithinPartitions("doc_id")
     rows = once.select("doc_id", "text", F.concat(F.col("text"), F.lit(" and a little more")).alias("longer"))

@@ -6,7 +6,7 @@
 | ip | four numbers with dots | each at most 255 |
 | card | digits, single spaces or hyphens between them | 14 to 19 digits and the Luhn checksum |
 | phone | ``+`` and digits with usual punctuation | 10 to 15 digits |
-| iban | country, check digits, account | the mod-97 checksum |
+| iban | country, check digits, account, as long as the country's are | the mod-97 checksum |
 | social | ``ddd-dd-dddd`` | words nearby |
 
 Matches of a kind are the leftmost that don't overlap. One that fails its test is
@@ -50,6 +50,29 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number by country.
+_IBAN_CHARS = {
+    country: chars for chars, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FO FK GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items() for country in countries.split()
+}
 _SOCIAL = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DIGIT = re.compile(r"[0-9]")
@@ -88,6 +111,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, after))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, without the words in capitals that may follow them."""
+    m = _IBAN.search(text)
+    while m:
+        end, left = m.start(), _IBAN_CHARS.get(m[0][:2], len(m[0]))
+        while left and end < m.end():
+            left -= text[end] != " "
+            end += 1
+        if end < m.end() and text[end] != " ":
+            end = m.end()  # the characters run on, so the number doesn't end here
+        if mod97(text[m.start() : end].replace(" ", "")):
+            yield m.start(), end
+        m = _IBAN.search(text, end)
+
+
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     """Confirmed matches of every kind."""
     for start, end in _emails(text):
@@ -105,9 +143,8 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_DIGIT.findall(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _SOCIAL.finditer(text):
         yield "social", *m.span()
 
