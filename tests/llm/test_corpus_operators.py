@@ -228,6 +228,13 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[k].n_links == 0 and got[k].kept for k in range(401, 406))
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(k, [float(k % 5 == j) for j in range(5)]) for k in range(8)] + [(10, [1.0, 2.0, 3.0]), (11, [1.0, 2.0, 3.0]), (12, [1.0, 2.0, 3.1])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {k: (int(k != 3 and k != 4), k % 5) for k in range(8)} | {k: (2, 10) for k in (10, 11, 12)}
+
+
 def test_main_text_of_pages():
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href=x>Home</a></nav>'

@@ -13,7 +13,7 @@ Two vectors are linked when their cosine is 0.95 or more.
    precision. Cells with many rows are cut into tiles of bounded size; a tile returns a
    count for each vector and one link for each member of a group, never its pairs.
 
-Every vector is indexed. Only the codebooks and the reach are fitted on a sample.
+Every vector is indexed, those of each length by an index of their own. Only the codebooks and the reach are fitted on a sample.
 """
 
 from __future__ import annotations
@@ -141,6 +141,38 @@ def _compare(cosine: float):
     return compare
 
 
+def _links(classes: DataFrame, distinct: int, cosine: float, recall: float) -> DataFrame:
+    """``id``, ``links`` and ``root`` of the linked among ``distinct`` different vectors of one length."""
+    sample = classes.orderBy(F.xxhash64("id"), "id").select("embedding").limit(SAMPLE_VECTORS).toPandas()
+    codes = int(np.clip(np.sqrt(distinct / CELL_VECTORS), 1, min(MOST_CODES, len(sample))))
+    index = MultiIndex(_unit(pa.array(sample["embedding"])), codes, cosine, recall)
+    kind = classes.schema["embedding"].dataType.simpleString()
+    located = materialize(
+        classes.repartition("id").mapInArrow(
+            _index(index), f"embedding {kind}, id long, copies long, cell long, visits array<long>"
+        ), "located-vectors",
+    )
+    guests = located.select("embedding", "id", "copies", "cell", F.explode("visits").alias("at"))
+    # How many tiles each cell needs on either side: one row for each cell of the grid.
+    needed = (
+        located.select(F.col("cell").alias("at"), F.lit(1).alias("r"), F.lit(0).alias("g"))
+        .unionAll(guests.select("at", F.lit(0), F.lit(1))).groupBy("at").agg(F.sum("r").alias("r"), F.sum("g").alias("g"))
+        .where("r > 0")
+        .select("at", *[F.ceil(F.col(c) / (TILE_ROWS // 2)).cast("int").alias(c) for c in ("r", "g")])
+    )
+    own, every = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int")), lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    row = ["embedding", "id", "copies", "cell", "at"]
+    tiles = (
+        located.withColumn("at", F.col("cell")).join(needed, "at")
+        .select(*row, F.lit(True).alias("resident"), own("r").alias("x"), every("g").alias("y"))
+        .unionAll(guests.join(needed, "at").select(*row, F.lit(False), every("r"), own("g")))
+        .withColumn("x", F.explode("x")).withColumn("y", F.explode("y"))
+    )
+    return materialize(
+        tiles.groupBy("at", "x", "y").applyInPandas(_compare(cosine), "id long, links long, root long"), "vector-links"
+    )
+
+
 def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float = TARGET_RECALL) -> DataFrame:
     """Links and groups of nearly equal vectors.
 
@@ -149,8 +181,8 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float
     (the smallest id that links lead to, itself included) and ``kept`` (whether that is
     its own).
 
-    Vectors that are NULL, zero, of another length than most, or hold NULL or
-    non-finite parts link with nothing. An empty table gives no rows.
+    Vectors are compared with those of their own length. Those that are NULL, zero, or
+    hold NULL or non-finite parts link with nothing. An empty table gives no rows.
     """
     spark = vectors.sparkSession
     parts = F.col("embedding")
@@ -158,43 +190,14 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float
     usable = F.coalesce(finite & F.exists(parts, lambda x: x != 0), F.lit(False))
     with intermediate_scope(spark):
         valid = vectors.where(usable & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-        width = valid.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-        width = width["width"] if width else 0
         classes = materialize(
-            valid.where(F.size("embedding") == width).groupBy("embedding")
+            valid.groupBy("embedding")
             .agg(F.min("vec_id").alias("id"), F.count("vec_id").alias("copies")), "vector-classes",
         )
-        distinct = classes.count()
+        widths = classes.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect()
         groups = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
-        if distinct:
-            sample = classes.orderBy(F.xxhash64("id"), "id").select("embedding").limit(SAMPLE_VECTORS).toPandas()
-            codes = int(np.clip(np.sqrt(distinct / CELL_VECTORS), 1, min(MOST_CODES, len(sample))))
-            index = MultiIndex(_unit(pa.array(sample["embedding"])), codes, cosine, recall)
-            kind = classes.schema["embedding"].dataType.simpleString()
-            located = materialize(
-                classes.repartition("id").mapInArrow(
-                    _index(index), f"embedding {kind}, id long, copies long, cell long, visits array<long>"
-                ), "located-vectors",
-            )
-            guests = located.select("embedding", "id", "copies", "cell", F.explode("visits").alias("at"))
-            # How many tiles each cell needs on either side: one row for each cell of the grid.
-            needed = (
-                located.select(F.col("cell").alias("at"), F.lit(1).alias("r"), F.lit(0).alias("g"))
-                .unionAll(guests.select("at", F.lit(0), F.lit(1))).groupBy("at").agg(F.sum("r").alias("r"), F.sum("g").alias("g"))
-                .where("r > 0")
-                .select("at", *[F.ceil(F.col(c) / (TILE_ROWS // 2)).cast("int").alias(c) for c in ("r", "g")])
-            )
-            own, every = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)).cast("int")), lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-            row = ["embedding", "id", "copies", "cell", "at"]
-            tiles = (
-                located.withColumn("at", F.col("cell")).join(needed, "at")
-                .select(*row, F.lit(True).alias("resident"), own("r").alias("x"), every("g").alias("y"))
-                .unionAll(guests.join(needed, "at").select(*row, F.lit(False), every("r"), own("g")))
-                .withColumn("x", F.explode("x")).withColumn("y", F.explode("y"))
-            )
-            groups = materialize(
-                tiles.groupBy("at", "x", "y").applyInPandas(_compare(cosine), "id long, links long, root long"), "vector-links"
-            )
+        for width, distinct in widths:
+            groups = groups.unionAll(_links(classes.where(F.size("embedding") == width), distinct, cosine, recall))
         counts = groups.groupBy("id").agg(F.sum("links").alias("links"))
         named = (
             classes.join(counts, "id", "left").join(component_ids(groups.select("id", "root")), "id", "left")
