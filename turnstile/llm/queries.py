@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.llm import (
-    licences, line_dedup, minhash_dedup, mixing, packing, page_text, personal_data, toxicity, vector_dedup,
+    collocations, importance, licences, line_dedup, minhash_dedup, mixing, packing, page_text, personal_data,
+    sentence_pieces, toxicity, vector_dedup,
 )
 
 #: Weights of the corpus tree (domain, language, source); what is not named weighs 1.
@@ -79,3 +80,25 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families that each document's notices name."""
     return licences.licence_report(read(spark, folder, "documents"))
+
+
+def phrases_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of two or three words that stand together most tightly."""
+    return collocations.collocations(read(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts."""
+    return importance.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids as sentence pieces, and of the text decoded from them."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(read(spark, folder, "documents"), model_file, decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
