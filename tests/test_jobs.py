@@ -224,3 +224,15 @@ def test_load_fails_on_a_file_with_other_types(spark, data_root, scratch_dir):
     pq.write_table(table, os.path.join(bad, "bookings.parquet"))
     with pytest.raises(Exception):
         jobs.load_tables(spark, bad, os.path.join(scratch_dir, "out")).collect()
+
+
+def test_reports_are_published_from_clean_tables(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "odd")
+    runs = [sorted(map(tuple, jobs.publish_reports(spark, folder, scratch_dir, "2026-03-01 09:00:00").collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and len(runs[0]) == 15
+    counts = {name: (rows, refused) for name, rows, refused in runs[0]}
+    clean = {name: spark.read.parquet(os.path.join(scratch_dir, f"{name}.parquet")) for name in ("members", "bookings")}
+    quarantine = spark.read.parquet(os.path.join(scratch_dir, "quarantine", "bookings.parquet"))
+    assert counts["bookings"] == (clean["bookings"].count(), quarantine.select("id").distinct().count())
+    assert counts["member_directory"] == (clean["members"].count(), None)
+    assert clean["members"].groupBy(F.lower(F.trim("email"))).count().where("count > 1").isEmpty()

@@ -74,9 +74,11 @@ def test_admission_stream_matches_batch_model_and_survives_restart(spark, data_r
     restarted = bs.admission_outcomes(spark, out2)
     assert restarted.count() == len(want_outcomes)
     assert {r.booking_id: r.outcome for r in restarted.collect()} == want_outcomes
-    machines = bs.current_machines(spark, tables.machines, out2)
     taken = {e[3] for e in want_events.values() if e[3] is not None}
-    assert {r.id for r in machines.where("state_id = 2").collect()} >= taken
+    want_machines = sorted((r.id, 2 if r.id in taken else r.state_id, r.branch_id, r.price) for r in tables.machines.collect())
+    for run in (out, out2):
+        machines = bs.current_machines(spark, run).collect()
+        assert sorted((r.id, r.state_id, r.branch_id, r.price) for r in machines) == want_machines
 
 
 def test_admission_stream_in_one_batch_equals_batch_job(spark, data_root, scratch_dir):

@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from turnstile.plans import catalog, jobs
 from turnstile.sources.tables import Tables
-from turnstile.streaming import bookings_stream
+from turnstile.streaming import bookings_stream, desk_stream
 
 
 def _session(web_ui: bool) -> SparkSession:
@@ -59,6 +59,9 @@ def main(argv: list[str] | None = None) -> None:
     command("status-changes", "before", "after")
     command("stream-ingest-bookings", "checkpoint")
     command("stream-class-popularity", "checkpoint")
+    command("publish-reports", "as-of")
+    command("stream-daily-bookings", "checkpoint")
+    command("stream-desk-requests", "checkpoint", "as-of")
     p = command("stream-admit-bookings", "checkpoint", "cutoff")
     p.add_argument("--threshold", type=int, default=catalog.MAINTENANCE_THRESHOLD)
     report = sub.add_parser("report", help="write one packaged report as Parquet")
@@ -99,6 +102,16 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.dedupe_payments(spark, args.input, args.output)
     elif c == "status-changes":
         result = jobs.status_changes(spark, args.input, args.output, args.before, args.after)
+    elif c == "publish-reports":
+        result = jobs.publish_reports(spark, args.input, args.output, args.as_of)
+    elif c == "stream-daily-bookings":
+        result = bookings_stream.daily_bookings_stream(
+            spark, args.input, Tables(spark, args.input), args.output, args.checkpoint
+        )
+    elif c == "stream-desk-requests":
+        result = desk_stream.desk_stream(
+            spark, args.input, Tables(spark, args.input), args.output, args.checkpoint, args.as_of
+        )
     elif c == "stream-ingest-bookings":
         result = bookings_stream.ingest_bookings(spark, args.input, args.output, args.checkpoint)
     elif c == "stream-class-popularity":

@@ -46,12 +46,11 @@ REQUEST_ORDER = ("booked_at", "id")
 def split_at_cutoff(bookings: DataFrame, cutoff: str | dt.datetime) -> tuple[DataFrame, DataFrame]:
     """``(stored, requests)``: one row per booking id, split by ``booked_at < cutoff``.
 
-    The de-duplicated log is written once, since admission and maintenance
-    read it several times.
+    The requests are written once, since admission and maintenance read them several
+    times. The stored bookings, usually most of the log, are read where they lie.
     """
-    once = materialize(once_per_key(bookings), "bookings-once")
-    stored = once.where(F.col("booked_at") < ts_lit(cutoff))
-    requests = once.where(F.col("booked_at") >= ts_lit(cutoff))
+    stored = once_per_key(bookings.where(F.col("booked_at") < ts_lit(cutoff)))
+    requests = materialize(once_per_key(bookings.where(F.col("booked_at") >= ts_lit(cutoff))), "booking-requests")
     return stored, requests
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.functions.columns import clock_to_seconds, date_lit, ts_lit
-from turnstile.operators.members import membership_status_of, status_sql
+from turnstile.functions.columns import clock_to_seconds, date_lit, membership_status, timestamp_value, ts_lit
+from turnstile.operators.members import latest_end_dates, status_sql
 from turnstile.sources.schema import SCHEMAS
 from turnstile.sources.tables import once_per_key
 
@@ -49,15 +49,6 @@ def orphan_bookings(bookings: DataFrame, slots: DataFrame, members: DataFrame) -
     )
 
 
-def purge_orphan_bookings(
-    bookings: DataFrame, slots: DataFrame, members: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """``(cleaned, deleted)``: bookings once per id without orphans, and the deleted keys."""
-    deleted = orphan_bookings(bookings, slots, members)
-    cleaned, _ = delete_by_key(once_per_key(bookings), deleted.select(F.col("booking_id").alias("id")))
-    return cleaned, deleted
-
-
 def status_changes(
     members: DataFrame,
     memberships: DataFrame,
@@ -65,9 +56,14 @@ def status_changes(
     after: str | dt.datetime,
 ) -> DataFrame:
     """Members whose membership status differs between two clocks."""
-    old = membership_status_of(members, memberships, before).withColumnRenamed("status", "old_status")
-    new = membership_status_of(members, memberships, after).withColumnRenamed("status", "new_status")
-    return old.join(new, "member_id").where(F.col("old_status") != F.col("new_status"))
+    statuses = [
+        membership_status(F.col("latest_end"), date_lit(timestamp_value(clock).date())).alias(name)
+        for clock, name in ((before, "old_status"), (after, "new_status"))
+    ]
+    return (
+        members.select(F.col("id").alias("member_id")).join(latest_end_dates(memberships), "member_id", "left")
+        .select("member_id", *statuses).where(F.col("old_status") != F.col("new_status"))
+    )
 
 
 def upsert(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 
 from turnstile.operators import (
     admission,
+    attendance,
     cancellation,
     classes,
     equipment,
     maintenance,
     members,
     payments,
+    periods,
     quality,
     registration,
 )
 from turnstile.plans import jobs
 from turnstile.sources.tables import Tables, read_table
-from turnstile.sources.workspace import run_folder
+from turnstile.sources.workspace import intermediate_scope, materialize, run_folder
 
 # Standard parameters of the packaged reports.
 AS_OF = "2026-03-01 09:00:00"
@@ -327,8 +329,9 @@ def admit_bookings(spark: SparkSession, folder: str) -> DataFrame:
 
 def refusals_by_slot(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    _, decided = admission.admit_bookings(t.bookings, t.slots, t.members, REQUEST_CUTOFF)
-    return admission.refusals_by_slot(decided)
+    with intermediate_scope(spark):
+        _, decided = admission.admit_bookings(t.bookings, t.slots, t.members, REQUEST_CUTOFF)
+        return materialize(admission.refusals_by_slot(decided), "refusals", keep=True)
 
 
 def schedule_maintenance(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,12 +356,13 @@ def front_desk_cycle(spark: SparkSession, folder: str) -> DataFrame:
 
 def maintenance_events_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, REQUEST_CUTOFF)
-    admitted = decided.where(F.col("outcome") == admission.ADMITTED)
-    events = maintenance.schedule_maintenance(
-        stored, admitted, t.slots, t.classes, t.machines, MAINTENANCE_THRESHOLD
-    )
-    return maintenance.maintenance_events_by_branch(events)
+    with intermediate_scope(spark):
+        stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, REQUEST_CUTOFF)
+        admitted = decided.where(F.col("outcome") == admission.ADMITTED)
+        events = maintenance.schedule_maintenance(
+            stored, admitted, t.slots, t.classes, t.machines, MAINTENANCE_THRESHOLD
+        )
+        return materialize(maintenance.maintenance_events_by_branch(events), "maintenance-by-branch", keep=True)
 
 
 def process_bookings(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,3 +461,31 @@ def revenue_by_plan_month(spark: SparkSession, folder: str) -> DataFrame:
 def membership_expiry_calendar(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return members.membership_expiry_calendar(t.members, t.memberships, AS_OF)
+
+
+def membership_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.membership_spells(Tables(spark, folder).memberships)
+
+
+def membership_churn(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return periods.membership_churn(t.memberships, t.members, AS_OF)
+
+
+def booking_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return periods.booking_memberships(t.bookings, t.memberships)
+
+
+def peak_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return attendance.peak_attendance(t.slots, t.bookings)
+
+
+def classes_booked_together(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return attendance.classes_booked_together(t.bookings, t.slots, t.classes)
+
+
+def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.publish_reports(spark, folder, _run(spark, "publish_reports"), AS_OF)

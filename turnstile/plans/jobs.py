@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import timestamp_value, ts_lit
 from turnstile.functions.messages import admission_message, cancellation_message
-from turnstile.operators import accounts, admission, cancellation, changes, maintenance, quality, registration, valid_rows
+from turnstile.operators import accounts, admission, cancellation, changes, classes, maintenance, members, quality, registration, valid_rows
 from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import ALL_TABLES, SCHEMAS, STATE_MAINTENANCE, STORED_TABLES
@@ -306,7 +306,7 @@ def strict_load_tables(spark: SparkSession, input_folder: str, output_folder: st
     )
 
 
-def load_valid_rows(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def load_valid_rows(spark: SparkSession, input_folder: Folders, output_folder: str) -> DataFrame:
     """Write the rows that break no rule, as if inserted one at a time, and set the others apart.
 
     Refused rows go to ``<output>/quarantine`` with all their columns and a ``reason``.
@@ -315,7 +315,7 @@ def load_valid_rows(spark: SparkSession, input_folder: str, output_folder: str)
     source, quarantine = Tables(spark, input_folder), os.path.join(output_folder, "quarantine")
     refused = []
     for name in valid_rows.INSERT_ORDER:
-        require_columns(spark, input_folder, name)
+        require_columns(spark, source.folder_of(name), name)
         rows = source.once(name)
         kept_apart = valid_rows.refused_rows(rows, name, lambda parent: _typed(spark, output_folder, parent))
         found = _write_and_read(spark, kept_apart, quarantine, name)
@@ -324,11 +324,40 @@ def load_valid_rows(spark: SparkSession, input_folder: str, output_folder: str)
     return reduce(DataFrame.unionAll, refused)
 
 
+def publish_reports(spark: SparkSession, input_folder: str, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
+    """The nightly run from raw tables to clean tables and the four standard reports.
+
+    Merges duplicate members, then loads the valid rows of the result, then reports on these.
+    Writes the clean tables, the rows refused with their reason (``quarantine``) and
+    ``reports``. Returns for each of the fifteen ``name, row_count, refused``; another run on
+    the same inputs replaces them by the same rows.
+    """
+    merged = os.path.join(output_folder, "merged")
+    merge_duplicate_members(spark, input_folder, merged)
+    refused = load_valid_rows(spark, [merged, input_folder], output_folder)
+    t = Tables(spark, output_folder)
+    reports = {
+        "member_directory": members.member_directory(t.members, t.branches),
+        "class_popularity": classes.class_popularity(t.bookings, t.slots, t.classes),
+        "class_history": classes.class_history(t.members, t.bookings, t.slots, t.classes, t.staff, t.branches),
+        "member_status_report": members.member_status_report(t.members, t.memberships, t.plans, as_of),
+    }
+    written = {name: getattr(t, name) for name in STORED_TABLES} | {
+        name: _write_and_read(spark, report, os.path.join(output_folder, "reports"), name) for name, report in reports.items()
+    }
+    kept_apart = refused.groupBy(F.col("table_name").alias("name")).agg(F.countDistinct("row_id").alias("refused"))
+    counts = [rows.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("name"), "row_count") for name, rows in written.items()]
+    is_table = F.col("name").isin(*STORED_TABLES)
+    return reduce(DataFrame.unionAll, counts).join(kept_apart, "name", "left").select(
+        "name", "row_count", F.when(is_table, F.coalesce("refused", F.lit(0))).cast("long").alias("refused")
+    )
+
+
 def purge_orphan_bookings(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Write bookings without orphans (one row per id); return the deleted keys and reasons."""
     t = Tables(spark, input_folder)
-    cleaned, deleted = changes.purge_orphan_bookings(t.bookings, t.slots, t.members)
-    log = _write_and_read(spark, deleted, output_folder, "deleted_bookings")
+    log = _write_and_read(spark, changes.orphan_bookings(t.bookings, t.slots, t.members), output_folder, "deleted_bookings")
+    cleaned, _ = changes.delete_by_key(once_per_key(t.bookings), log.select(F.col("booking_id").alias("id")))
     write_table(cleaned, output_folder, "bookings")
     return log
 

@@ -58,12 +58,16 @@ class Tables:
         self.folders = [folder] if isinstance(folder, str) else list(folder)
         self._cache: dict[str, DataFrame] = {}
 
+    def folder_of(self, name: str) -> str:
+        """The folder that provides a table."""
+        changed = (f for f in self.folders[:-1] if path_exists(self.spark, table_path(f, name)))
+        return next(changed, self.folders[-1])
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            changed = (f for f in self.folders[:-1] if path_exists(self.spark, table_path(f, name)))
-            self._cache[name] = read_table(self.spark, next(changed, self.folders[-1]), name)
+            self._cache[name] = read_table(self.spark, self.folder_of(name), name)
         return self._cache[name]
 
     def once(self, name: str) -> DataFrame:

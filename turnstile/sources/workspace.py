@@ -73,6 +73,32 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears under its name only once it is complete."""
+    partial = f"{path}.{uuid.uuid4().hex[:12]}.partial"
+    fs, hadoop_path = _fs_path(spark, partial)
+    out = fs.create(hadoop_path)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    move_new(spark, partial, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    fs, hadoop_path = _fs_path(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has made in this run."""
+    fs, hadoop_path = _fs_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def materialize(df: DataFrame, name: str = "stage", keep: bool = False) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
@@ -116,5 +142,4 @@ def intermediate_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         made = scopes.pop()
         for path in made:
-            fs, hadoop_path = _fs_path(spark, path)
-            fs.delete(hadoop_path, True)
+            remove_made(spark, path)
