@@ -42,9 +42,7 @@ PER_LANGUAGE = 2000
 UNKNOWN_LANGUAGE = "und"
 #: Bits of the table that the semi-join tests.
 FILTER_BITS = 27
-_SLICE_BYTES = 1 << 22
-#: Occurrences that a task groups before it passes their counts on.
-_GROUPED = 1 << 22
+_SLICE_BYTES = 1 << 21
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 
@@ -84,16 +82,15 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 stops = np.append(np.flatnonzero(_SYMBOLS[data] == 0), len(data))
                 begin = starts[first]
                 end = np.minimum(stops[np.searchsorted(stops, begin)], offsets[owner[first] + 1])
-                raw = _LOWER[data].tobytes()
-                words = [raw[a:b].decode() for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+                edges = np.append(0, np.cumsum(end - begin))
+                letters = _LOWER[data[np.repeat(begin - edges[:-1], end - begin) + np.arange(edges[-1])]]
+                words = pa.StringArray.from_buffers(len(found), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(letters))
                 yield pa.RecordBatch.from_arrays(
-                    [languages.take(pa.array(owner[first])), pa.array(found), pa.array(words, pa.string()), pa.array(many)],
+                    [languages.take(pa.array(owner[first])), pa.array(found), words, pa.array(many)],
                     ["lang", "w1", "word", "n"],
                 )
 
-    return docs.mapInArrow(count, "lang string, w1 long, word string, n long").groupBy("lang", "w1").agg(
-        F.min("word").alias("word"), F.sum("n").alias("n")
-    )
+    return docs.mapInArrow(count, "lang string, w1 long, word string, n long").groupBy("lang", "w1", "word").agg(F.sum("n").alias("n"))
 
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -176,42 +173,17 @@ def extended(occurrences: DataFrame, length: int, bits: np.ndarray) -> DataFrame
     return occurrences.mapInArrow(extend, "words array<long>")
 
 
-def _grouped(phrases: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Different phrases and how often each occurs."""
-    key = np.zeros(len(phrases[0]), np.int64)
-    for words in phrases:  # number the phrases of the words so far, then add the next word's number
-        codes = np.unique(words, return_inverse=True)[1]
-        key = np.unique(key << 32 | codes, return_inverse=True)[1]
-    many = np.bincount(key)
-    first = np.empty(len(many), np.int64)
-    first[key] = np.arange(len(key))
-    return [words[first] for words in phrases], many
-
-
 def phrase_counts(occurrences: DataFrame, length: int) -> DataFrame:
     """``w1, ..., wk, a``: join the relation with itself at adjacent positions, group and count."""
     names = [f"w{k + 1}" for k in range(length)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def group() -> pa.RecordBatch:
-            phrases, many = _grouped([np.concatenate(x) for x in zip(*held, strict=True)])
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (*phrases, many)], [*names, "a"])
-
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.column("words"):
-                at, phrase = _shifted(row.values.to_numpy(), length)
-                if len(at):
-                    held.append(phrase)
-                    size += len(at)
-                if size >= _GROUPED:
-                    yield group()
-                    held, size = [], 0
-        if size:
-            yield group()
-
-    return occurrences.mapInArrow(count, "".join(f"{n} long, " for n in names) + "a long").groupBy(*names).agg(F.sum("a").alias("a"))
+                yield pa.RecordBatch.from_arrays([pa.array(words) for words in _shifted(row.values.to_numpy(), length)[1]], names)
+
+    joined = occurrences.mapInArrow(join, ", ".join(f"{n} long" for n in names))
+    return joined.groupBy(*names).agg(F.count(F.lit(1)).alias("a"))
 
 
 def _named(phrases: DataFrame, words: DataFrame, length: int) -> DataFrame:

@@ -12,6 +12,9 @@ examples that it was not fitted on: they are raised to the power that makes the
 labels most likely. A paragraph may name several families, so each is weighed against
 ``unknown`` alone, and counts from ``LEAST_PROBABILITY`` on.
 
+A notice that holds a word of a stricter relative ("Lesser", "NoDerivatives") is no notice of
+the plainer family, and one that says "not licensed" grants nothing.
+
 A prediction stands if the paragraph also holds enough of the three-word runs of one of
 the family's notices, and not only runs that a more probable family's notices hold
 as well: the notices of related licences share most of their words. Such a paragraph has to hold the words of a notice, so paragraphs
@@ -47,10 +50,26 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
     ),
+    "lgpl": (
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    ),
+    "agpl": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    ),
     "bsd": (
-        "Licensed under the BSD 3-Clause License.",
+        "Licensed under the BSD 3-Clause License.", "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ),
+    "isc": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    "epl": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "cc-by-nc": (
         "Licensed under CC BY-NC 4.0.",
@@ -60,10 +79,41 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ),
+    "cc-by-nd": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "cc-by-nc-sa": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "cc-by-nc-nd": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
     "cc-by": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "public-domain": ("This work has been dedicated to the public domain.", "Released under CC0 1.0 Universal."),
     "all-rights-reserved": ("All rights reserved.", "Copyright 2024 Example Inc. All rights reserved."),
 }
+#: How machine-readable notices name the families. Each makes a notice of its own.
+IDENTIFIERS = {
+    "apache": "Apache-2.0", "mit": "MIT", "gpl": "GPL-3.0-or-later", "lgpl": "LGPL-3.0-or-later", "agpl": "AGPL-3.0-or-later",
+    "bsd": "BSD-3-Clause", "isc": "ISC", "epl": "EPL-2.0", "mpl": "MPL-2.0", "cc-by": "CC-BY-4.0", "cc-by-sa": "CC-BY-SA-4.0",
+    "cc-by-nc": "CC-BY-NC-4.0", "cc-by-nd": "CC-BY-ND-4.0", "cc-by-nc-sa": "CC-BY-NC-SA-4.0", "cc-by-nc-nd": "CC-BY-NC-ND-4.0",
+}
+NOTICES = {
+    family: (*notices, *(f"SPDX-License-Identifier: {name}" for name in [IDENTIFIERS.get(family)] if name))
+    for family, notices in NOTICES.items()
+}
+#: Terms of the licences that restrict a plainer one of the same name, as their notices spell them.
+_TERMS = {"nc": r"nc|non ?commercial", "nd": r"nd|no ?deriv(?:ative)?s?", "sa": r"sa|share ?alike"}
+#: A family's notice holds none of these words; with one, it is a notice of a relative.
+REFUTING = {"gpl": "lesser|library general|affero"} | {
+    family: "|".join(words for term, words in _TERMS.items() if term not in family.split("-"))
+    for family in NOTICES if family.startswith("cc-by") and family != "cc-by-nc-nd"
+}
+#: Words that turn a notice into its opposite.
+DENIAL = r"\b(?:not|never|no longer|isn t)(?: \w+)? (?:released|licen[sc]ed|available|distributed|published|covered)\b"
 #: Sentences about licences that grant none.
 MENTIONS = (
     "You need a driving license to rent a car in most countries.",
@@ -199,14 +249,18 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     named = F.array(*[F.struct(
         F.lit(family).alias("family"), F.col("p")[k].alias("weight"), (F.col("p")[k] / (F.col("p")[k] + F.col("p")[0])).alias("probability"),
     ) for k, family in enumerate(families) if k])
-    likely = powered.withColumn("named", F.filter(named, lambda x: x["probability"] >= LEAST_PROBABILITY)).where(F.size("named") > 0)
+    said = F.array_join("words", " ")
+    refuting = F.create_map(*[F.lit(text) for family, words in REFUTING.items() for text in (family, rf"\b(?:{words})\b")])
+    likely = powered.withColumn("named", F.filter(named, lambda x: x["probability"] >= LEAST_PROBABILITY)).where(
+        (F.size("named") > 0) & ~said.rlike(DENIAL)
+    )
     confirmed = likely.withColumn("named", F.filter(F.transform("named", lambda x: F.struct(
         x["family"].alias("family"), x["weight"].alias("weight"), x["probability"].alias("probability"),
         F.array_max(F.transform(
             by_family[x["family"]], lambda runs: F.size(F.array_intersect(runs, F.col("runs"))) / F.size(runs)
         )).alias("template_share"),
         F.array_intersect(F.flatten(by_family[x["family"]]), F.col("runs")).alias("held"),
-    )), lambda x: x["template_share"] >= TEMPLATE_SHARE))
+    )), lambda x: (x["template_share"] >= TEMPLATE_SHARE) & ~F.coalesce(F.rlike(said, refuting[x["family"]]), F.lit(False))))
     own = F.filter("named", lambda x: ~F.exists("named", lambda y: (y["weight"] > x["weight"]) & (
         F.size(F.array_except(x["held"], y["held"])) == 0
     )))

@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.texts import mix, powers
+from turnstile.llm.texts import free_name, mix, powers
 from turnstile.sources.workspace import intermediate_scope, materialize
 
 #: Shorter lines go only if they are equal: one character makes another word or number of them.
@@ -43,6 +43,11 @@ LEAST_CHARS = 20
 #: A word that differs takes at most one part in so many of its line's characters.
 WORD_SHARE = 10
 
+#: A document that loses this part of its characters to earlier lines is a copy as a whole.
+COPIED_SHARE = 0.8
+#: What may follow a line without making it another one.
+_TRAILING = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029"
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,7 +55,7 @@ def _line_rows(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line_no", "line"),
-    ).withColumn("line", F.rtrim("line")).where(F.col("line").rlike(r"[^\s\p{Z}]"))
+    ).withColumn("line", F.rtrim("line", F.lit(_TRAILING))).where(F.col("line").rlike(r"[^\s\p{Z}]"))
 
 
 def _half_keys(line: Column) -> Column:
@@ -59,7 +64,8 @@ def _half_keys(line: Column) -> Column:
     Lengths are counted in characters and in words. ``shorter`` lengths are those of
     the shorter line of a pair. The first half is counted from the start and the second
     from the end, so that an edit in one half leaves the other in place. Neither is
-    empty; those of a single word are that word.
+    empty; those of a single word are that word. The place of a key tells which it is, see
+    ``_kinds``.
     """
     chars = F.char_length(line)
     words = chars - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
@@ -74,13 +80,15 @@ def _half_keys(line: Column) -> Column:
             else:
                 first, second = F.substring(line, F.lit(1), head), F.substring(line, length - tail + 1, tail)
             for half, rest in ((1, first), (0, second)):
-                keys.append(F.struct(
-                    F.xxhash64(F.lit(by_word), F.lit(half), shorter, rest).alias("key"), F.lit(by_word).alias("by_word"),
-                    F.lit(half).alias("half"), F.lit(longer).alias("longer"),
-                ))
+                keys.append(F.xxhash64(F.lit(by_word), F.lit(half), shorter, rest))
     return F.array(*keys)
 
 
+def _kinds(place: Column) -> list[Column]:
+    """What the key at a place of ``_half_keys`` is of: words or characters, which half, which length."""
+    return [(place >= 4).alias("by_word"), (1 - place % 2).alias("half"), F.floor(place % 4 / 2).cast("int").alias("longer")]
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of each line without one character or word of the given half, and of the whole line."""
     for batch in batches:
@@ -128,9 +136,11 @@ def _most_edits(line: Column, other: Column) -> Column:
     return (F.least(share, F.greatest(longest(line), longest(other))) + 1).cast("int")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``(doc_id, line_no)`` of every line that repeats an earlier one, numbered from 0.
 
+    Lines shorter than ``least_chars`` are only compared for equality; with 0 there are none.
+
     Lines are compared without trailing white space. Blank lines and rows without
     an id are never repeated ones; NULL and empty texts have no lines.
     """
@@ -141,15 +151,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         firsts = materialize(
             lines.select(
                 F.xxhash64("line").alias("hash"), F.crc32(F.encode("line", "utf-8")).alias("check"),
-                place.alias("place"), F.when(F.char_length("line") >= LEAST_CHARS, _half_keys(F.col("line"))).alias("halves"),
+                place.alias("place"), F.when(F.char_length("line") >= least_chars, _half_keys(F.col("line"))).alias("halves"),
             ).groupBy("hash", "check").agg(F.min_by("halves", "place").alias("halves"), F.min("place").alias("place")),
             "first-lines",
         )
         copies = lines.select(place.alias("place")).join(firsts.select("place"), "place", "left_anti")
 
-        halves = firsts.select("place", F.inline("halves"))
+        halves = firsts.select("place", F.posexplode("halves").alias("kind", "key"))
         shared = halves.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a <> b")
-        partnered = halves.join(shared.select("key"), "key", "left_semi").select("place", "by_word", "half", "longer").distinct()
+        partnered = halves.join(shared.select("key"), "key", "left_semi").select("place", "kind").distinct().select("place", *_kinds(F.col("kind")))
         located = lines.select(place.alias("place"), "line")
         close = materialize(partnered.join(located, "place"), "partnered-lines")
 
@@ -179,36 +189,48 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return materialize(gone.select("place.doc_id", "place.line_no"), "repeated-lines", keep=True)
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, least_chars: int) -> tuple[DataFrame, str]:
+    """``docs`` without repeated lines in ``text``, and the name of a column on what was done.
+
+    It holds ``n_lines``, ``n_removed`` and ``n_before``, the characters that the text had.
+    """
+    gone, done = free_name(docs, "gone"), free_name(docs, "done")
+    found = repeated_lines(docs, least_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone))
+    lines = F.split("text", "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    report = F.struct(
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+        F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"), F.char_length("text").alias("n_before"),
+    )
+    left = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n"))
+    return docs.join(found, "doc_id", "left").withColumn(done, report).withColumn("text", left).select(*docs.columns, done), done
+
+
+def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``.
 
-    Adds ``n_lines`` and ``n_removed``. All rows and columns stay, in any order; a text
-    that loses nothing is returned as it is, NULL included, and one that loses all
-    its lines becomes empty. Rows repeated under one id lose the same lines.
+    Adds ``n_lines`` and ``n_removed``, in place of columns of these names. All rows and other
+    columns stay, in any order; a text that loses nothing is returned as it is, NULL included,
+    and one that loses all its lines becomes empty. Rows repeated under one id lose the same
+    lines.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    lines = F.col("_lines")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    return (
-        docs.join(gone, "doc_id", "left").withColumn("_lines", F.split("text", "\n", -1)).select(
-            *[c for c in docs.columns if c not in ("text", "n_lines", "n_removed")],
-            F.when(F.col("_gone").isNull(), F.col("text"))
-            .otherwise(F.array_join(F.transform(kept, lambda k: lines[k]), "\n")).alias("text"),
-            F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-            F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
-        )
+    cleaned, done = _without(docs, least_chars)
+    return cleaned.select(
+        *[c for c in docs.columns if c not in ("n_lines", "n_removed")], f"{done}.n_lines", f"{done}.n_removed"
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, copied_share: float = COPIED_SHARE) -> DataFrame:
     """``docs`` without repeated lines, in the same columns.
 
-    ``n_chars`` follows the shorter text if there is such a column. A document of which
-    nothing but white space is left goes.
+    ``n_chars`` follows the shorter text if there is such a column. A document goes as a whole
+    if it loses ``copied_share`` of its characters or more: it is a near copy, and the few lines
+    that are its own make no text. So does one of which nothing but white space is left.
+    Texts that lose nothing stay, NULL and empty ones included, and so do rows without an id.
     """
-    cleaned = without_repeated_lines(docs)
-    changed = F.col("n_removed") > 0
+    cleaned, done = _without(docs, least_chars)
+    changed = F.col(f"{done}.n_removed") > 0
+    little = F.char_length("text") <= (1 - copied_share) * F.col(f"{done}.n_before")
     count = F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).alias("n_chars") if "n_chars" in docs.columns else None
-    return cleaned.where(~changed | (F.trim(F.col("text")) != "")).select(
-        *[count if c == "n_chars" else F.col(c) for c in docs.columns]
-    )
+    stays = ~changed | (F.col("text").rlike(r"[^\s\p{Z}]") & ~little)
+    return cleaned.where(stays).select(*[count if c == "n_chars" else F.col(c) for c in docs.columns])

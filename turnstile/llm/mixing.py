@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.llm.texts import free_name
 from turnstile.sources.workspace import intermediate_scope, materialize
 
 LEVELS = ("domain", "lang", "source")
@@ -118,9 +119,14 @@ def mix_sources(
         )
 
 
-def keep_mixture(
-    docs: DataFrame, weights: Mapping[str, float], share: float, levels: Sequence[str] = LEVELS, seed: int = 17
-) -> DataFrame:
-    """The documents of a mixture without repeats, in the columns of ``docs`` less added levels."""
-    left_out = mix_sources(docs, weights, share, epochs=1, seed=seed, levels=levels).where("copies = 0").select("doc_id")
-    return docs.join(left_out, "doc_id", "left_anti").select(*docs.columns)
+def repeat_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as often as the ``copies`` of its ``doc_id`` in a mixture say.
+
+    Ids that the mixture lacks, and rows without an id, stay once. Rows repeated under one id
+    appear as often as the one with the most copies.
+    """
+    copies = free_name(docs, "copies")
+    changed = mixture.groupBy("doc_id").agg(F.max("copies").alias(copies)).where(F.col(copies) != 1)
+    repeated = docs.join(changed, "doc_id", "left").withColumn(copies, F.coalesce(copies, F.lit(1)))
+    times = F.array_repeat(F.lit(True), F.col(copies).cast("int"))
+    return repeated.withColumn(copies, F.explode(times)).select(*docs.columns)

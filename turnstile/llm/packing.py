@@ -54,7 +54,15 @@ def byte_tokenizer(path: str) -> tiktoken.Encoding:
     ranks = {
         bytes(byte_of[c] for c in token): rank for token, rank in stored["model"]["vocab"].items() if token not in special
     }
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks,
+                             special_tokens={token["content"]: token["id"] for token in stored["added_tokens"]})
+
+
+def token_ids(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. Added tokens that it spells out count as themselves."""
+    if any(token in text for token in encoder.special_tokens_set):
+        return encoder.encode(text, allowed_special="all")
+    return encoder.encode_ordinary(text)
 
 
 def _cut(tokenizer: str, capacity: int, with_tokens: bool):
@@ -63,7 +71,7 @@ def _cut(tokenizer: str, capacity: int, with_tokens: bool):
         for batch in batches:
             docs, numbers, starts, lengths, sums, tokens = [], [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_MARK], "<u4")
+                ids = np.array([*token_ids(encoder, text.as_py() or ""), END_MARK], "<u4")
                 first = len(ids) % capacity or capacity
                 edges = [0, *range(first, len(ids) + 1, capacity)]
                 for number, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):

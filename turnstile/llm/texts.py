@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
 
@@ -125,3 +126,11 @@ def lower_letters() -> np.ndarray:
     for upper in range(ord("A"), ord("Z") + 1):
         table[upper] = table[upper + 32] = upper + 32
     return table
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -182,7 +182,10 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float
     its own).
 
     Vectors are compared with those of their own length. Those that are NULL, zero, or
-    hold NULL or non-finite parts link with nothing. An empty table gives no rows.
+    hold NULL or non-finite parts link with nothing. A row delivered twice is one vector, so
+    it has no link to itself. Different vectors under one id add up their links, those between
+    them included, and the id belongs to the smallest of their groups. An empty table gives
+    no rows.
     """
     spark = vectors.sparkSession
     parts = F.col("embedding")
@@ -192,7 +195,7 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float
         valid = vectors.where(usable & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
         classes = materialize(
             valid.groupBy("embedding")
-            .agg(F.min("vec_id").alias("id"), F.count("vec_id").alias("copies")), "vector-classes",
+            .agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("copies")), "vector-classes",
         )
         widths = classes.groupBy(F.size("embedding").alias("width")).count().orderBy("width").collect()
         groups = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
@@ -204,10 +207,12 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, recall: float
             .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id"))
         )
-        known = valid.join(named, "embedding").select("vec_id", "n_links", "component_id")
+        known = valid.join(named, "embedding").select("vec_id", "n_links", "component_id").distinct().groupBy("vec_id").agg(
+            F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id")
+        )
         component = F.coalesce("component_id", "vec_id")
         return materialize(
-            vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(known.distinct(), "vec_id", "left").select(
+            vectors.select(F.col("vec_id").cast("long").alias("vec_id")).join(known, "vec_id", "left").select(
                 "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
                 F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
             ), "near-vectors", keep=True,
