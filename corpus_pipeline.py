@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, folder)``, works on all that the stage before kept,
 and returns the next table. All but the last keep the columns of ``documents``.
+
+Odd rows, in every stage: a NULL text counts as empty, and documents with empty texts stay. Rows
+without an id stay as they are until they are packed. Rows repeated under one id are judged alike;
+near-duplicate removal leaves the document of one id in each group. Other columns are carried
+along whatever their names. An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -12,8 +17,8 @@ from pyspark.sql import functions as F
 from turnstile.llm import line_dedup, minhash_dedup, mixing, packing, queries, toxicity
 from turnstile.sources.workspace import materialize
 
-#: Part of the cleaned tokens that the mixture keeps.
-MIXTURE_SHARE = 0.9
+#: Tokens of the mixture, as a part of those of the cleaned documents.
+MIXTURE_SHARE = 1.0
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,7 +27,7 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Lines that repeat an earlier line go, and documents of nothing else."""
+    """Lines that repeat an earlier line go, and documents of little else."""
     return line_dedup.drop_repeated_lines(docs)
 
 
@@ -32,9 +37,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sources beyond their target weight are cut back."""
-    placed = docs.withColumn("domain", queries.source_domain(F.col("source")))
-    return mixing.keep_mixture(placed, queries.MIXTURE, MIXTURE_SHARE).select(*docs.columns)
+    """Short sources are repeated and long ones cut back until their weights are met."""
+    placed = docs.select("doc_id", "text", "lang", "source", queries.source_domain(F.col("source")).alias("domain"))
+    return mixing.repeat_documents(docs, mixing.mix_sources(placed, queries.MIXTURE, MIXTURE_SHARE))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
