@@ -7,8 +7,8 @@ positions of one piece. For each length in turn the relation is joined with itse
 piece and adjacent position, the phrases are grouped and counted, and the occurrences are
 semi-joined with the frequent groups before the next length extends them.
 
-A relation is stored as one row for each text: its words as 64-bit codes, in order, with a
-0 wherever a piece ends or an infrequent phrase was taken out. Runs between zeros that
+A relation is stored as rows of some hundred words: 64-bit codes, in order, with a 0 at the
+end and wherever a piece ends or an infrequent phrase was taken out. Runs between zeros that
 belong to phrases on both sides of a cut overlap. So every ``k`` neighbours in a run are a
 frequent phrase, the join is one pass over sorted rows, and no occurrence is shuffled.
 
@@ -43,6 +43,8 @@ UNKNOWN_LANGUAGE = "und"
 #: Bits of the table that the semi-join tests.
 FILTER_BITS = 27
 _SLICE_BYTES = 1 << 21
+#: Words in a row of a relation. Rows are handled in batches, so short ones bound what a task holds.
+_ROW_WORDS = 100
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 
@@ -144,8 +146,12 @@ def keep_frequent(words: np.ndarray, length: int, bits: np.ndarray) -> np.ndarra
     return kept
 
 
-def _rows(runs: np.ndarray, rows: int) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(runs)], pa.int32()), pa.array(runs))], ["words"])
+def _rows(runs: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_ROW_WORDS`` words or a few more, since no run is parted."""
+    gaps = np.flatnonzero(runs == 0) + 1
+    edges = np.unique(np.append(0, gaps[np.searchsorted(gaps, np.arange(_ROW_WORDS, len(runs), _ROW_WORDS))])) if len(runs) else np.zeros(1, int)
+    edges = np.append(edges[edges < len(runs)], len(runs)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(edges), pa.array(runs))], ["words"])
 
 
 def frequent_words(docs: DataFrame, bits: np.ndarray) -> DataFrame:
@@ -157,7 +163,7 @@ def frequent_words(docs: DataFrame, bits: np.ndarray) -> DataFrame:
                 codes, starts, owner = coded_words(data, offsets, batch.column("lang")[at:until])
                 piece = np.cumsum(_IS_BREAK[data])[starts] + owner
                 edges = np.flatnonzero(np.diff(piece)) + 1
-                yield _rows(keep_frequent(np.insert(codes, edges, 0), 1, bits), until - at)
+                yield _rows(keep_frequent(np.insert(codes, edges, 0), 1, bits))
 
     return docs.mapInArrow(occur, "words array<long>")
 
@@ -167,8 +173,7 @@ def extended(occurrences: DataFrame, length: int, bits: np.ndarray) -> DataFrame
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.column("words"):
-                yield _rows(keep_frequent(row.values.to_numpy(), length, bits), 1)
+            yield _rows(keep_frequent(batch.column("words").flatten().to_numpy(), length, bits))
 
     return occurrences.mapInArrow(extend, "words array<long>")
 
@@ -179,8 +184,8 @@ def phrase_counts(occurrences: DataFrame, length: int) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.column("words"):
-                yield pa.RecordBatch.from_arrays([pa.array(words) for words in _shifted(row.values.to_numpy(), length)[1]], names)
+            phrases = _shifted(batch.column("words").flatten().to_numpy(), length)[1]
+            yield pa.RecordBatch.from_arrays([pa.array(words) for words in phrases], names)
 
     joined = occurrences.mapInArrow(join, ", ".join(f"{n} long" for n in names))
     return joined.groupBy(*names).agg(F.count(F.lit(1)).alias("a"))
