@@ -157,9 +157,10 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
         )
         copies = lines.select(place.alias("place")).join(firsts.select("place"), "place", "left_anti")
 
-        halves = firsts.select("place", F.posexplode("halves").alias("kind", "key"))
-        shared = halves.groupBy("key").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a <> b")
-        partnered = halves.join(shared.select("key"), "key", "left_semi").select("place", "kind").distinct().select("place", *_kinds(F.col("kind")))
+        halves = firsts.select("place.*", F.posexplode("halves").alias("kind", "key"))
+        # The keys of one line all differ, so a key that occurs twice is shared by two lines.
+        shared = halves.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
+        partnered = halves.join(shared, "key", "left_semi").select(place.alias("place"), *_kinds(F.col("kind")))
         located = lines.select(place.alias("place"), "line")
         close = materialize(partnered.join(located, "place"), "partnered-lines")
 
