@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
     p = command("process-bookings", "cutoff")
     p.add_argument("--as-of", help="leave later requests to the next run")
     p.add_argument("--threshold", type=int, default=catalog.MAINTENANCE_THRESHOLD)
+    command("replay-front-desk", "cutoff")
+    command("rebook-refused", "cutoff")
     command("cancel-bookings", "as-of")
     command("front-desk-cycle", "cutoff", "as-of")
     command("register-members", "as-of")
@@ -88,6 +90,10 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.front_desk_cycle(
             spark, args.input, args.output, args.cutoff, args.as_of, catalog.MAINTENANCE_THRESHOLD
         )
+    elif c == "replay-front-desk":
+        result = jobs.replay_front_desk(spark, args.input, args.output, args.cutoff, catalog.MAINTENANCE_THRESHOLD)
+    elif c == "rebook-refused":
+        result = jobs.rebook_refused(spark, args.input, args.output, args.cutoff)
     elif c == "register-members":
         result = jobs.register_members(spark, args.input, args.output, args.as_of)
     elif c == "load-valid-rows":

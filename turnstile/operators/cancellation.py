@@ -71,11 +71,40 @@ def _decide(
     requests: DataFrame, bookings: DataFrame, slots: DataFrame, memberships: DataFrame, now: Column, lead_time: dt.timedelta
 ) -> DataFrame:
     """The requests with ``outcome`` and ``session_start``; ``now`` may be one of their columns."""
-    # Only the bookings and memberships the requests refer to are read further.
-    wanted = requests.where(F.col("booking_id").isNotNull()).select("booking_id").distinct()
+    checked = check_each(with_latest_end(requests, memberships), bookings, slots, now, lead_time)
+    # The first request that would cancel a booking does; later ones find it gone.
+    cancellers = (
+        checked.where(F.col("reason") == CANCELLED)
+        .groupBy("booking_id")
+        .agg(F.min("request_id").alias("_canceller"))
+    )
+    return (
+        checked.join(cancellers, "booking_id", "left")
+        .withColumn(
+            "outcome",
+            F.when(F.col("request_id") > F.col("_canceller"), F.lit(NOT_FOUND)).otherwise(F.col("reason")),
+        )
+        .select(*requests.columns, "outcome", "session_start")
+    )
+
+
+def with_latest_end(requests: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The requests with ``latest_end``, when the requester's last membership ends."""
     requesters = requests.where(F.col("requester").isNotNull()).select(
         F.col("requester").alias("member_id")
     ).distinct()
+    latest = latest_end_dates(memberships.join(requesters, "member_id", "left_semi")).withColumnRenamed(
+        "member_id", "requester"
+    )
+    return requests.join(latest, "requester", "left")
+
+
+def check_each(
+    requests: DataFrame, bookings: DataFrame, slots: DataFrame, now: Column, lead_time: dt.timedelta = LEAD_TIME
+) -> DataFrame:
+    """The requests with ``session_start`` and ``reason``, the outcome each would have as the only one."""
+    # Only the bookings the requests refer to are read further.
+    wanted = requests.where(F.col("booking_id").isNotNull()).select("booking_id").distinct()
     starts = slots.select(
         F.col("id").alias("slot_id"), session_start(F.col("class_date"), F.col("start_time")).alias("_start")
     )
@@ -87,13 +116,6 @@ def _decide(
         .join(starts, "slot_id", "left")
         .withColumn("_exists", F.lit(True))
     )
-    latest = latest_end_dates(memberships.join(requesters, "member_id", "left_semi")).withColumnRenamed(
-        "member_id", "requester"
-    )
-    checked = (
-        requests.join(booked, "booking_id", "left")
-        .join(latest, "requester", "left")
-    )
     found = (
         F.col("_exists").isNotNull()
         & F.col("_owner").isNotNull()
@@ -116,20 +138,8 @@ def _decide(
         .when(inactive, F.lit(MEMBERSHIP_INACTIVE))
         .otherwise(F.lit(CANCELLED))
     )
-    checked = checked.withColumn("_reason", reason)
-    # The first request that would cancel a booking does; later ones find it gone.
-    cancellers = (
-        checked.where(F.col("_reason") == CANCELLED)
-        .groupBy("booking_id")
-        .agg(F.min("request_id").alias("_canceller"))
-    )
-    return (
-        checked.join(cancellers, "booking_id", "left")
-        .withColumn(
-            "outcome",
-            F.when(F.col("request_id") > F.col("_canceller"), F.lit(NOT_FOUND)).otherwise(F.col("_reason")),
-        )
-        .select(*requests.columns, "outcome", F.col("_start").alias("session_start"))
+    return requests.join(booked, "booking_id", "left").select(
+        *requests.columns, F.col("_start").alias("session_start"), reason.alias("reason")
     )
 
 

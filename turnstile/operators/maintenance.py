@@ -16,6 +16,8 @@ branch holding a large share of the bookings is still split across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,10 +90,19 @@ def firings_against(
     threshold: int = THRESHOLD,
     per_statement: bool = False,
     partitions: int | None = None,
+    order: Sequence[str] = REQUEST_ORDER,
+    cancelled: DataFrame | None = None,
 ) -> DataFrame:
     """``firings`` given the bookings already counted per class
-    (``class_id, stored_bookings``) instead of the stored bookings."""
-    booked = admitted.select("id", "slot_id", "booked_at").join(_slot_classes(slots, classes), "slot_id")
+    (``class_id, stored_bookings``) instead of the stored bookings.
+
+    ``order`` names the columns that the bookings are counted by. From their place in it on,
+    ``cancelled`` bookings (``id, slot_id`` and these columns) count no longer."""
+    columns = dict.fromkeys(("id", "slot_id", *order))
+    booked = admitted.select(*columns, F.lit(1).alias("_change"))
+    if cancelled is not None:
+        booked = booked.unionByName(cancelled.select(*columns, F.lit(-1).alias("_change")))
+    booked = booked.join(_slot_classes(slots, classes), "slot_id")
     booked = booked.join(totals.select("class_id", "stored_bookings"), "class_id", "left").withColumn(
         "stored_bookings", F.coalesce("stored_bookings", F.lit(0))
     )
@@ -101,27 +112,29 @@ def firings_against(
             "class_bookings", F.col("stored_bookings") + F.col("_batch")
         )
     else:
-        counted = count_before(booked, ["class_id"], REQUEST_ORDER, name="_earlier", partitions=partitions)
+        counted = count_before(
+            booked, ["class_id"], order, weight=F.col("_change"), name="_earlier", partitions=partitions
+        ).where("_change > 0")
         counted = counted.withColumn(
             "class_bookings", F.col("stored_bookings") + F.col("_earlier") + 1
         )
     fired = counted.where(F.col("class_bookings") >= threshold)
     keyed, branch_key = null_safe_key(fired, "branch_id", "_branch")
-    numbered = count_before(keyed, branch_key, REQUEST_ORDER, name="_before", partitions=partitions)
+    numbered = count_before(keyed, branch_key, order, name="_before", partitions=partitions)
     return numbered.select(
         F.col("id").alias("booking_id"),
         "class_id",
         F.col("class_bookings").cast("long").alias("class_bookings"),
         "branch_id",
         (F.col("_before") + 1).alias("position"),
-        *REQUEST_ORDER,
+        *order,
     )
 
 
 def allocate_machines(fired: DataFrame, ranks: DataFrame) -> DataFrame:
     """The k-th firing of a branch takes the machine ranked k there (NULL when none)."""
     return fired.join(ranks, ["branch_id", "position"], "left").select(
-        "booking_id", "class_id", "class_bookings", "branch_id", "machine_id", *REQUEST_ORDER
+        "booking_id", "class_id", "class_bookings", "branch_id", "machine_id"
     )
 
 
@@ -153,9 +166,7 @@ def schedule_against(
 ) -> DataFrame:
     """``schedule_maintenance`` given bookings already counted per class."""
     fired = firings_against(totals, admitted, slots, classes, threshold, per_statement, partitions)
-    return allocate_machines(fired, active_machine_ranks(machines, partitions)).select(
-        "booking_id", "class_id", "class_bookings", "branch_id", "machine_id"
-    )
+    return allocate_machines(fired, active_machine_ranks(machines, partitions))
 
 
 def with_notices(events: DataFrame, classes: DataFrame) -> DataFrame:

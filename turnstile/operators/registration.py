@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import (
@@ -77,9 +77,12 @@ def resolve_payment_methods(requests: DataFrame, payment_methods: DataFrame) ->
 
 
 def decide_signups(
-    requests: DataFrame, members: DataFrame, branches: DataFrame, plans: DataFrame
+    requests: DataFrame, members: DataFrame, branches: DataFrame, plans: DataFrame, order: str = "request_id"
 ) -> DataFrame:
-    """The requests with ``outcome`` and, from ``plans``, ``price`` and ``duration_days``."""
+    """The requests with ``outcome`` and, from ``plans``, ``price`` and ``duration_days``.
+
+    They are handled by ``order``, a column without repeats.
+    """
     asked = requests.where(F.col("email").isNotNull()).select("email").distinct()
     taken = (
         members.select("email").join(asked, "email", "left_semi").distinct().withColumn("_taken", F.lit(True))
@@ -115,9 +118,9 @@ def decide_signups(
     takers = (
         checked.where(F.col("_own") == REGISTERED)
         .groupBy("email")
-        .agg(F.min("request_id").alias("_taker"))
+        .agg(F.min(order).alias("_taker"))
     )
-    later_duplicate = (F.col("_taker").isNotNull()) & (F.col("request_id") > F.col("_taker"))
+    later_duplicate = (F.col("_taker").isNotNull()) & (F.col(order) > F.col("_taker"))
     outcome = (
         F.when(F.col("_own").isin(TOO_LONG, MISSING_FIELD, DUPLICATE_EMAIL), F.col("_own"))
         .when(later_duplicate, F.lit(DUPLICATE_EMAIL))
@@ -138,21 +141,25 @@ def register_members(
     payment_methods: DataFrame,
     memberships: DataFrame,
     payments: DataFrame,
-    as_of: str | dt.datetime,
+    as_of: str | dt.datetime | Column,
     partitions: int | None = None,
+    order: str = "request_id",
 ) -> dict[str, DataFrame]:
     """Decide every sign-up and build the rows to append.
 
+    ``as_of`` is one time for all or a column of ``requests``; ``order`` is the column they
+    are handled by.
+
     Returns ``outcomes`` (``request_id, outcome, member_id, message``) and the new
     ``members``, ``memberships`` and ``payments`` rows. The decisions and the
     accepted set are each written once, so the three appends and the outcome
     log all come from the same decision.
     """
-    today = timestamp_value(as_of).date()
-    decided = materialize(decide_signups(requests, members, branches, plans), "signups-decided")
+    start = as_of.cast("date") if isinstance(as_of, Column) else date_lit(timestamp_value(as_of))
+    decided = materialize(decide_signups(requests, members, branches, plans, order), "signups-decided")
     accepted = decided.where(F.col("outcome") == REGISTERED)
     accepted = resolve_payment_methods(accepted, payment_methods)
-    accepted = number_rows(accepted, ["request_id"], start=0, name="_seq", partitions=partitions)
+    accepted = number_rows(accepted, [order], start=0, name="_seq", partitions=partitions)
     next_member = members.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     next_membership = memberships.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     next_payment = payments.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
@@ -174,7 +181,6 @@ def register_members(
             F.col("plan_id"), F.col("member_id"),
         ).alias("message"),
     )
-    start = date_lit(today)
     new_members = accepted.select(
         F.col("member_id").alias("id"), "name", "email", "branch_id", "phone", "birth_date",
         start.alias("registered_on"),

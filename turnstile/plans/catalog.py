@@ -354,6 +354,16 @@ def front_desk_cycle(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def replay_front_desk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request of the front desk, handled one after another as it came in."""
+    return jobs.replay_front_desk(spark, folder, _run(spark, "replay_front_desk"), REQUEST_CUTOFF, MAINTENANCE_THRESHOLD)
+
+
+def rebook_refused(spark: SparkSession, folder: str) -> DataFrame:
+    """The next session with a free seat for members refused for a full one."""
+    return jobs.rebook_refused(spark, folder, _run(spark, "rebook_refused"), REQUEST_CUTOFF)
+
+
 def maintenance_events_by_branch(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     with intermediate_scope(spark):

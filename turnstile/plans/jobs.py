@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import timestamp_value, ts_lit
 from turnstile.functions.messages import admission_message, cancellation_message
-from turnstile.operators import accounts, admission, cancellation, changes, classes, maintenance, members, quality, registration, valid_rows
+from turnstile.operators import accounts, admission, cancellation, changes, classes, maintenance, members, quality, rebooking, registration, replay, valid_rows
 from turnstile.operators.equipment import set_state
 from turnstile.operators.members import membership_status_of
 from turnstile.sources.schema import ALL_TABLES, SCHEMAS, STATE_MAINTENANCE, STORED_TABLES
@@ -129,6 +129,21 @@ def process_bookings(
     )
 
 
+def rebook_refused(spark: SparkSession, input_folder: Folders, output_folder: str, cutoff: str | dt.datetime) -> DataFrame:
+    """Admit bookings, then seat members refused for a full session in the next one that fits.
+
+    Writes the bookings, with rebooked requests in their new slots, and the log of rebookings.
+    Returns ``booking_id, slot_id, new_slot_id`` per refused request handled.
+    """
+    t = Tables(spark, input_folder)
+    with intermediate_scope(spark):
+        stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
+        decided = materialize(decided, "bookings-decided")
+        log = _write_and_read(spark, rebooking.rebook(stored, decided, t.slots, t.members, t.classes), output_folder, "rebookings")
+        write_table(rebooking.with_new_slots(stored, decided, log), output_folder, "bookings")
+    return log
+
+
 # ---------------------------------------------------------------- front desk
 
 def cancel_bookings(spark: SparkSession, input_folder: Folders, output_folder: str, as_of: str | dt.datetime) -> DataFrame:
@@ -240,6 +255,64 @@ def front_desk_cycle(
     return _write_and_read(spark, reduce(DataFrame.unionAll, outcomes), output_folder, "stage_outcomes")
 
 
+def replay_front_desk(
+    spark: SparkSession,
+    input_folder: Folders,
+    output_folder: str,
+    cutoff: str | dt.datetime,
+    threshold: int = maintenance.THRESHOLD,
+) -> DataFrame:
+    """All sign-ups, cancellations and bookings from ``cutoff`` on, one after another as they came in.
+
+    A cancelled seat can be booked again at once and a new member can book from then on.
+    Writes bookings, machines, members, memberships and payments as the last request left
+    them, the notices of maintenance and the outcome log. Returns one row per request:
+    ``kind, request_id, outcome``, the new ``member_id`` and the ``machine_id`` sent to maintenance.
+    """
+    t = Tables(spark, input_folder)
+    with intermediate_scope(spark):
+        turns = replay.requests_in_turn(t.bookings, t.desk_requests, cutoff)
+        signups, cancels, booked = (turns.where(F.col("kind") == kind) for kind in replay.KINDS)
+        signups = signups.select(*registration.SIGNUP_COLUMNS, "at", "turn")
+        made = registration.register_members(
+            signups, t.members, t.branches, t.plans, t.payment_methods, t.memberships, t.payments, F.col("at"), order="turn"
+        )
+        registered = made["outcomes"].where("member_id is not null").join(signups.select("request_id", "turn"), "request_id")
+        joined = materialize(
+            registered.select("member_id", F.col("turn").alias("since"))
+            .join(made["memberships"].select("member_id", "end_date"), "member_id"), "joined-members",
+        )
+        stored = once_per_key(t.bookings.where(F.col("booked_at") < ts_lit(cutoff)))
+        judged = materialize(
+            replay.judge_cancellations(cancels, booked, t.bookings, t.slots, t.memberships, joined), "judged-cancellations"
+        )
+        leaving = replay.given_up(judged)
+        decided = materialize(replay.admit_in_turn(stored, booked, leaving, t.slots, t.members, joined), "bookings-decided")
+        settled = materialize(replay.settle_cancellations(judged, leaving, decided), "cancellations-settled")
+
+        admitted = decided.where(F.col("outcome") == admission.ADMITTED).withColumnsRenamed({"request_id": "id", "at": "booked_at"})
+        gone = settled.where(F.col("outcome") == cancellation.CANCELLED).select(F.col("booking_id").alias("id"), "turn")
+        held = stored.unionByName(admitted.select(*stored.columns))
+        totals = maintenance.class_totals(stored, t.slots, t.classes)
+        fired = maintenance.firings_against(
+            totals, admitted, t.slots, t.classes, threshold, order=("turn",), cancelled=held.select("id", "slot_id").join(gone, "id")
+        )
+        events = maintenance.allocate_machines(fired, maintenance.active_machine_ranks(t.machines))
+        notices = _write_and_read(spark, maintenance.with_notices(events, t.classes), output_folder, "maintenance_notices")
+        write_table(set_state(t.machines, notices.select("machine_id"), STATE_MAINTENANCE), output_folder, "machines")
+        write_table(held.join(gone, "id", "left_anti"), output_folder, "bookings")
+        for name in ("members", "memberships", "payments"):
+            write_table(getattr(t, name).unionByName(made[name].select(*SCHEMAS[name].fieldNames())), output_folder, name)
+        sent = notices.select(F.col("booking_id").alias("request_id"), "machine_id")
+        none = F.lit(None).cast("long")
+        logs = [
+            made["outcomes"].select(F.lit(replay.SIGNUP).alias("kind"), "request_id", "outcome", "member_id", none.alias("machine_id")),
+            settled.select(F.lit(replay.CANCEL), "request_id", "outcome", none, none),
+            decided.join(sent, "request_id", "left").select(F.lit(replay.BOOKING), "request_id", "outcome", none, "machine_id"),
+        ]
+        return _write_and_read(spark, reduce(DataFrame.unionAll, logs), output_folder, OUTCOMES)
+
+
 # ---------------------------------------------------------------- loading and quality
 
 def integrity_report(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
