@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from turnstile.operators import valid_rows
 from turnstile.plans import catalog, sql_surface
+from turnstile.sources.tables import Tables
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -75,3 +77,23 @@ def test_hot_slot_join_partition_is_split(spark, data_root):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Joins are planned as on tables too large to broadcast."""
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_loading_deals_bookings_out_once_per_reference(spark, data_root, without_broadcasts):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    judged = valid_rows.judged_rows(t.bookings, "bookings", lambda parent: getattr(t, parent))
+    # Twice the bookings, once each the ids of members and slots.
+    assert _shuffles(judged) <= 4

@@ -6,10 +6,13 @@ are judged in the order of their references, each against the accepted rows of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnstile.operators.quality import FOREIGN_KEYS, UNIQUE_EMAIL_TABLES, TableSource, row_rules, table_dangling_references
+from turnstile.operators.quality import FOREIGN_KEYS, UNIQUE_EMAIL_TABLES, TableSource, row_rules
 
 #: Tables after all those that they refer to.
 INSERT_ORDER = (
@@ -20,28 +23,29 @@ FIRST_RULES = ("max_length", "not_null", "positive", "period_order")
 UNIQUE = {name: ("unique_email", ["email"]) for name in UNIQUE_EMAIL_TABLES} | {"bookings": ("unique_booking", ["member_id", "slot_id"])}
 
 
-def refused_rows(rows: DataFrame, table: str, accepted: TableSource) -> DataFrame:
-    """The rows of a table that are refused, with the ``reason``: the first rule that they break.
+def judged_rows(rows: DataFrame, table: str, accepted: TableSource) -> DataFrame:
+    """Each row of a table once, with the ``reason`` it is refused for: the first rule that it breaks, NULL if none.
 
     ``accepted`` gives the accepted rows of the tables that this one refers to. A unique
     value belongs to the lowest id that breaks no other rule; later rows with it are refused.
+
+    The rows are dealt out once per large table that they refer to. The last of these is
+    ``member_id``, and copies and repeated bookings of a member are then found in place.
     """
     broken = [F.when(cond, F.lit(rule)) for rule in FIRST_RULES for _, _, cond in row_rules(table, [rule])]
     judged = rows.withColumn("_first", F.coalesce(*broken, F.lit(None).cast("string")))
-    references = [(column, accepted(parent)) for child, column, parent in FOREIGN_KEYS if child == table]
-    if references:
-        dangling = table_dangling_references(rows, table, references).select(F.col("row_id").alias("id"), F.lit(True).alias("_dangling"))
-        judged = judged.join(dangling.distinct(), "id", "left")
-    else:
-        judged = judged.withColumn("_dangling", F.lit(None).cast("boolean"))
-    reason = F.coalesce("_first", F.when(F.col("_dangling"), F.lit("foreign_keys")))
+    dangling = F.lit(False)
+    references = [(column, parent) for child, column, parent in FOREIGN_KEYS if child == table]
+    for column, parent in sorted(references, key=lambda reference: reference[0] == "member_id"):
+        known = accepted(parent).select(F.col("id").alias(column)).distinct().withColumn(f"_known_{column}", F.lit(True))
+        judged = judged.join(known, column, "left")
+        dangling = dangling | (F.col(column).isNotNull() & F.col(f"_known_{column}").isNull())
+    judged = judged.select(*rows.columns, "_first", F.when(dangling, F.lit("foreign_keys")).alias("_dangling")).distinct()
+    reason = F.coalesce("_first", "_dangling")
     if table in UNIQUE:
         rule, keys = UNIQUE[table]
-        holders = (
-            judged.dropna(subset=keys).groupBy(*keys)
-            .agg(F.min(F.when(reason.isNull(), F.col("id"))).alias("_holder"), F.max("id").alias("_last")).where("_holder < _last")
-        )
-        later = judged.select("id", *keys).join(holders, keys).where("id > _holder").select("id", F.lit(rule).alias("_taken")).distinct()
-        judged = judged.join(later, "id", "left")
-        reason = F.coalesce("_first", "_taken", reason)
-    return judged.withColumn("reason", reason).where("reason is not null").select(*rows.columns, "reason")
+        holder = F.min(F.when(reason.isNull(), F.col("id"))).over(Window.partitionBy(*keys))
+        later = reduce(and_, [F.col(key).isNotNull() for key in keys], F.col("id") > F.col("_holder"))
+        judged = judged.withColumn("_holder", holder)
+        reason = F.coalesce("_first", F.when(later, F.lit(rule)), "_dangling")
+    return judged.select(*rows.columns, reason.alias("reason"))

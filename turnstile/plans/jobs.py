@@ -389,10 +389,12 @@ def load_valid_rows(spark: SparkSession, input_folder: Folders, output_folder: s
     refused = []
     for name in valid_rows.INSERT_ORDER:
         require_columns(spark, source.folder_of(name), name)
-        rows = source.once(name)
-        kept_apart = valid_rows.refused_rows(rows, name, lambda parent: _typed(spark, output_folder, parent))
-        found = _write_and_read(spark, kept_apart, quarantine, name)
-        write_table(rows.join(found.select("id"), "id", "left_anti"), output_folder, name)
+        with intermediate_scope(spark):
+            judged = materialize(
+                valid_rows.judged_rows(getattr(source, name), name, lambda parent: _typed(spark, output_folder, parent)), f"judged-{name}"
+            )
+            found = _write_and_read(spark, judged.where("reason is not null"), quarantine, name)
+            write_table(judged.where("reason is null").drop("reason"), output_folder, name)
         refused.append(found.select(F.lit(name).alias("table_name"), F.col("id").alias("row_id"), "reason"))
     return reduce(DataFrame.unionAll, refused)
 
