@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from turnstile.operators import valid_rows
+from turnstile.operators import attendance, valid_rows
 from turnstile.plans import catalog, sql_surface
 from turnstile.sources.tables import Tables
 
@@ -97,3 +97,8 @@ def test_loading_deals_bookings_out_once_per_reference(spark, data_root, without
     judged = valid_rows.judged_rows(t.bookings, "bookings", lambda parent: getattr(t, parent))
     # Twice the bookings, once each the ids of members and slots.
     assert _shuffles(judged) <= 4
+
+
+def test_peak_attendance_deals_bookings_out_twice(spark, data_root, without_broadcasts):
+    # By session and by person; the others are slots, seconds and days.
+    assert _shuffles(catalog.peak_attendance(spark, os.path.join(data_root, "sf0.001"))) <= 5
