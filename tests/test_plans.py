@@ -102,3 +102,9 @@ def test_loading_deals_bookings_out_once_per_reference(spark, data_root, without
 def test_peak_attendance_deals_bookings_out_twice(spark, data_root, without_broadcasts):
     # By session and by person; the others are slots, seconds and days.
     assert _shuffles(catalog.peak_attendance(spark, os.path.join(data_root, "sf0.001"))) <= 5
+
+
+def test_booked_classes_are_not_shuffled_with_their_names(spark, data_root, without_broadcasts):
+    plan = catalog.member_booked_classes(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "booking_id" in line and "class_name" in line]

@@ -42,14 +42,16 @@ def member_booked_classes(
     """
     sessions = _slot_classes(slots, classes).select(
         "slot_id", "class_name", "class_date", "start_time", "end_time"
-    )
-    booked = bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id")
+    ).distinct()
     known = members.select(F.col("id").alias("member_id"))
-    # Redelivered rows go last, so that a filter on sessions reduces the log first.
-    return once_per_key(
-        booked.join(sessions, "slot_id")
-        .join(known, "member_id", "left_semi")
-        .select("member_id", "booking_id", "class_name", "class_date", "start_time", "end_time")
+    # Redelivered rows go while bookings are still narrow and lie together by member. Members are
+    # looked up in memory, so that the log is not sorted for them.
+    booked = once_per_key(
+        bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id")
+        .join(known.hint("shuffle_hash"), "member_id", "left_semi")
+    )
+    return booked.join(sessions, "slot_id").select(
+        "member_id", "booking_id", "class_name", "class_date", "start_time", "end_time"
     )
 
 
@@ -64,9 +66,10 @@ WHERE b.member_id IN (SELECT id FROM members)
 def booked_classes_on_date(
     members: DataFrame, bookings: DataFrame, slots: DataFrame, classes: DataFrame, day: str | dt.date
 ) -> DataFrame:
-    return member_booked_classes(members, bookings, slots, classes).where(
-        F.col("class_date") == date_lit(day)
-    )
+    held = slots.where(F.col("class_date") == date_lit(day))
+    # The few sessions of a day reduce the log first.
+    booked = bookings.join(held.select(F.col("id").alias("slot_id")), "slot_id", "left_semi")
+    return member_booked_classes(members, booked, held, classes)
 
 
 BOOKED_CLASSES_ON_DATE_SQL = (
