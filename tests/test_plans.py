@@ -104,6 +104,12 @@ def test_peak_attendance_deals_bookings_out_twice(spark, data_root, without_broa
     assert _shuffles(catalog.peak_attendance(spark, os.path.join(data_root, "sf0.001"))) <= 5
 
 
+def test_class_sets_read_the_bookings_once(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    found = attendance.classes_booked_together(t.bookings, t.slots, t.classes)
+    assert not [path for path in found.inputFiles() if "bookings.parquet" in path]
+
+
 def test_booked_classes_are_not_shuffled_with_their_names(spark, data_root, without_broadcasts):
     plan = catalog.member_booked_classes(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
