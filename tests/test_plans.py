@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from turnstile.operators import attendance, valid_rows
+from turnstile.operators import admission, attendance, valid_rows
 from turnstile.plans import catalog, sql_surface
 from turnstile.sources.tables import Tables
 
@@ -114,3 +114,9 @@ def test_booked_classes_are_not_shuffled_with_their_names(spark, data_root, with
     plan = catalog.member_booked_classes(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [line for line in shuffles if "booking_id" in line and "class_name" in line]
+
+
+def test_admission_removes_redelivered_bookings_once(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    stored, requests = admission.split_at_cutoff(t.bookings, catalog.REQUEST_CUTOFF)
+    assert not [path for path in stored.inputFiles() + requests.inputFiles() if "bookings.parquet" in path]

@@ -46,10 +46,10 @@ REQUEST_ORDER = ("booked_at", "id")
 def split_at_cutoff(bookings: DataFrame, cutoff: str | dt.datetime) -> tuple[DataFrame, DataFrame]:
     """``(stored, requests)``: one row per booking id, split by ``booked_at < cutoff``.
 
-    The requests are written once, since admission and maintenance read them several
-    times. The stored bookings, usually most of the log, are read where they lie.
+    Both are written once, since admission and maintenance read them several times. Redelivered
+    rows would otherwise have to be removed from the whole log each time.
     """
-    stored = once_per_key(bookings.where(F.col("booked_at") < ts_lit(cutoff)))
+    stored = materialize(once_per_key(bookings.where(F.col("booked_at") < ts_lit(cutoff))), "stored-bookings")
     requests = materialize(once_per_key(bookings.where(F.col("booked_at") >= ts_lit(cutoff))), "booking-requests")
     return stored, requests
 

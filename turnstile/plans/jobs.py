@@ -282,7 +282,7 @@ def replay_front_desk(
             registered.select("member_id", F.col("turn").alias("since"))
             .join(made["memberships"].select("member_id", "end_date"), "member_id"), "joined-members",
         )
-        stored = once_per_key(t.bookings.where(F.col("booked_at") < ts_lit(cutoff)))
+        stored = materialize(once_per_key(t.bookings.where(F.col("booked_at") < ts_lit(cutoff))), "stored-bookings")
         judged = materialize(
             replay.judge_cancellations(cancels, booked, t.bookings, t.slots, t.memberships, joined), "judged-cancellations"
         )
