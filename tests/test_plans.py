@@ -70,7 +70,7 @@ def test_hot_slot_join_partition_is_split(spark, data_root):
             spark.conf.set(k, v)
         df = catalog.member_booked_classes(spark, os.path.join(data_root, "sf0.01"))
         rows = df.collect()
-        assert rows and "SortMergeJoin(skew=true)" in _plan(df)
+        assert rows and "ShuffledHashJoin(skew=true)" in _plan(df)
     finally:
         for k, v in previous.items():
             if v is None:
@@ -116,6 +116,13 @@ def test_booked_classes_are_not_shuffled_with_their_names(spark, data_root, with
     assert shuffles and not [line for line in shuffles if "booking_id" in line and "class_name" in line]
 
 
+def test_booked_classes_are_counted_by_tasks_of_few_members(spark, data_root, without_broadcasts):
+    plan = _plan(catalog.booked_classes_count(spark, os.path.join(data_root, "sf0.001")))
+    # The log is neither sorted for its sessions nor gathered into fewer tasks, before and after they are looked up.
+    assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and "slot_id" in line]
+    assert sum("hashpartitioning(member_id" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines()) == 2
+
+
 def test_admission_removes_redelivered_bookings_once(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     stored, requests = admission.split_at_cutoff(t.bookings, catalog.REQUEST_CUTOFF)

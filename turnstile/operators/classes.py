@@ -25,6 +25,15 @@ def seats_per_slot(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy("slot_id").agg(F.countDistinct("id").alias("seats"))
 
 
+def by_member(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out by member, over all shuffle partitions of the session. What they are joined with follows.
+
+    Ids pack so well that adaptive execution, which goes by packed size, would otherwise put tens
+    of millions of them into one task, which then has to hold them in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "member_id")
+
+
 def _slot_classes(slots: DataFrame, classes: DataFrame) -> DataFrame:
     """Slots whose class is known, with the class name."""
     names = classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name"))
@@ -43,14 +52,15 @@ def member_booked_classes(
     sessions = _slot_classes(slots, classes).select(
         "slot_id", "class_name", "class_date", "start_time", "end_time"
     ).distinct()
-    known = members.select(F.col("id").alias("member_id"))
-    # Redelivered rows go while bookings are still narrow and lie together by member. Members are
-    # looked up in memory, so that the log is not sorted for them.
+    known = by_member(members.select(F.col("id").alias("member_id")))
+    # Redelivered rows go while bookings are still narrow and lie together by member. Members and
+    # sessions are looked up in memory, so that the log is not sorted for them: one session can
+    # hold a third of it.
     booked = once_per_key(
         bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id")
         .join(known.hint("shuffle_hash"), "member_id", "left_semi")
     )
-    return booked.join(sessions, "slot_id").select(
+    return booked.join(sessions.hint("shuffle_hash"), "slot_id").select(
         "member_id", "booking_id", "class_name", "class_date", "start_time", "end_time"
     )
 
@@ -81,8 +91,10 @@ def booked_classes_count(
     members: DataFrame, bookings: DataFrame, slots: DataFrame, classes: DataFrame
 ) -> DataFrame:
     """Number of classes each member has booked; 0 when none."""
+    # Bookings are dealt out by member before they are counted. Else the task of a session that
+    # a third of all bookings are for would keep a count for nearly every member.
     counts = (
-        member_booked_classes(members, bookings, slots, classes)
+        by_member(member_booked_classes(members, bookings, slots, classes).select("member_id"))
         .groupBy("member_id")
         .agg(F.count(F.lit(1)).alias("booked_classes"))
     )
