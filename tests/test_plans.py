@@ -123,6 +123,12 @@ def test_booked_classes_are_counted_by_tasks_of_few_members(spark, data_root, wi
     assert sum("hashpartitioning(member_id" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines()) == 2
 
 
+def test_table_function_deals_bookings_out_three_times(spark, data_root, without_broadcasts):
+    # By member, by session and by member again; the others are classes, sessions and members.
+    plan = _plan(sql_surface.table_function_of_folder(spark, os.path.join(data_root, "sf0.001")))
+    assert sum("Exchange hashpartitioning" in line and "booking_id" in line for line in plan.splitlines()) <= 3
+
+
 def test_admission_removes_redelivered_bookings_once(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     stored, requests = admission.split_at_cutoff(t.bookings, catalog.REQUEST_CUTOFF)

@@ -64,6 +64,7 @@ def register_functions(spark: SparkSession, tables: Tables, as_of: str | dt.date
     members.latest_end_dates(t.memberships).join(
         t.members.selectExpr("id AS member_id"), "member_id", "left_semi"
     ).createOrReplaceTempView("member_latest_end")
+    classes.member_booked_classes(t.members, t.bookings, t.slots, t.classes).createOrReplaceTempView("member_booked_classes")
     spark.sql(
         """
         CREATE OR REPLACE TEMPORARY FUNCTION total_paid(member BIGINT) RETURNS DECIMAL(20,2)
@@ -87,13 +88,8 @@ def register_functions(spark: SparkSession, tables: Tables, as_of: str | dt.date
         CREATE OR REPLACE TEMPORARY FUNCTION booked_classes(member BIGINT)
         RETURNS TABLE (member_id BIGINT, booking_id BIGINT, class_name STRING, class_date DATE,
                        start_time INT, end_time INT)
-        RETURN SELECT b.member_id, b.id AS booking_id, c.name AS class_name, s.class_date,
-                      s.start_time, s.end_time
-               FROM (SELECT id, max(member_id) AS member_id, max(slot_id) AS slot_id
-                     FROM bookings WHERE member_id = member GROUP BY id) b
-               JOIN slots s ON s.id = b.slot_id
-               JOIN classes c ON c.id = s.class_id
-               WHERE b.member_id IN (SELECT id FROM members)
+        RETURN SELECT b.member_id, b.booking_id, b.class_name, b.class_date, b.start_time, b.end_time
+               FROM member_booked_classes b WHERE b.member_id = member
         """
     )
 
