@@ -4,9 +4,10 @@ import os
 
 import pytest
 
-from turnstile.operators import admission, attendance, valid_rows
+from turnstile.operators import accounts, admission, attendance, valid_rows
 from turnstile.plans import catalog, sql_surface
 from turnstile.sources.tables import Tables
+from turnstile.sources.workspace import materialize
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -99,6 +100,12 @@ def test_loading_deals_bookings_out_once_per_reference(spark, data_root, without
     assert _shuffles(judged) <= 4
 
 
+def test_loading_deals_whole_bookings_out_once(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    judged = valid_rows.judged_rows(t.bookings, "bookings", lambda parent: getattr(t, parent))
+    assert not [path for path in judged.inputFiles() if "slots.parquet" in path]
+
+
 def test_peak_attendance_deals_bookings_out_twice(spark, data_root, without_broadcasts):
     # By session and by person; the others are slots, seconds and days.
     assert _shuffles(catalog.peak_attendance(spark, os.path.join(data_root, "sf0.001"))) <= 5
@@ -129,6 +136,19 @@ def test_table_function_deals_bookings_out_three_times(spark, data_root, without
     assert sum("Exchange hashpartitioning" in line and "booking_id" in line for line in plan.splitlines()) <= 3
 
 
+def test_history_is_dealt_out_without_the_texts_of_sessions(spark, data_root, without_broadcasts):
+    plan = _plan(catalog.class_history(spark, os.path.join(data_root, "sf0.001")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "booking_id" in line and "instructor" in line]
+
+
+def test_merging_members_passes_other_bookings_on(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    merged = materialize(accounts.duplicate_members(t.members), "merged")
+    # Only the bookings of merged members are dealt out, to find double ones.
+    assert _shuffles(accounts.bookings_of_kept_members(t.bookings, merged)) == 1
+
+
 def test_admission_removes_redelivered_bookings_once(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     stored, requests = admission.split_at_cutoff(t.bookings, catalog.REQUEST_CUTOFF)

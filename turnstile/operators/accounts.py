@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import A_PUNTO_DE_VENCER, CASH, date_lit, membership_status, timestamp_value
@@ -12,6 +12,7 @@ from turnstile.operators.changes import with_defaults
 from turnstile.operators.members import status_sql
 from turnstile.operators.ordering import number_rows
 from turnstile.sources.schema import SCHEMAS
+from turnstile.sources.workspace import materialize
 
 RENEWED = "RENEWED"
 UNKNOWN_PLAN = "UNKNOWN_PLAN"
@@ -32,16 +33,21 @@ def with_kept_members(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return rows.join(merged, "member_id", "left").withColumn("member_id", F.coalesce("kept_id", "member_id")).select(*rows.columns)
 
 
-def without_double_bookings(bookings: DataFrame, merged: DataFrame) -> DataFrame:
-    """``bookings`` less those of a kept member for a slot that a lower booking id of theirs holds.
+def bookings_of_kept_members(bookings: DataFrame, merged: DataFrame) -> DataFrame:
+    """``bookings`` under the kept members, less those for a slot that a lower booking id of the same member holds.
 
-    Only bookings of members that others were merged into are looked at.
+    Only bookings of merged members and of those they were merged into are looked at. They are
+    few, so the rest of the log is passed on without being sorted or dealt out. ``merged`` is
+    best read from files, whose size tells Spark whether it fits in memory.
     """
-    kept = merged.select(F.col("kept_id").alias("member_id")).distinct()
-    held = bookings.where("slot_id is not null").join(kept, "member_id", "left_semi")
-    first = held.groupBy("member_id", "slot_id").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = held.join(first, ["member_id", "slot_id"]).where("id > first").select("id")
-    return bookings.join(later, "id", "left_anti").select(*bookings.columns)
+    kept = merged.select(F.col("kept_id").alias("member_id"), "kept_id").distinct()
+    accounts = materialize(merged.select("member_id", "kept_id").unionByName(kept), "member-accounts")
+    others = bookings.join(accounts, "member_id", "left_anti")
+    moved = bookings.join(accounts, "member_id").withColumn("member_id", F.col("kept_id"))
+    first = F.min("id").over(Window.partitionBy("member_id", "slot_id"))
+    later = F.col("slot_id").isNotNull() & F.coalesce(F.col("id") > F.col("_first"), F.lit(False))
+    single = moved.withColumn("_first", first).where(~later)
+    return others.select(*bookings.columns).unionByName(single.select(*bookings.columns))
 
 
 def rows_moved(merged: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

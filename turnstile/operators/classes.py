@@ -206,17 +206,16 @@ def class_history(
         .join(branches.select(F.col("id").alias("branch_id"), F.col("name").alias("branch")), "branch_id")
         .select("slot_id", "class_name", "class_date", "start_time", "end_time", "instructor", "branch")
     )
-    people = members.select(F.col("id").alias("member_id"), F.col("name").alias("member_name"))
-    booked = bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id")
-    # Redelivered rows go after the joins, so that a filter on sessions reduces the log first.
+    people = by_member(members.select(F.col("id").alias("member_id"), F.col("name").alias("member_name")))
+    # The texts of sessions are joined last, so that the log is narrow while redelivered rows go.
+    booked = once_per_key(
+        bookings.select(F.col("id").alias("booking_id"), "member_id", "slot_id").join(people.hint("shuffle_hash"), "member_id")
+    )
     return (
-        once_per_key(
-            booked.join(sessions, "slot_id")
-            .join(people, "member_id")
-            .select(
-                "booking_id", "member_id", "member_name", "class_name", "class_date",
-                "start_time", "end_time", "instructor", "branch",
-            )
+        booked.join(sessions.distinct().hint("shuffle_hash"), "slot_id")
+        .select(
+            "booking_id", "member_id", "member_name", "class_name", "class_date",
+            "start_time", "end_time", "instructor", "branch",
         )
         .orderBy(F.col("member_id").asc(), F.col("class_date").desc(), F.col("start_time").asc())
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnstile.operators.quality import FOREIGN_KEYS, UNIQUE_EMAIL_TABLES, TableSource, row_rules
+from turnstile.sources.workspace import materialize
 
 #: Tables after all those that they refer to.
 INSERT_ORDER = (
@@ -29,16 +30,23 @@ def judged_rows(rows: DataFrame, table: str, accepted: TableSource) -> DataFrame
     ``accepted`` gives the accepted rows of the tables that this one refers to. A unique
     value belongs to the lowest id that breaks no other rule; later rows with it are refused.
 
-    The rows are dealt out once per large table that they refer to. The last of these is
-    ``member_id``, and copies and repeated bookings of a member are then found in place.
+    The rows are dealt out by their last reference only, which is ``member_id`` if they have
+    one; copies and repeated bookings of a member are then found in place. For the others the
+    different keys are looked up first, and the rows are held against the few unknown ones.
     """
     broken = [F.when(cond, F.lit(rule)) for rule in FIRST_RULES for _, _, cond in row_rules(table, [rule])]
     judged = rows.withColumn("_first", F.coalesce(*broken, F.lit(None).cast("string")))
     dangling = F.lit(False)
     references = [(column, parent) for child, column, parent in FOREIGN_KEYS if child == table]
-    for column, parent in sorted(references, key=lambda reference: reference[0] == "member_id"):
+    references.sort(key=lambda reference: reference[0] == "member_id")
+    for column, parent in references[:-1]:
+        keys = rows.where(F.col(column).isNotNull()).select(column).distinct()
+        unknown = materialize(keys.join(accepted(parent).select(F.col("id").alias(column)), column, "left_anti"), f"unknown-{column}")
+        judged = judged.join(unknown.withColumn(f"_unknown_{column}", F.lit(True)), column, "left")
+        dangling = dangling | F.col(f"_unknown_{column}").isNotNull()
+    for column, parent in references[-1:]:
         known = accepted(parent).select(F.col("id").alias(column)).distinct().withColumn(f"_known_{column}", F.lit(True))
-        judged = judged.join(known, column, "left")
+        judged = judged.join(known.hint("shuffle_hash"), column, "left")
         dangling = dangling | (F.col(column).isNotNull() & F.col(f"_known_{column}").isNull())
     judged = judged.select(*rows.columns, "_first", F.when(dangling, F.lit("foreign_keys")).alias("_dangling")).distinct()
     reason = F.coalesce("_first", "_dangling")

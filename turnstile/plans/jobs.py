@@ -198,8 +198,8 @@ def merge_duplicate_members(spark: SparkSession, input_folder: Folders, output_f
         log = _write_and_read(spark, accounts.rows_moved(merged, owned), output_folder, "merged_members")
         write_table(t.members.join(merged.select(F.col("member_id").alias("id")), "id", "left_anti"), output_folder, "members")
         for name, rows in owned.items():
-            moved = accounts.with_kept_members(rows, merged)
-            write_table(accounts.without_double_bookings(moved, merged) if name == "bookings" else moved, output_folder, name)
+            moved = accounts.bookings_of_kept_members if name == "bookings" else accounts.with_kept_members
+            write_table(moved(rows, merged), output_folder, name)
     return log
 
 
