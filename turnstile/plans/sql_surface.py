@@ -51,9 +51,8 @@ def register_views(spark: SparkSession, tables: Tables, as_of: str | dt.datetime
 def register_functions(spark: SparkSession, tables: Tables, as_of: str | dt.datetime) -> None:
     """``total_paid``, ``membership_status`` and ``booked_classes`` as SQL functions.
 
-    ``booked_classes`` reads the base tables, which are registered as views
-    under their own names. Copies of a booking share its id, so grouping by id
-    keeps one row per booking.
+    ``booked_classes`` selects from the view ``member_booked_classes``. The stored tables are
+    registered as views under their own names too.
     """
     t = tables
     register_tables(spark, tables)
