@@ -29,13 +29,17 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnstile.llm.texts import free_name, mix, powers
+from turnstile.llm.rare_keys import may_match, with_matches
+from turnstile.llm.texts import byte_values, free_name, inverse_powers, mix, powers, slices
 from turnstile.sources.workspace import intermediate_scope, materialize
 
 #: Shorter lines go only if they are equal: one character makes another word or number of them.
@@ -49,39 +53,66 @@ COPIED_SHARE = 0.8
 _TRAILING = " \t\r\x0b\x0c\u0085\u00a0\u2028\u2029"
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Tells apart the keys of halves counted in characters or words, from the end or the start.
+_SIDES = (_STEP * np.arange(1, 9, 2, dtype=np.uint64)).reshape(2, 2)
 
 
 def _line_rows(docs: DataFrame) -> DataFrame:
+    line = F.col("line")
+    trailing = reduce(or_, (F.endswith(line, F.lit(c)) for c in _TRAILING))
+    # Most lines end in no white space and start with a visible character, which is quickly seen.
+    visible = r"[^\s\p{Z}]"
     return docs.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("line_no", "line"),
-    ).withColumn("line", F.rtrim("line", F.lit(_TRAILING))).where(F.col("line").rlike(r"[^\s\p{Z}]"))
+    ).where(line != "").withColumn("line", F.when(trailing, F.rtrim(line, F.lit(_TRAILING))).otherwise(line)).where(
+        F.substring(line, 1, 1).rlike(visible) | line.rlike(visible)
+    )
 
 
-def _half_keys(line: Column) -> Column:
-    """What a line shares with any near line: a half, for its own and the next lower length.
+def _half_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """What each line shares with any near line: a half, for its own and the next lower length.
 
     Lengths are counted in characters and in words. ``shorter`` lengths are those of
     the shorter line of a pair. The first half is counted from the start and the second
     from the end, so that an edit in one half leaves the other in place. Neither is
-    empty; those of a single word are that word. The place of a key tells which it is, see
-    ``_kinds``.
+    empty; those of a single word are that word. The place of a key in its row tells which it
+    is, see ``_kinds``.
     """
-    chars = F.char_length(line)
-    words = chars - F.char_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    start, end = offsets[:-1], offsets[1:]
+    upto = np.append(np.uint64(0), np.cumsum(byte_values(data) * powers(len(data)), dtype=np.uint64))
+    back = inverse_powers(len(data) + 1)
     keys = []
-    for by_word, length in ((False, chars), (True, words)):
+    for by_word in (0, 1):
+        # Where characters start, or the spaces between words stand.
+        marks = np.flatnonzero(data == ord(" ") if by_word else (data & 0xC0) != 0x80)
+        first = np.searchsorted(marks, start)
+        length = np.searchsorted(marks, end) - first + by_word
+        marks = np.append(marks, len(data))
         for longer in (0, 1):
             shorter = length - longer
-            head = F.greatest(F.floor(shorter / 2).cast("int"), F.lit(1))
-            tail = F.greatest(shorter - head, F.lit(1))
-            if by_word:
-                first, second = (F.call_function("substring_index", line, F.lit(" "), n) for n in (head, -tail))
-            else:
-                first, second = F.substring(line, F.lit(1), head), F.substring(line, length - tail + 1, tail)
-            for half, rest in ((1, first), (0, second)):
-                keys.append(F.xxhash64(F.lit(by_word), F.lit(half), shorter, rest))
-    return F.array(*keys)
+            head = np.maximum(shorter // 2, 1)
+            tail = np.maximum(shorter - head, 1)
+            until = np.where(head < length, marks[first + np.minimum(head, length) - by_word], end)
+            since = np.where(tail < length, marks[first + np.maximum(length - tail, by_word) - by_word] + by_word, start)
+            for half, a, b in ((1, start, until), (0, since, end)):
+                keys.append(mix(mix((upto[b] - upto[a]) * back[a]) ^ mix(shorter.astype(np.uint64) + _SIDES[by_word, half])))
+    return np.stack(keys, axis=1).view(np.int64)
+
+
+def _with_halves(least_chars: int):
+    """Puts the keys of its halves in place of each line, or NULL if it has fewer characters."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = pc.less(pc.utf8_length(batch.column("line")), least_chars)
+            for at, until, data, offsets in slices(batch.column("line")):
+                keys = _half_keys(data, offsets)
+                edges = pa.array(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32))
+                halves = pa.ListArray.from_arrays(edges, pa.array(keys.ravel()), mask=pa.concat_arrays([short[at:until]]))
+                yield batch.slice(at, until - at).drop_columns(["line"]).append_column("halves", halves)
+
+    return add
 
 
 def _kinds(place: Column) -> list[Column]:
@@ -148,35 +179,42 @@ def repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
         lines = _line_rows(docs)
         place = F.struct("doc_id", "line_no")
         # One row for each different line, known by two hashes, where it stands first.
+        coded = lines.select(
+            F.xxhash64("line").alias("hash"), F.crc32(F.col("line").cast("binary")).alias("check"), "doc_id", "line_no", "line"
+        ).mapInArrow(_with_halves(least_chars), "hash long, check long, doc_id long, line_no int, halves array<long>")
         firsts = materialize(
-            lines.select(
-                F.xxhash64("line").alias("hash"), F.crc32(F.encode("line", "utf-8")).alias("check"),
-                place.alias("place"), F.when(F.char_length("line") >= least_chars, _half_keys(F.col("line"))).alias("halves"),
-            ).groupBy("hash", "check").agg(F.min_by("halves", "place").alias("halves"), F.min("place").alias("place")),
-            "first-lines",
+            coded.groupBy("hash", "check").agg(F.min_by("halves", place).alias("halves"), F.min(place).alias("place")), "first-lines"
         )
         copies = lines.select(place.alias("place")).join(firsts.select("place"), "place", "left_anti")
 
         halves = firsts.select("place.*", F.posexplode("halves").alias("kind", "key"))
         # The keys of one line all differ, so a key that occurs twice is shared by two lines.
-        shared = halves.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1")
-        partnered = halves.join(shared, "key", "left_semi").select(place.alias("place"), *_kinds(F.col("kind")))
-        located = lines.select(place.alias("place"), "line")
-        close = materialize(partnered.join(located, "place"), "partnered-lines")
+        shared = materialize(halves.groupBy("key").agg(F.count(F.lit(1)).alias("lines")).where("lines > 1").select("key"), "shared-halves")
+        partnered = materialize(
+            may_match(halves, ["key"], shared).join(shared, "key", "left_semi").select("doc_id", "line_no", *_kinds(F.col("kind"))),
+            "partners",
+        )
+        located = may_match(lines, ["doc_id", "line_no"], partnered)
+        close = materialize(
+            partnered.join(located, ["doc_id", "line_no"]).select(place.alias("place"), "by_word", "half", "longer", "line"), "partnered-lines"
+        )
 
         variants = materialize(
             close.mapInArrow(
                 _variants, "place struct<doc_id: long, line_no: int>, longer int, variant long, gap long"
             ), "variants",
         )
+        variant = ["variant", "gap"]
+        repeated = materialize(variants.groupBy(*variant).agg(F.count(F.lit(1)).alias("lines")).where("lines > 1"), "repeated-variants")
+        variants = materialize(may_match(variants, variant, repeated), "met-variants")
         # Replacements: the earliest line that lacks the same part at the same position.
         # Insertions: a whole line meets the earliest longer one, longer ones meet the whole line.
-        earliest = variants.groupBy("variant", "gap").agg(
+        earliest = variants.groupBy(*variant).agg(
             F.min("place").alias("any"), F.count("place").alias("lines"),
             F.min(F.when(F.col("longer") == 0, F.col("place"))).alias("short"),
             F.min(F.when(F.col("longer") == 1, F.col("place"))).alias("long"),
         ).where("lines > 1")
-        pairs = variants.join(earliest, ["variant", "gap"]).select(
+        pairs = variants.join(earliest, variant).select(
             "place", F.when(F.col("gap") >= 0, F.col("any"))
             .when(F.col("longer") == 0, F.col("long")).otherwise(F.col("short")).alias("earlier"),
         ).where("earlier < place").distinct()
@@ -198,13 +236,18 @@ def _without(docs: DataFrame, least_chars: int) -> tuple[DataFrame, str]:
     gone, done = free_name(docs, "gone"), free_name(docs, "done")
     found = repeated_lines(docs, least_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias(gone))
     lines = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+
+    def kept(split: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), gone)
+        return F.array_join(F.transform(stay, lambda k: F.get(split, k)), "\n")
+
     report = F.struct(
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"), F.char_length("text").alias("n_before"),
     )
-    left = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda k: F.get(lines, k)), "\n"))
-    return docs.join(found, "doc_id", "left").withColumn(done, report).withColumn("text", left).select(*docs.columns, done), done
+    # Inside a transform the text is split once, not again for each of its lines.
+    left = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.get(F.transform(F.array(lines), kept), 0))
+    return with_matches(docs, "doc_id", found).withColumn(done, report).withColumn("text", left).select(*docs.columns, done), done
 
 
 def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:

@@ -37,17 +37,27 @@ def distinct(x: np.ndarray) -> np.ndarray:
 
 
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _GOLDEN)
-_powers = np.ones(1, dtype=np.uint64)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+_powers = {base: np.ones(1, dtype=np.uint64) for base in (_BASE, _INVERSE)}
 
 
-def powers(n: int) -> np.ndarray:
+def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
     """The first ``n`` powers of the base of all rolling hashes, modulo 2**64."""
-    global _powers
-    if len(_powers) < n:
-        grown = np.full(max(n, 2 * len(_powers), 256), _BASE, dtype=np.uint64)
+    if len(_powers[base]) < n:
+        grown = np.full(max(n, 2 * len(_powers[base]), 256), base, dtype=np.uint64)
         grown[0] = 1
-        _powers = np.cumprod(grown, dtype=np.uint64)
-    return _powers[:n]
+        _powers[base] = np.cumprod(grown, dtype=np.uint64)
+    return _powers[base][:n]
+
+
+def inverse_powers(n: int) -> np.ndarray:
+    """What ``powers`` are multiplied with to give 1: it moves a hash to the start of its text."""
+    return powers(n, _INVERSE)
+
+
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """The number that each byte counts as in a rolling hash."""
+    return _VALUES[data]
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
