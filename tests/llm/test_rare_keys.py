@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from turnstile.llm import line_dedup, rare_keys
+from turnstile.llm import line_dedup, minhash_dedup, mixing, rare_keys, toxicity
 from turnstile.llm.texts import slices
 
 
@@ -44,7 +44,10 @@ def test_texts_that_match_nothing_are_not_moved(spark, no_broadcast):
     rnd = random.Random(4)
     texts = [(k, " ".join("".join(rnd.choices("abcdefghij", k=6)) for _ in range(12))) for k in range(100)]
     docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    assert stay_in_order(minhash_dedup.drop_near_duplicates(docs))
     assert stay_in_order(line_dedup.drop_repeated_lines(docs))
+    assert stay_in_order(toxicity.drop_toxic(docs, docs.select("doc_id", F.lit(0).alias("toxic"))))
+    assert stay_in_order(mixing.repeat_documents(docs, docs.select("doc_id", F.lit(1).alias("copies"))))
 
 
 def test_half_keys_are_equal_where_halves_are():

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.llm.components import component_ids
+from turnstile.llm.rare_keys import may_match, without_keys
 from turnstile.llm.texts import mix, separated_by, slices, text_of, word_hashes
 from turnstile.sources.workspace import intermediate_scope, materialize
 
@@ -251,7 +252,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Compare the texts that meet in each tile; ``(a, b)`` are linked."""
     tile = ["bucket", "part", "block"]
     return (
-        tiles.join(texts, "id").repartition(*tile).sortWithinPartitions(*tile, F.desc("resident"), "place", "id")
+        tiles.join(may_match(texts, ["id"], tiles), "id").repartition(*tile).sortWithinPartitions(*tile, F.desc("resident"), "place", "id")
         .select("id", *tile, "known", "resident", "text").mapInArrow(_compare(similarity), "a long, b long")
     )
 
@@ -353,4 +354,4 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the smallest id."""
     extra = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, "doc_id", extra)

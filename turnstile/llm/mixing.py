@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.llm.rare_keys import with_matches
 from turnstile.llm.texts import free_name
 from turnstile.sources.workspace import intermediate_scope, materialize
 
@@ -127,6 +128,6 @@ def repeat_documents(docs: DataFrame, mixture: DataFrame) -> DataFrame:
     """
     copies = free_name(docs, "copies")
     changed = mixture.groupBy("doc_id").agg(F.max("copies").alias(copies)).where(F.col(copies) != 1)
-    repeated = docs.join(changed, "doc_id", "left").withColumn(copies, F.coalesce(copies, F.lit(1)))
+    repeated = with_matches(docs, "doc_id", changed).withColumn(copies, F.coalesce(copies, F.lit(1)))
     times = F.array_repeat(F.lit(True), F.col(copies).cast("int"))
     return repeated.withColumn(copies, F.explode(times)).select(*docs.columns)

@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.llm.rare_keys import without_keys
 from turnstile.llm.texts import distinct, lower_letters, slices, text_of, word_hashes
+from turnstile.sources.workspace import materialize
 
 #: The most labelled documents that a model is fitted on.
 SAMPLE_DOCUMENTS = 20_000
@@ -62,30 +64,38 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     )
 
 
+def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature once a sentence, as ``sentence * SIZE + feature`` in order, and the text of each sentence."""
+    words, stems, sentence, heads = _features(data, offsets)
+    pair = distinct(np.concatenate([sentence, sentence]) * SIZE + np.concatenate([words, stems]))
+    return pair, text_of(heads, offsets)
+
+
 def _fit(texts: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> tuple[np.ndarray, float]:
-    words, stems, sentences, owners, seen, docs = [], [], [], [], 0, 0
+    held, caught, docs = np.zeros(SIZE), np.zeros(SIZE), 0
+    for data, offsets in texts:
+        pair, owner = _pairs(data, offsets)
+        holders = distinct((owner[pair // SIZE] + docs) * SIZE + pair % SIZE)
+        held += np.bincount(holders % SIZE, minlength=SIZE)
+        caught += np.bincount(holders % SIZE, toxic[holders // SIZE], minlength=SIZE)
+        docs += len(offsets) - 1
+    rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
+    expected = held * rate
+    used = (held >= LEAST_DOCUMENTS) & (caught - expected > LEAST_EXCESS * np.sqrt(expected))
+    # The texts are gone through again, since the words of all together would fill the memory.
+    pairs, owners, seen, docs = [], [], 0, 0
     for data, offsets in texts:
-        a, b, s, heads = _features(data, offsets)
-        words.append(a)
-        stems.append(b)
-        sentences.append(s + seen)
-        owners.append(text_of(heads, offsets) + docs)
-        seen += len(heads)
+        pair, owner = _pairs(data, offsets)
+        pairs.append(pair[used[pair % SIZE]] + seen * SIZE)
+        owners.append(owner + docs)
+        seen += len(owner)
         docs += len(offsets) - 1
     weights = np.zeros(SIZE)
     owner = np.concatenate(owners) if owners else np.zeros(0, np.int64)
-    rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = float(np.log(rate / 10)) if toxic.any() else -20.0
     if not toxic.any() or not len(owner):
         return weights, bias
-    feature = np.concatenate([*words, *stems])
-    sentence = np.concatenate([*sentences, *sentences])
-    holders = distinct(owner[sentence] * SIZE + feature)
-    held = np.bincount(holders % SIZE, minlength=SIZE)
-    expected = held * rate
-    excess = np.bincount(holders % SIZE, toxic[holders // SIZE], minlength=SIZE) - expected
-    used = ((held >= LEAST_DOCUMENTS) & (excess > LEAST_EXCESS * np.sqrt(expected)))[feature]
-    pair = distinct(sentence[used] * SIZE + feature[used])  # each feature once a sentence
+    pair = np.concatenate(pairs)
     sentence = pair // SIZE
     names, feature = np.unique(pair % SIZE, return_inverse=True)
     w, mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1), np.zeros(len(names) + 1)
@@ -122,8 +132,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
     Rows without an id or a label are left out. Without toxic examples every
-    document later scores about 0. The sample is read and fitted in one task;
-    only the weights come back.
+    document later scores about 0. The chosen ids are sent to all tasks, so no other text
+    is moved. The sample is read and fitted in one task; only the weights come back.
     """
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
@@ -131,7 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUME
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     )
     rows = (
-        docs.select("doc_id", "text").join(chosen, "doc_id")
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         .repartition(1).sortWithinPartitions("doc_id")
         .select("text", "toxic").mapInArrow(_train, "feature long, weight double").toPandas()
     )
@@ -207,4 +217,4 @@ def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = THRES
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more."""
     toxic = toxicity_report(docs, labels, threshold).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return without_keys(docs, "doc_id", materialize(toxic, "toxic-documents", keep=True))
