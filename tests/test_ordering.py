@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from turnstile.operators import ordering
 from turnstile.operators.ordering import count_before, number_rows
 
 
@@ -54,3 +55,21 @@ def test_number_of_slices_does_not_matter(spark):
     assert {r.id: r.before for r in plain.collect()} == {r.id: r.before for r in sliced.collect()} == _brute(rows)
     numbered = number_rows(df, ["id"], start=5, name="n", partitions=3)
     assert sorted(r.n for r in numbered.collect()) == list(range(5, 805))
+
+
+def test_rows_are_dealt_out_once(spark, monkeypatch):
+    plans = []
+
+    def written(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(ordering, "materialize", written)
+    count_before(spark.range(100).withColumn("k", F.col("id") % 3), ["k"], ["id"])
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+def test_null_keys_are_a_group_of_their_own(spark):
+    df = spark.createDataFrame([(n, n % 3 or None) for n in range(60)], "id long, k long")
+    got = count_before(df, ["k"], ["id"], partitions=7).collect()
+    assert {r.id: r.before for r in got} == {n: n // 3 for n in range(60)}

@@ -18,21 +18,21 @@ candidate is admitted, so a slot is full for a request exactly when its
 stored seats plus the candidates of the slot before it reach the capacity.
 A repeated pair is admitted at most once: the first request of the pair
 either takes the seat (making the later ones duplicates) or finds the slot
-full (and then so do the later ones). This needs one ordered count per slot,
-``count_before``, which stays balanced even when one slot holds a third of
-all requests; everything else is joins and partial aggregations.
+full (and then so do the later ones). So the bookings are dealt out by pair
+once, which shows what came before each request (``with_earlier``), and one
+ordered count per slot, ``count_before``, stays balanced even when one slot
+holds a third of all requests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import ts_lit
-from turnstile.operators.ordering import count_before
-from turnstile.sources.tables import once_per_key
+from turnstile.operators.ordering import count_before, sum_in_order
 from turnstile.sources.workspace import materialize
 
 ADMITTED = "ADMITTED"
@@ -43,24 +43,38 @@ UNKNOWN_REFERENCE = "UNKNOWN_REFERENCE"
 REQUEST_ORDER = ("booked_at", "id")
 
 
-def split_at_cutoff(bookings: DataFrame, cutoff: str | dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """``(stored, requests)``: one row per booking id, split by ``booked_at < cutoff``.
+#: One running sum counts stored bookings and requests: a stored one weighs more than all requests.
+_STORED = 1 << 32
+#: What ``with_earlier`` adds.
+EARLIER = ("held", "asked")
+
 
-    Both are written once, since admission and maintenance read them several times. Redelivered
-    rows would otherwise have to be removed from the whole log each time.
+def with_earlier(bookings: DataFrame, stored: Column) -> DataFrame:
+    """Each booking once, with what its member has booked of the same slot before.
+
+    ``held`` is the number of ``stored`` bookings of the pair of member and slot before this one, and
+    ``asked`` that of its requests. Stored bookings must come first in ``REQUEST_ORDER``. Bookings
+    without member or slot are no pair and are dealt out one by one.
     """
-    stored = materialize(once_per_key(bookings.where(F.col("booked_at") < ts_lit(cutoff))), "stored-bookings")
-    requests = materialize(once_per_key(bookings.where(F.col("booked_at") >= ts_lit(cutoff))), "booking-requests")
-    return stored, requests
+    pair = ("member_id", "slot_id")
+    both = F.col("member_id").isNotNull() & F.col("slot_id").isNotNull()
+    in_order = bookings.repartition(*pair, F.when(~both, F.col("id"))).withColumn(
+        "_weight", F.when(stored, _STORED).otherwise(1).cast("long")
+    ).sortWithinPartitions(*pair, *REQUEST_ORDER)
+    counted = sum_in_order(in_order, pair, "_weight", "_before", copies=(*pair, *REQUEST_ORDER))
+    before = F.when(both, F.col("_before")).otherwise(0)
+    return counted.select(*bookings.columns, F.shiftright(before, 32).alias("held"), (before % _STORED).alias("asked"))
 
 
-def null_safe_key(df: DataFrame, column: str, prefix: str) -> tuple[DataFrame, list[str]]:
-    """Two non-NULL columns that group rows by ``column`` with NULL as its own group."""
-    is_null, value = f"{prefix}_null", f"{prefix}_value"
-    keyed = df.withColumn(is_null, F.col(column).isNull()).withColumn(
-        value, F.coalesce(F.col(column), F.lit(0).cast(df.schema[column].dataType))
-    )
-    return keyed, [is_null, value]
+def split_at_cutoff(bookings: DataFrame, cutoff: str | dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """``(stored, requests)``: one row per booking id, split by ``booked_at < cutoff``.
+
+    Requests come ``with_earlier``. Both are written once, since admission and maintenance read them
+    several times. Redelivered rows would otherwise have to be removed from the whole log each time.
+    """
+    is_stored = F.col("booked_at") < ts_lit(cutoff)
+    log = materialize(with_earlier(bookings.where("booked_at is not null"), is_stored), "bookings-once")
+    return log.where(is_stored).drop(*EARLIER), log.where(~is_stored)
 
 
 def seat_counts(stored: DataFrame) -> DataFrame:
@@ -83,80 +97,42 @@ def admit(
     members: DataFrame,
     partitions: int | None = None,
 ) -> DataFrame:
-    """The requests (all their columns) with an ``outcome`` column.
-
-    ``stored`` and ``requests`` must hold one row per booking id each.
-    """
-    # History matters only where requests point: their slots (pairs are
-    # narrowed the same way inside ``admit_against``).
-    asked_slots = requests.where(F.col("slot_id").isNotNull()).select("slot_id").distinct()
-    seats = seat_counts(stored.join(asked_slots, "slot_id", "left_semi"))
-    return admit_against(seats, stored, requests, slots, members, partitions)
+    """The requests with ``candidate`` and ``outcome``, given what ``split_at_cutoff`` returns."""
+    return admit_against(seat_counts(stored), requests, slots, members, partitions)
 
 
 def admit_against(
     seats: DataFrame,
-    pairs: DataFrame,
     requests: DataFrame,
     slots: DataFrame,
     members: DataFrame,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Admission against seat counts (``slot_id, stored_seats``) and held pairs
-    (rows with ``member_id, slot_id``, repeats allowed) instead of the stored
+    """Admission against seat counts (``slot_id, stored_seats``) instead of the stored
     bookings themselves, so a caller that keeps those compact (a stream) never
-    re-aggregates its history. Held pairs are first narrowed to the pairs the
-    requests ask about, before any shuffle of the history."""
-    both = F.col("member_id").isNotNull() & F.col("slot_id").isNotNull()
-    asked_pairs = requests.where(both).select("member_id", "slot_id").distinct()
-    held = (
-        pairs.select("member_id", "slot_id")
-        .join(asked_pairs, ["member_id", "slot_id"], "left_semi")
-        .distinct()
-        .withColumn("_held", F.lit(True))
-    )
-    pair_info = (
-        requests.where(both)
-        .groupBy("member_id", "slot_id")
-        .agg(F.min(F.struct(*REQUEST_ORDER)).alias("_first"))
-        .join(held, ["member_id", "slot_id"], "left")
-    )
-    asked_members = requests.where(F.col("member_id").isNotNull()).select("member_id").distinct()
-    known_members = (
-        members.select(F.col("id").alias("member_id"))
-        .join(asked_members, "member_id", "left_semi")
-        .withColumn("_member_known", F.lit(True))
-    )
-    slot_info = (
-        slots.select(F.col("id").alias("slot_id"), "capacity")
-        .join(seats.select("slot_id", "stored_seats"), "slot_id", "left")
-        .withColumn("stored_seats", F.coalesce("stored_seats", F.lit(0)).cast("long"))
+    re-aggregates its history. ``requests`` come ``with_earlier``."""
+    known_members = members.select(F.col("id").alias("member_id"), F.lit(True).alias("_member_known"))
+    slot_room = slots.select(F.col("id").alias("slot_id"), "capacity").join(seats, "slot_id", "left").select(
+        "slot_id", (F.col("capacity") - F.coalesce("stored_seats", F.lit(0))).alias("_room")
     )
+    both = F.col("member_id").isNotNull() & F.col("slot_id").isNotNull()
+    slot_known = F.col("_room").isNotNull()
+    valid = (F.col("member_id").isNull() | F.col("_member_known").isNotNull()) & (F.col("slot_id").isNull() | slot_known)
     enriched = (
-        requests.join(slot_info, "slot_id", "left")
-        .join(known_members, "member_id", "left")
-        .join(pair_info, ["member_id", "slot_id"], "left")
+        requests.join(known_members, "member_id", "left").join(slot_room, "slot_id", "left")
+        .withColumn("_valid", valid).drop("_member_known")
+        .withColumn("candidate", slot_known & F.col("_valid") & (F.col("held") + F.col("asked") == 0))
     )
-    slot_known = F.col("capacity").isNotNull()
-    valid = (F.col("member_id").isNull() | F.col("_member_known").isNotNull()) & (
-        F.col("slot_id").isNull() | slot_known
-    )
-    held_flag = F.coalesce(F.col("_held"), F.lit(False))
-    first_of_pair = ~both | (F.struct(*REQUEST_ORDER) == F.col("_first"))
-    candidate = slot_known & valid & ~held_flag & first_of_pair
-
-    keyed, slot_key = null_safe_key(enriched, "slot_id", "_slot")
     counted = count_before(
-        keyed, slot_key, REQUEST_ORDER, weight=candidate.cast("int"), name="_earlier", partitions=partitions
+        enriched, ["slot_id"], REQUEST_ORDER, weight=F.col("candidate").cast("int"), name="_earlier", partitions=partitions
     )
-    full = slot_known & ((F.col("stored_seats") + F.col("_earlier")) >= F.col("capacity"))
     outcome = (
-        F.when(full, F.lit(FULL))
-        .when(both & (held_flag | (~first_of_pair & valid)), F.lit(DUPLICATE))
-        .when(~valid, F.lit(UNKNOWN_REFERENCE))
+        F.when(slot_known & (F.col("_earlier") >= F.col("_room")), F.lit(FULL))
+        .when(both & ((F.col("held") > 0) | ((F.col("asked") > 0) & F.col("_valid"))), F.lit(DUPLICATE))
+        .when(~F.col("_valid"), F.lit(UNKNOWN_REFERENCE))
         .otherwise(F.lit(ADMITTED))
     )
-    return counted.withColumn("outcome", outcome).select(*requests.columns, "outcome")
+    return counted.withColumn("outcome", outcome).drop(*EARLIER, "_room", "_valid", "_earlier")
 
 
 def admit_bookings(
@@ -172,7 +148,7 @@ def admit_bookings(
     its outcome.
     """
     stored, requests = split_at_cutoff(bookings, cutoff)
-    return stored, admit(stored, requests, slots, members, partitions)
+    return stored, admit(stored, requests, slots, members, partitions).select(*stored.columns, "outcome")
 
 
 def admitted_bookings(stored: DataFrame, decided: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.messages import maintenance_notice
-from turnstile.operators.admission import REQUEST_ORDER, null_safe_key
+from turnstile.operators.admission import REQUEST_ORDER
 from turnstile.operators.ordering import count_before
 from turnstile.sources.schema import STATE_ACTIVE
 
@@ -119,8 +119,7 @@ def firings_against(
             "class_bookings", F.col("stored_bookings") + F.col("_earlier") + 1
         )
     fired = counted.where(F.col("class_bookings") >= threshold)
-    keyed, branch_key = null_safe_key(fired, "branch_id", "_branch")
-    numbered = count_before(keyed, branch_key, order, name="_before", partitions=partitions)
+    numbered = count_before(fired, ["branch_id"], order, name="_before", partitions=partitions)
     return numbered.select(
         F.col("id").alias("booking_id"),
         "class_id",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import session_start
-from turnstile.operators.admission import FULL, REQUEST_ORDER, admitted_bookings, seat_counts
+from turnstile.operators.admission import FULL, admitted_bookings, seat_counts
 from turnstile.operators.ordering import count_before
 from turnstile.sources.workspace import materialize
 
@@ -56,34 +56,32 @@ def _give_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(placed, pa.int64()), pa.array(places, pa.int64())], ["booking_id", "new_slot_id"])
 
 
-def refused_requests(bookings: DataFrame, decided: DataFrame, members: DataFrame) -> DataFrame:
+def refused_requests(decided: DataFrame) -> DataFrame:
     """``booking_id, member_id, slot_id, booked_at``: a known member's first request for each full slot.
 
-    Members who hold a booking of the slot are left out. ``bookings`` are those that stand.
+    Members who hold a booking of the slot are left out: their requests are no candidates. Nor are
+    later requests for a slot, whose first one was refused too or else got a seat.
     """
-    full = decided.where((F.col("outcome") == FULL) & F.col("member_id").isNotNull())
-    first = full.groupBy("member_id", "slot_id").agg(F.min(F.struct(*REQUEST_ORDER)).alias("_first"))
-    known = first.join(members.select(F.col("id").alias("member_id")), "member_id", "left_semi")
-    return known.join(bookings, ["member_id", "slot_id"], "left_anti").select(
-        F.col("_first.id").alias("booking_id"), "member_id", "slot_id", "_first.booked_at"
+    return decided.where((F.col("outcome") == FULL) & F.col("candidate") & F.col("member_id").isNotNull()).select(
+        F.col("id").alias("booking_id"), "member_id", "slot_id", "booked_at"
     )
 
 
-def rebook(stored: DataFrame, decided: DataFrame, slots: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+def rebook(stored: DataFrame, decided: DataFrame, slots: DataFrame, classes: DataFrame) -> DataFrame:
     """``booking_id, slot_id, new_slot_id`` for every request handled; the last is NULL if no session fits.
 
-    ``stored`` and ``decided`` are what ``admission.admit_bookings`` returns.
+    ``stored`` are the bookings made before and ``decided`` is what ``admission.admit`` returns.
     """
     bookings = admitted_bookings(stored, decided).select("id", "member_id", "slot_id")
-    asked = materialize(refused_requests(bookings, decided, members), "refused-requests")
+    asked = refused_requests(decided)
     names = classes.select(F.col("id").alias("class_id"), F.col("name").alias("class_name"))
-    sessions = (
+    sessions = materialize(
         slots.where("branch_id is not null").join(names, "class_id").join(
             seat_counts(bookings).withColumnRenamed("slot_id", "id"), "id", "left"
         ).select(
             F.col("id").alias("slot_id"), *_KIND, session_start(F.col("class_date"), F.col("start_time")).alias("starts"), "capacity",
             F.greatest(F.col("capacity") - F.coalesce("stored_seats", F.lit(0)), F.lit(0)).alias("free"),
-        )
+        ), "sessions",
     )
     # Free seats of the later sessions of the same kind: those that come first from the end.
     backwards = F.unix_micros(F.col("starts").cast("timestamp")) * -1
@@ -117,5 +115,5 @@ def rebook(stored: DataFrame, decided: DataFrame, slots: DataFrame, members: Dat
 def with_new_slots(stored: DataFrame, decided: DataFrame, rebooked: DataFrame) -> DataFrame:
     """The bookings that stand, with the rebooked requests in their new slots."""
     moved = rebooked.where("new_slot_id is not null").select(F.col("booking_id").alias("id"), "new_slot_id")
-    added = decided.join(moved, "id").withColumn("slot_id", F.col("new_slot_id")).select(*stored.columns)
+    added = decided.where(F.col("outcome") == FULL).join(moved, "id").withColumn("slot_id", F.col("new_slot_id")).select(*stored.columns)
     return admitted_bookings(stored, decided).unionByName(added)

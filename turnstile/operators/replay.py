@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import ts_lit
 from turnstile.operators import cancellation
-from turnstile.operators.admission import ADMITTED, DUPLICATE, FULL, UNKNOWN_REFERENCE, null_safe_key, seat_counts
+from turnstile.operators.admission import ADMITTED, DUPLICATE, FULL, UNKNOWN_REFERENCE, seat_counts
 from turnstile.operators.ordering import count_before, number_rows
 from turnstile.sources.tables import once_per_key
 from turnstile.sources.workspace import materialize
@@ -165,9 +165,8 @@ def admit_in_turn(
     rows = flagged.unionByName(freed).unionByName(freed_stored, allowMissingColumns=True).join(slot_room, "slot_id", "left")
     competes = F.col("room").isNotNull() & F.col("known") & ~F.col("held")
     rows = rows.withColumn("event", F.col("room").isNotNull() & (F.col("frees").isNotNull() | (competes & F.col("special"))))
-    keyed, slot_key = null_safe_key(rows, "slot_id", "_slot")
     weight = F.when(F.col("event"), _EVENT).when(competes, 1).otherwise(0)
-    counted = count_before(keyed, slot_key, ["turn"], weight=weight, name="_before").select(
+    counted = count_before(rows, ["slot_id"], ["turn"], weight=weight, name="_before").select(
         *columns, "known", "held", "event", "frees", "room",
         F.shiftright("_before", 32).alias("stretch"), (F.col("_before") % _EVENT).alias("plain"),
     )

@@ -137,9 +137,9 @@ def rebook_refused(spark: SparkSession, input_folder: Folders, output_folder: st
     """
     t = Tables(spark, input_folder)
     with intermediate_scope(spark):
-        stored, decided = admission.admit_bookings(t.bookings, t.slots, t.members, cutoff)
-        decided = materialize(decided, "bookings-decided")
-        log = _write_and_read(spark, rebooking.rebook(stored, decided, t.slots, t.members, t.classes), output_folder, "rebookings")
+        stored, requests = admission.split_at_cutoff(t.bookings, cutoff)
+        decided = materialize(admission.admit(stored, requests, t.slots, t.members), "bookings-decided")
+        log = _write_and_read(spark, rebooking.rebook(stored, decided, t.slots, t.classes), output_folder, "rebookings")
         write_table(rebooking.with_new_slots(stored, decided, log), output_folder, "bookings")
     return log
 

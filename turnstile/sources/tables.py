@@ -76,7 +76,7 @@ class Tables:
 
 
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite") -> str:
-    """Write a table as ``<folder>/<name>.parquet`` and return the path."""
+    """Write a table as ``<folder>/<name>.parquet``, packed with zstd, and return the path."""
     path = table_path(folder, name)
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, compression="zstd")
     return path

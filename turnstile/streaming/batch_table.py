@@ -111,11 +111,11 @@ class BatchTable:
         read. The numbers of the asked buckets are all that reaches the driver.
         """
         parts = self._parts(before)[1]
-        if asked is not None:
+        if asked is not None and parts:
             numbers = {str(row[0]) for row in asked.select(self._bucket(asked)).distinct().collect()}
             parts = {k: held for k, held in parts.items() if k in numbers}
         found = self._read(parts)
-        if asked is not None:
+        if asked is not None and parts:
             found = found.join(asked.select(self.by).distinct(), self.by, "left_semi")
         return self.merge(found)
 

@@ -218,14 +218,16 @@ def admission_stream(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # The arrivals are read by several steps below; pin them once.
         arrived = materialize(batch.select(*columns), "stream-arrivals")
-        new_stored = arrived.where(F.col("booked_at") < ts_lit(cutoff))
-        requests = arrived.where(F.col("booked_at") >= ts_lit(cutoff))
+        is_stored = F.col("booked_at") < ts_lit(cutoff)
+        new_stored = arrived.where(is_stored)
 
-        asked = requests.where(F.col("slot_id").isNotNull()).select("slot_id").distinct()
+        asked = arrived.where(~is_stored).where(F.col("slot_id").isNotNull()).select("slot_id").distinct()
         seats = _add_counts(state.seats.rows(batch_id, asked), admission.seat_counts(new_stored), "slot_id", "stored_seats")
-        pairs = state.pairs.rows(batch_id, asked).unionByName(admission.held_pairs(new_stored))
+        # Pairs held since earlier batches have no id and no time, so they come first.
+        known = arrived.where("booked_at is not null").unionByName(state.pairs.rows(batch_id, asked), allowMissingColumns=True)
+        requests = admission.with_earlier(known, F.coalesce(is_stored, F.lit(True))).where(~is_stored)
         decided = materialize(
-            admission.admit_against(seats, pairs, requests, tables.slots, tables.members), "stream-decided"
+            admission.admit_against(seats, requests, tables.slots, tables.members).drop("candidate"), "stream-decided"
         )
         write_batch(
             new_stored.withColumn("outcome", F.lit(None).cast("string")).unionByName(decided),
