@@ -4,7 +4,7 @@ import os
 import pytest
 
 from tests import sequential
-from turnstile.operators.admission import admit_bookings
+from turnstile.operators.admission import admit_bookings, split_at_cutoff
 from turnstile.operators.maintenance import schedule_maintenance
 from turnstile.sources.tables import Tables
 
@@ -85,3 +85,14 @@ def test_admission_with_one_slot_holding_a_third_of_requests(spark):
     as_dicts = lambda df: [r.asDict() for r in df.collect()]
     _, _, want = sequential.admission(as_dicts(bookings), as_dicts(slots), as_dicts(members), CUTOFF)
     assert got == want
+
+
+def test_earlier_bookings_of_a_pair_are_counted_once(spark):
+    day = lambda d: CUTOFF + dt.timedelta(days=d)
+    bookings = spark.createDataFrame(
+        [(1, 5, 7, day(-2)), (1, 5, 7, day(-2)), (2, 5, 7, day(-1)), (3, 5, 7, day(1)), (3, 5, 7, day(1)), (4, 5, 7, day(2)),
+         (5, None, 7, day(1)), (6, None, 7, day(2)), (7, 5, 8, day(1))],
+        "id long, member_id long, slot_id long, booked_at timestamp_ntz",
+    )
+    requests = split_at_cutoff(bookings, CUTOFF)[1].collect()
+    assert sorted((r.id, r.held, r.asked) for r in requests) == [(3, 2, 0), (4, 2, 1), (5, 0, 0), (6, 0, 0), (7, 0, 0)]

@@ -3,8 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from turnstile.operators import accounts, admission, attendance, valid_rows
+from turnstile.operators import accounts, admission, attendance, cancellation, valid_rows
 from turnstile.plans import catalog, sql_surface
 from turnstile.sources.tables import Tables
 from turnstile.sources.workspace import materialize
@@ -153,3 +154,11 @@ def test_admission_removes_redelivered_bookings_once(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     stored, requests = admission.split_at_cutoff(t.bookings, catalog.REQUEST_CUTOFF)
     assert not [path for path in stored.inputFiles() + requests.inputFiles() if "bookings.parquet" in path]
+
+
+def test_cancellations_leave_other_bookings_in_place(spark, data_root, without_broadcasts):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    requests = cancellation.cancel_requests(t.desk_requests, "submitted_at").withColumn("latest_end", F.current_date())
+    plan = _plan(cancellation.check_each(requests, t.bookings, t.slots, F.col("submitted_at")))
+    # Bookings that no request names are sorted out before any is dealt out.
+    assert "getbit" in plan

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import session_start, ts_lit, whole_hours_between
+from turnstile.llm.rare_keys import may_match
 from turnstile.operators.members import latest_end_dates
 from turnstile.sources.tables import once_per_key
 
@@ -102,7 +103,10 @@ def with_latest_end(requests: DataFrame, memberships: DataFrame) -> DataFrame:
 def check_each(
     requests: DataFrame, bookings: DataFrame, slots: DataFrame, now: Column, lead_time: dt.timedelta = LEAD_TIME
 ) -> DataFrame:
-    """The requests with ``session_start`` and ``reason``, the outcome each would have as the only one."""
+    """The requests with ``session_start`` and ``reason``, the outcome each would have as the only one.
+
+    ``owner``, ``slot_id`` and ``booked_at`` of their bookings are added too.
+    """
     # Only the bookings the requests refer to are read further.
     wanted = requests.where(F.col("booking_id").isNotNull()).select("booking_id").distinct()
     starts = slots.select(
@@ -110,19 +114,21 @@ def check_each(
     )
     booked = (
         once_per_key(
-            bookings.select(F.col("id").alias("booking_id"), F.col("member_id").alias("_owner"), "slot_id")
-            .join(wanted, "booking_id", "left_semi")
+            may_match(
+                bookings.select(F.col("id").alias("booking_id"), F.col("member_id").alias("owner"), "slot_id", "booked_at"),
+                ["booking_id"], wanted,
+            ).join(wanted, "booking_id", "left_semi")
         )
         .join(starts, "slot_id", "left")
         .withColumn("_exists", F.lit(True))
     )
     found = (
         F.col("_exists").isNotNull()
-        & F.col("_owner").isNotNull()
+        & F.col("owner").isNotNull()
         & F.col("slot_id").isNotNull()
         & F.col("_start").isNotNull()
     )
-    not_owner = F.col("requester").isNotNull() & (F.col("requester") != F.col("_owner"))
+    not_owner = F.col("requester").isNotNull() & (F.col("requester") != F.col("owner"))
     started = F.col("_start") <= now
     too_late = F.col("_start") < F.timestamp_add("SECOND", F.lit(int(lead_time.total_seconds())), now)
     inactive = (
@@ -139,7 +145,7 @@ def check_each(
         .otherwise(F.lit(CANCELLED))
     )
     return requests.join(booked, "booking_id", "left").select(
-        *requests.columns, F.col("_start").alias("session_start"), reason.alias("reason")
+        *requests.columns, F.col("_start").alias("session_start"), reason.alias("reason"), "owner", "slot_id", "booked_at"
     )
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import ts_lit
 from turnstile.operators import cancellation
-from turnstile.operators.admission import ADMITTED, DUPLICATE, FULL, UNKNOWN_REFERENCE, seat_counts
+from turnstile.operators.admission import ADMITTED, DUPLICATE, EARLIER, FULL, UNKNOWN_REFERENCE, seat_counts
 from turnstile.operators.ordering import count_before, number_rows
 from turnstile.sources.tables import once_per_key
 from turnstile.sources.workspace import materialize
@@ -41,18 +41,17 @@ SIGNUP, CANCEL, BOOKING = KINDS
 
 #: One running sum counts events and plain requests: an event weighs more than all the others.
 _EVENT = 1 << 32
-_NEVER = (1 << 63) - 1
 
 
-def requests_in_turn(bookings: DataFrame, desk_requests: DataFrame, cutoff: str | dt.datetime) -> DataFrame:
+def requests_in_turn(booked: DataFrame, desk_requests: DataFrame) -> DataFrame:
     """All requests once, with ``kind``, ``request_id``, the time ``at`` and their ``turn``.
 
-    Requests are the bookings at or after ``cutoff`` and the sign-ups and cancellations among
-    ``desk_requests``; they keep their other columns.
+    Requests are the ones to book, as ``admission.split_at_cutoff`` returns them, and the sign-ups
+    and cancellations among ``desk_requests``; they keep their other columns.
     """
     desk = once_per_key(desk_requests.where(F.col("kind").isin(SIGNUP, CANCEL))).withColumnRenamed("submitted_at", "at")
-    booked = once_per_key(bookings.where(F.col("booked_at") >= ts_lit(cutoff))).select(
-        F.lit(BOOKING).alias("kind"), F.col("id").alias("request_id"), F.col("booked_at").alias("at"), "member_id", "slot_id"
+    booked = booked.select(
+        F.lit(BOOKING).alias("kind"), F.col("id").alias("request_id"), F.col("booked_at").alias("at"), "member_id", "slot_id", *EARLIER
     )
     rows = desk.unionByName(booked, allowMissingColumns=True)
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
@@ -76,14 +75,17 @@ def judge_cancellations(
     checked = cancellation.check_each(dated, bookings, slots, F.col("at")).join(made, "booking_id", "left")
     early = F.col("made") > F.col("turn")
     return checked.withColumn("reason", F.when(early, F.lit(cancellation.NOT_FOUND)).otherwise(F.col("reason"))).select(
-        "request_id", "turn", "booking_id", "requester", "reason"
+        "request_id", "turn", "booking_id", "requester", "reason", F.col("owner").alias("member_id"), "slot_id", "booked_at"
     )
 
 
 def given_up(judged: DataFrame) -> DataFrame:
-    """``booking_id, leaves``: the turn at which a booking is cancelled, if it was admitted."""
+    """``booking_id, leaves``: the turn at which a booking is cancelled, if it was admitted.
+
+    Its ``member_id``, ``slot_id`` and ``booked_at`` come along.
+    """
     passed = judged.where(F.col("reason") == cancellation.CANCELLED)
-    return passed.groupBy("booking_id").agg(F.min("turn").alias("leaves"))
+    return passed.groupBy("booking_id", "member_id", "slot_id", "booked_at").agg(F.min("turn").alias("leaves"))
 
 
 def _through_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +125,8 @@ def _through_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def admit_in_turn(
-    stored: DataFrame, requests: DataFrame, leaving: DataFrame, slots: DataFrame, members: DataFrame, joined: DataFrame
+    stored: DataFrame, requests: DataFrame, leaving: DataFrame, slots: DataFrame, members: DataFrame, joined: DataFrame,
+    cutoff: str | dt.datetime,
 ) -> DataFrame:
     """Booking requests with ``outcome``: ``request_id, member_id, slot_id, at, turn, outcome``.
 
@@ -131,15 +134,12 @@ def admit_in_turn(
     ``judge_cancellations``.
     """
     columns = ["request_id", "member_id", "slot_id", "at", "turn"]
-    requests = requests.select(*columns)
+    requests = requests.select(*columns, *EARLIER)
     pair = ["member_id", "slot_id"]
-    both = F.col("member_id").isNotNull() & F.col("slot_id").isNotNull()
-    asked = requests.where(both).groupBy(*pair).agg(F.count(F.lit(1)).alias("asks"))
-    leaving_stored = leaving.withColumnRenamed("booking_id", "id")
-    held = (
-        stored.join(asked, pair, "left_semi").join(leaving_stored, "id", "left")
-        .groupBy(*pair).agg(F.max(F.coalesce("leaves", F.lit(_NEVER))).alias("held_until"))
-    )
+    repeated = requests.where("asked > 0").select(*pair, F.lit(True).alias("again")).distinct()
+    # A pair is held until the last of its stored bookings is cancelled, if all are.
+    leaving_stored = leaving.where(F.col("booked_at") < ts_lit(cutoff))
+    released = leaving_stored.groupBy(*pair).agg(F.count(F.lit(1)).alias("released"), F.max("leaves").alias("held_until"))
     asked_slots = requests.where("slot_id is not null").select("slot_id").distinct()
     room = F.col("capacity").cast("long") - F.coalesce("stored_seats", F.lit(0))
     slot_room = (
@@ -150,17 +150,17 @@ def admit_in_turn(
         joined.select("member_id", "since")
     )
     flagged = (
-        requests.join(asked.join(held, pair, "left"), pair, "left").join(known, "member_id", "left")
-        .join(leaving.withColumnRenamed("booking_id", "request_id"), "request_id", "left")
+        requests.join(repeated.join(released, pair, "full"), pair, "left").join(known, "member_id", "left")
+        .join(leaving.select(F.col("booking_id").alias("request_id"), "leaves"), "request_id", "left")
         .withColumn("known", F.col("member_id").isNull() | F.coalesce(F.col("since") < F.col("turn"), F.lit(False)))
-        .withColumn("held", F.coalesce(F.col("held_until") > F.col("turn"), F.lit(False)))
-        .withColumn("special", F.coalesce(F.col("asks") > 1, F.lit(False)) | F.col("leaves").isNotNull())
+        .withColumn("held", (F.col("held") > F.coalesce("released", F.lit(0))) | F.coalesce(F.col("held_until") > F.col("turn"), F.lit(False)))
+        .withColumn("special", F.col("again").isNotNull() | F.col("leaves").isNotNull())
     )
     flagged = materialize(flagged.select(*columns, "leaves", "known", "held", "special", F.lit(None).cast("string").alias("frees")), "booking-flags")
     # A seat is free again when its booking is cancelled.
     freed = flagged.where("leaves is not null and known and not held").withColumn("turn", F.col("leaves")).withColumn("frees", F.lit("requested"))
-    freed_stored = stored.join(leaving_stored, "id").select(
-        F.col("id").alias("request_id"), *pair, F.col("leaves").alias("turn"), F.lit("stored").alias("frees")
+    freed_stored = leaving_stored.select(
+        F.col("booking_id").alias("request_id"), *pair, F.col("leaves").alias("turn"), F.lit("stored").alias("frees")
     )
     rows = flagged.unionByName(freed).unionByName(freed_stored, allowMissingColumns=True).join(slot_room, "slot_id", "left")
     competes = F.col("room").isNotNull() & F.col("known") & ~F.col("held")
@@ -192,6 +192,6 @@ def settle_cancellations(judged: DataFrame, leaving: DataFrame, decided: DataFra
     """The judged cancellations with ``outcome``, now that it is known which bookings were admitted."""
     refused = decided.where(F.col("outcome") != ADMITTED).select(F.col("request_id").alias("booking_id"), F.lit(True).alias("refused"))
     gone = F.col("refused").isNotNull() | F.coalesce(F.col("turn") > F.col("leaves"), F.lit(False))
-    return judged.join(leaving, "booking_id", "left").join(refused, "booking_id", "left").select(
+    return judged.join(leaving.select("booking_id", "leaves"), "booking_id", "left").join(refused, "booking_id", "left").select(
         *judged.columns, F.when(gone, F.lit(cancellation.NOT_FOUND)).otherwise(F.col("reason")).alias("outcome")
     )

@@ -271,7 +271,8 @@ def replay_front_desk(
     """
     t = Tables(spark, input_folder)
     with intermediate_scope(spark):
-        turns = replay.requests_in_turn(t.bookings, t.desk_requests, cutoff)
+        stored, requests = admission.split_at_cutoff(t.bookings, cutoff)
+        turns = replay.requests_in_turn(requests, t.desk_requests)
         signups, cancels, booked = (turns.where(F.col("kind") == kind) for kind in replay.KINDS)
         signups = signups.select(*registration.SIGNUP_COLUMNS, "at", "turn")
         made = registration.register_members(
@@ -282,25 +283,26 @@ def replay_front_desk(
             registered.select("member_id", F.col("turn").alias("since"))
             .join(made["memberships"].select("member_id", "end_date"), "member_id"), "joined-members",
         )
-        stored = materialize(once_per_key(t.bookings.where(F.col("booked_at") < ts_lit(cutoff))), "stored-bookings")
         judged = materialize(
             replay.judge_cancellations(cancels, booked, t.bookings, t.slots, t.memberships, joined), "judged-cancellations"
         )
         leaving = replay.given_up(judged)
-        decided = materialize(replay.admit_in_turn(stored, booked, leaving, t.slots, t.members, joined), "bookings-decided")
+        decided = materialize(replay.admit_in_turn(stored, booked, leaving, t.slots, t.members, joined, cutoff), "bookings-decided")
         settled = materialize(replay.settle_cancellations(judged, leaving, decided), "cancellations-settled")
 
         admitted = decided.where(F.col("outcome") == admission.ADMITTED).withColumnsRenamed({"request_id": "id", "at": "booked_at"})
-        gone = settled.where(F.col("outcome") == cancellation.CANCELLED).select(F.col("booking_id").alias("id"), "turn")
+        gone = settled.where((F.col("outcome") == cancellation.CANCELLED) & F.col("booked_at").isNotNull()).select(
+            F.col("booking_id").alias("id"), "slot_id", "turn"
+        )
         held = stored.unionByName(admitted.select(*stored.columns))
         totals = maintenance.class_totals(stored, t.slots, t.classes)
         fired = maintenance.firings_against(
-            totals, admitted, t.slots, t.classes, threshold, order=("turn",), cancelled=held.select("id", "slot_id").join(gone, "id")
+            totals, admitted, t.slots, t.classes, threshold, order=("turn",), cancelled=gone
         )
         events = maintenance.allocate_machines(fired, maintenance.active_machine_ranks(t.machines))
         notices = _write_and_read(spark, maintenance.with_notices(events, t.classes), output_folder, "maintenance_notices")
         write_table(set_state(t.machines, notices.select("machine_id"), STATE_MAINTENANCE), output_folder, "machines")
-        write_table(held.join(gone, "id", "left_anti"), output_folder, "bookings")
+        write_table(held.join(gone.select("id"), "id", "left_anti"), output_folder, "bookings")
         for name in ("members", "memberships", "payments"):
             write_table(getattr(t, name).unionByName(made[name].select(*SCHEMAS[name].fieldNames())), output_folder, name)
         sent = notices.select(F.col("booking_id").alias("request_id"), "machine_id")
