@@ -9,6 +9,7 @@ from turnstile import cli
 from turnstile.operators import admission, classes, maintenance
 from turnstile.sources.tables import Tables
 from turnstile.streaming import bookings_stream as bs
+from turnstile.streaming.batch_table import BatchTable, summed
 
 CUTOFF = dt.datetime(2026, 2, 1)
 
@@ -153,3 +154,10 @@ def test_stream_commands_resume_from_their_checkpoint(spark, data_root, scratch_
             cli.main([f"stream-{name}", "--input", folder, "--output", target, "--checkpoint", f"{target}-checkpoint", *cutoff])
     said = capsys.readouterr().out.splitlines()
     assert len(said) == 6 and said[:3] == said[3:] and not any(": 0 result rows" in line for line in said)
+
+
+def test_state_without_rows_is_read_without_python(spark, scratch_dir):
+    state = BatchTable(spark, os.path.join(scratch_dir, "state"), "k long, n long", "k", summed("k"))
+    rows = state.rows(0, spark.range(5).withColumnRenamed("id", "k"))
+    assert "ExistingRDD" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.columns == ["k", "n"] and not rows.collect()

@@ -26,6 +26,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from turnstile.sources.workspace import list_names, read_text, remove_made, write_text
 
@@ -93,7 +94,8 @@ class BatchTable:
                 held.setdefault(name, []).append(int(bucket))
         schema = f"{self.schema}, {VERSION} long"
         if not held:
-            return self.spark.createDataFrame([], schema)
+            # Not made from an empty list, which Spark would read in Python tasks.
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)])
         top = os.path.join(self.folder, "rows")
         found = self.spark.read.schema(f"{schema}, {_PART} string, {_BUCKET} int").option("basePath", top).parquet(
             *(os.path.join(top, f"{_PART}={name}") for name in held)
